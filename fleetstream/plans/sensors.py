@@ -12,9 +12,10 @@ from fleetstream import schemas
 from fleetstream.functions.status import engine_status as status_expr
 from fleetstream.functions.status import register_engine_status
 from fleetstream.operators.latest import latest_per_key
+from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.sample import first_records
 from fleetstream.operators.windows import (FIVE_MINUTES, TEN_MINUTES, approx_distinct_per_window,
-                                           count_per_window, distinct_per_window)
+                                           count_per_window, distinct_per_window, with_window)
 from fleetstream.session import new_work_dir, unique_name
 from fleetstream.sinks.tables import UpsertTable
 from fleetstream.sources import logs
@@ -166,3 +167,27 @@ SELECT DISTINCT vehicle_id, engine_temperature, average_rpm, make_timestamp(epoc
 FROM sensor_readings
 WHERE rowtime >= (SELECT max(rowtime) FROM sensor_readings) - INTERVAL 3 DAY
 """
+
+
+def late_readings_audit(spark: SparkSession, data_dir: str, size: str = TEN_MINUTES,
+                        delay: dt.timedelta = dt.timedelta(seconds=10)) -> DataFrame:
+    """Readings a tumbling window with a watermark ``delay`` behind would drop as late."""
+    readings = logs.read_log(spark, data_dir, logs.SENSOR_LOG).select(
+        "partition", "offset", "vehicle_id", "rowtime")
+    marked = with_window(with_watermark(readings, delay), size)
+    return (marked.filter(late_flag())
+                  .select("partition", "offset", "vehicle_id", "rowtime", "window_start", "watermark"))
+
+
+LATE_READINGS_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", vehicle_id, rowtime FROM sensor_readings),
+m AS (
+  SELECT *, make_timestamp((epoch_us(rowtime) // 600000000) * 600000000) AS ws,
+         make_timestamp(epoch_us(max(rowtime) OVER (PARTITION BY "partition" ORDER BY "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) - INTERVAL 10 SECOND AS wm
+  FROM r
+)
+SELECT "partition", "offset", vehicle_id, make_timestamp(epoch_us(rowtime)) AS rowtime,
+       ws AS window_start, wm AS watermark
+FROM m WHERE ws + INTERVAL 10 MINUTE <= wm
+"""
