@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.operators.sample import first_records
-from fleetstream.session import new_work_dir, unique_name
+from fleetstream.session import name_for, new_work_dir
 from fleetstream.sinks.tables import UpsertTable
 from fleetstream.sources import logs
 from fleetstream.sources.offsets import StartOffsets
@@ -80,8 +80,8 @@ POSITION_ORDER = T.StructType([T.StructField("rowtime", T.TimestampType()),
 def latest_description_table(spark: SparkSession, location: str | None = None,
                              buckets: int = 4) -> UpsertTable:
     """The keyed table of current driver and plate per vehicle."""
-    return UpsertTable(unique_name("latest_description"),
-                       location or new_work_dir(spark, "latest_description"),
+    where = location or new_work_dir(spark, "latest_description")
+    return UpsertTable(name_for("latest_description", where), where,
                        DESCRIPTION_SCHEMA, "vehicle_id", POSITION_ORDER, buckets)
 
 

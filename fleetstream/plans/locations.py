@@ -10,7 +10,7 @@ from fleetstream import schemas
 from fleetstream.operators.joins import flat, nested, position_pairs
 from fleetstream.operators.latest import latest_per_key
 from fleetstream.operators.numbering import number_rows
-from fleetstream.session import new_work_dir, unique_name
+from fleetstream.session import name_for, new_work_dir
 from fleetstream.sinks.tables import AppendTable, UpsertTable
 from fleetstream.sources import logs
 
@@ -35,15 +35,15 @@ PAIR_ORDER = T.StructType([
 
 def detailed_table(spark: SparkSession, location: str | None = None, buckets: int = 5) -> AppendTable:
     """The enriched history: append-only, five hash buckets on vehicle_id."""
-    return AppendTable(unique_name("location_detailed"),
-                       location or new_work_dir(spark, "location_detailed"),
+    where = location or new_work_dir(spark, "location_detailed")
+    return AppendTable(name_for("location_detailed", where), where,
                        schemas.LOCATION_DETAILED, "vehicle_id", buckets)
 
 
 def latest_table(spark: SparkSession, location: str | None = None, buckets: int = 3) -> UpsertTable:
     """Latest position and driver per vehicle: keyed on vehicle_id, three buckets."""
-    return UpsertTable(unique_name("location_latest"),
-                       location or new_work_dir(spark, "location_latest"),
+    where = location or new_work_dir(spark, "location_latest")
+    return UpsertTable(name_for("location_latest", where), where,
                        schemas.LOCATION_DETAILED, "vehicle_id", PAIR_ORDER, buckets)
 
 
@@ -61,8 +61,8 @@ def location_detailed_nested(spark: SparkSession, data_dir: str, target: str | N
     """The enriched history with coordinates stored as one nested location column."""
     pairs = position_pairs(logs.vehicle_positions(spark, data_dir),
                            logs.vehicle_descriptions(spark, data_dir))
-    table = AppendTable(unique_name("location_detailed_nested"),
-                        target or new_work_dir(spark, "location_detailed_nested"),
+    where = target or new_work_dir(spark, "location_detailed_nested")
+    table = AppendTable(name_for("location_detailed_nested", where), where,
                         NESTED_SCHEMA, "vehicle_id", buckets)
     table.append(nested(pairs), required=[f.name for f in NESTED_SCHEMA.fields])
     return table.read(spark)

@@ -16,7 +16,7 @@ from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.sample import first_records
 from fleetstream.operators.windows import (FIVE_MINUTES, TEN_MINUTES, approx_distinct_per_window,
                                            count_per_window, distinct_per_window, with_window)
-from fleetstream.session import new_work_dir, unique_name
+from fleetstream.session import name_for, new_work_dir, unique_name
 from fleetstream.sinks.tables import UpsertTable
 from fleetstream.sources import logs
 from fleetstream.sinks.retention import RetainedLog
@@ -85,8 +85,8 @@ def latest_engine_status_per_vehicle(spark: SparkSession, data_dir: str,
     order = T.StructType([T.StructField("rowtime", T.TimestampType()),
                           T.StructField("partition", T.IntegerType()),
                           T.StructField("offset", T.LongType())])
-    table = UpsertTable(unique_name("latest_engine_status"),
-                        target or new_work_dir(spark, "latest_engine_status"),
+    where = target or new_work_dir(spark, "latest_engine_status")
+    table = UpsertTable(name_for("latest_engine_status", where), where,
                         schema, "vehicle_id", order, buckets)
     latest = latest_per_key(readings, "vehicle_id", ["rowtime", "partition", "offset"],
                             ["engine_temperature", "average_rpm", "rowtime", "partition", "offset"])

@@ -9,12 +9,18 @@ log is read once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstream.functions.timefmt import table_label
 from fleetstream.functions.usage import TABLE_RULES, STREAM_RULES, UsageRules, rules_named, usage_category
 from fleetstream.operators.windows import TEN_MINUTES, count_per_window, tumbling
+from fleetstream.schemas import VEHICLE_STATS
+from fleetstream.session import name_for, new_work_dir
+from fleetstream.sinks.tables import UpsertTable
 from fleetstream.sources import logs
 
 
@@ -51,6 +57,53 @@ def usage_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(usage_counts(readings, TABLE_RULES))
 
 
+WINDOW_ORDER = T.StructType([T.StructField("window_start", T.TimestampType())])
+
+
+def statistics_table(spark: SparkSession, location: str | None = None) -> UpsertTable:
+    """The table job's target: keyed on usage_category, one bucket."""
+    where = location or new_work_dir(spark, "vehicle_stats")
+    return UpsertTable(name_for("vehicle_stats", where), where, VEHICLE_STATS,
+                       "usage_category", WINDOW_ORDER, 1)
+
+
+def usage_stats_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What the table job's target holds: per category, the newest window with readings.
+
+    Rows are upserted by category, ordered by the window's start time (not
+    its label, which repeats every twelve hours). Loading the same input
+    again leaves the table unchanged.
+    """
+    readings = logs.sensor_readings(spark, data_dir).select(
+        "rowtime", "engine_temperature", "average_rpm")
+    counts = usage_counts(readings, TABLE_RULES)
+    table = statistics_table(spark, target)
+    labelled_rows = counts.select(
+        "usage_category", F.col("vehicle_count").cast("bigint").alias("vehicle_count"),
+        table_label("window_start").alias("window_start"),
+        table_label("window_end").alias("window_end"),
+        F.col("window_start").alias("_start"))
+    table.upsert(labelled_rows, F.struct(F.col("_start").alias("window_start")),
+                 table.next_load_id(spark))
+    return table.snapshot(spark)
+
+
+def usage_stats_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                          retention: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+    """Statistics rows whose window ended within ``retention`` before ``as_of``.
+
+    The window end is compared as a time before labels are formatted.
+    ``as_of`` defaults to the sensor log's latest record time.
+    """
+    readings = logs.sensor_readings(spark, data_dir).select(
+        "rowtime", "engine_temperature", "average_rpm")
+    if as_of is None:
+        as_of = logs.read_log(spark, data_dir, logs.SENSOR_LOG).agg(F.max("rowtime")).first()[0]
+    counts = usage_counts(readings, TABLE_RULES)
+    kept = counts.filter(F.col("window_end") >= F.lit(as_of - retention))
+    return labelled(kept)
+
+
 def usage_category_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading labelled under both rule sets (null where no rule holds)."""
     readings = logs.sensor_readings(spark, data_dir)
@@ -86,10 +139,11 @@ def distinct_vehicles_per_usage_window(spark: SparkSession, data_dir: str,
                       "usage_category", "num_vehicles", "readings")
 
 
-#: DuckDB form of the table job, kept in the reference's shape: one filtered
-#: branch per category, combined with UNION ALL.
-USAGE_STATS_TABLE_SQL = """
-WITH r AS (
+#: DuckDB form of the table job's counts, kept in the reference's shape: one
+#: filtered branch per category, combined with UNION ALL. Gives
+#: (usage_category, ws = window start, vehicle_count).
+_TABLE_COUNTS_CTE = """
+r AS (
   SELECT DISTINCT "partition", "offset", engine_temperature AS t, average_rpm AS rpm,
          make_timestamp((epoch_us(rowtime) // 600000000) * 600000000) AS ws
   FROM sensor_readings
@@ -99,11 +153,26 @@ WITH r AS (
   SELECT 'NORMAL', ws FROM r WHERE (rpm > 4000 AND rpm < 4750) OR (t > 200 AND t < 240)
   UNION ALL
   SELECT 'LOW', ws FROM r WHERE rpm <= 4000 AND t <= 200
+), counts AS (
+  SELECT usage_category, ws, count(*) AS vehicle_count FROM c GROUP BY usage_category, ws
 )
-SELECT usage_category, count(*) AS vehicle_count,
+"""
+
+_LABELS = """usage_category, vehicle_count,
        strftime(ws, '%Y_%m_%d_%I_%M_%S') AS window_start,
-       strftime(ws + INTERVAL 10 MINUTE, '%Y_%m_%d_%I_%M_%S') AS window_end
-FROM c GROUP BY usage_category, ws
+       strftime(ws + INTERVAL 10 MINUTE, '%Y_%m_%d_%I_%M_%S') AS window_end"""
+
+USAGE_STATS_TABLE_SQL = f"WITH {_TABLE_COUNTS_CTE} SELECT {_LABELS} FROM counts"
+
+USAGE_STATS_LATEST_SQL = f"""WITH {_TABLE_COUNTS_CTE}
+SELECT {_LABELS} FROM counts
+QUALIFY row_number() OVER (PARTITION BY usage_category ORDER BY ws DESC) = 1
+"""
+
+USAGE_STATS_RETENTION_SQL = f"""WITH {_TABLE_COUNTS_CTE}
+SELECT {_LABELS} FROM counts
+WHERE ws + INTERVAL 10 MINUTE >= (SELECT make_timestamp(epoch_us(max(rowtime))) FROM sensor_readings)
+                                 - INTERVAL 2 DAY
 """
 
 USAGE_CATEGORY_PER_READING_SQL = """
@@ -140,3 +209,4 @@ SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, usage_category
        count(DISTINCT vehicle_id) AS num_vehicles, count(*) AS readings
 FROM r WHERE usage_category IS NOT NULL GROUP BY ws, usage_category
 """
+

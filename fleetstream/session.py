@@ -8,6 +8,7 @@ when it runs in local mode, as tests do.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,3 +75,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe unique table or view name."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def name_for(label: str, location: str) -> str:
+    """A catalog name tied to a table location, so a restarted job finds its table again."""
+    return f"{label}_{hashlib.sha1(location.encode()).hexdigest()[:12]}"

@@ -53,6 +53,15 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _recover_loads(spark: SparkSession, name: str) -> None:
+    """Register loads already in the table's folder (a restarted job); a new folder has none."""
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    except Exception as exc:
+        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
+
+
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
@@ -95,11 +104,14 @@ class LoadPartitionedAppendTable(AppendTable):
     """
 
     def create_if_absent(self, spark: SparkSession) -> None:
+        if spark.catalog.tableExists(self.name):
+            return
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}, `{LOAD_COLUMN}` bigint) "
             f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`) "
             f"CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS "
             f"LOCATION '{_quote(self.location)}'")
+        _recover_loads(spark, self.name)
 
     def write_load(self, df: DataFrame, load_id: int, required: list[str] | None = None) -> None:
         spark = df.sparkSession
@@ -127,12 +139,15 @@ class UpsertTable:
     buckets: int
 
     def create_if_absent(self, spark: SparkSession) -> None:
+        if spark.catalog.tableExists(self.name):
+            return
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}, "
             f"`{ORDER_COLUMN}` {self.order.simpleString()}, `{LOAD_COLUMN}` bigint) "
             f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`) "
             f"CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS "
             f"LOCATION '{_quote(self.location)}'")
+        _recover_loads(spark, self.name)
 
     def upsert(self, df: DataFrame, order: Column, load_id: int,
                required: list[str] | None = None) -> None:

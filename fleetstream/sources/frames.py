@@ -16,9 +16,11 @@ schema's fields are read, or bytes remain after them).
 from __future__ import annotations
 
 import json
+import sys
 from typing import Any, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,6 +116,12 @@ def _decoder(reader_json: str | None, out_fields: list[T.StructField]):
     return decode
 
 
+def _ship_codec() -> None:
+    """Send the decoder's code with each task, so executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(avro)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def decode_frames(raw: DataFrame, registry: DataFrame, reader_json: str | None) -> DataFrame:
     """Check and decode framed records.
 
@@ -126,6 +134,7 @@ def decode_frames(raw: DataFrame, registry: DataFrame, reader_json: str | None)
         reader_type = avro.spark_type(avro.parse_schema(reader_json))
         out_fields = list(reader_type.fields)
     checked = checked_frames(raw, registry)
+    _ship_codec()
     pass_types = {f.name: f for f in checked.schema.fields}
     schema = T.StructType([pass_types[c] for c in _PASS]
                           + [T.StructField("reason", T.StringType())] + out_fields)

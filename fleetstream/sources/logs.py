@@ -18,7 +18,7 @@ DESCRIPTION_LOG = "vehicle_descriptions"
 RAW_LOG = "raw_records"
 REGISTRY = "schema_registry"
 
-_SCHEMAS = {
+LOG_SCHEMAS = {
     SENSOR_LOG: schemas.SENSOR_READINGS,
     POSITION_LOG: schemas.VEHICLE_POSITIONS,
     DESCRIPTION_LOG: schemas.VEHICLE_DESCRIPTIONS,
@@ -34,7 +34,7 @@ def log_path(data_dir: str, name: str) -> str:
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one log table with its fixed schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(log_path(data_dir, name))
+    return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(data_dir, name))
 
 
 def distinct_records(df: DataFrame, position=schemas.POSITION) -> DataFrame:
