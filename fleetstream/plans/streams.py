@@ -53,13 +53,13 @@ STATS_ROW = schemas.VEHICLE_STATS
 # --- windowed counts over the sensor log ---------------------------------------------
 
 def _windowed(spark: SparkSession, source: str, work: str, job: WindowedAggregate,
-              columns: list[str], drain: bool) -> DataFrame:
+              columns: list[str], drain: bool, max_files: int | None = None) -> DataFrame:
     out = f"{work}/out"
 
     def sink(df: DataFrame, load: int) -> None:
         write_load(df, out, load)
 
-    stream = stream_log(spark, source, logs.SENSOR_LOG)
+    stream = stream_log(spark, source, logs.SENSOR_LOG, max_files)
     run_available(stream, lambda b, i: job.process(b, i, sink), f"{work}/checkpoint")
     if drain:
         job.drain(spark, sink, DRAIN_LOAD)
@@ -67,10 +67,12 @@ def _windowed(spark: SparkSession, source: str, work: str, job: WindowedAggregat
 
 
 def run_readings_per_window(spark: SparkSession, source: str, work: str, size: str = TEN_MINUTES,
-                            delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True) -> DataFrame:
+                            delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True,
+                            max_files: int | None = None) -> DataFrame:
     """Readings per window over a sensor log stream; each window written once, late readings dropped."""
     job = WindowedAggregate(f"{work}/state", size, delay, value_name="reading_count")
-    return _windowed(spark, source, work, job, ["window_start", "window_end", "reading_count"], drain)
+    return _windowed(spark, source, work, job, ["window_start", "window_end", "reading_count"],
+                     drain, max_files)
 
 
 def readings_per_window_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -81,11 +83,12 @@ def readings_per_window_stream(spark: SparkSession, data_dir: str, work: str | N
 
 def run_distinct_vehicles_per_window(spark: SparkSession, source: str, work: str,
                                      size: str = FIVE_MINUTES, delay: dt.timedelta = WATERMARK_DELAY,
-                                     drain: bool = True) -> DataFrame:
+                                     drain: bool = True, max_files: int | None = None) -> DataFrame:
     """Distinct vehicles per window over a sensor log stream, each window written once."""
     job = WindowedAggregate(f"{work}/state", size, delay, distinct="vehicle_id",
                             distinct_type=T.IntegerType(), value_name="num_measures")
-    return _windowed(spark, source, work, job, ["window_start", "window_end", "num_measures"], drain)
+    return _windowed(spark, source, work, job, ["window_start", "window_end", "num_measures"],
+                     drain, max_files)
 
 
 def distinct_vehicles_per_window_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -116,7 +119,8 @@ def latest_reader_schema(registry: DataFrame, subject: str) -> str:
 
 def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work: str,
                     keyed: bool = True, reader_json: str | None = None, zone: str = "UTC",
-                    delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True) -> RecordLog:
+                    delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True,
+                    max_files: int | None = None) -> RecordLog:
     """The usage stream job: framed sensor records in, a statistics record log out.
 
     Undecodable records go to ``<work>/quarantine`` with their reason. The
@@ -159,7 +163,7 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
         finally:
             batch.unpersist()
 
-    raw = stream_log(spark, source, logs.RAW_LOG).filter(F.col("topic") == SENSOR_TOPIC)
+    raw = stream_log(spark, source, logs.RAW_LOG, max_files).filter(F.col("topic") == SENSOR_TOPIC)
     decoded = decode_frames(raw, registry, reader)
     run_available(decoded, process, f"{work}/checkpoint")
     if drain:
@@ -271,7 +275,8 @@ COUNTS = T.StructType([T.StructField("total", T.LongType()), T.StructField("uniq
 VEHICLES = T.StructType([T.StructField("vehicle_id", T.IntegerType())])
 
 
-def run_description_counts(spark: SparkSession, source: str, work: str) -> DataFrame:
+def run_description_counts(spark: SparkSession, source: str, work: str,
+                           max_files: int | None = None) -> DataFrame:
     """Running total and distinct vehicle counts; each micro-batch writes its revision.
 
     Per batch: records past the processed offsets are counted, their
@@ -304,7 +309,8 @@ def run_description_counts(spark: SparkSession, source: str, work: str) -> DataF
         finally:
             batch.unpersist()
 
-    run_available(stream_log(spark, source, logs.DESCRIPTION_LOG), process, f"{work}/checkpoint")
+    run_available(stream_log(spark, source, logs.DESCRIPTION_LOG, max_files), process,
+                  f"{work}/checkpoint")
     revisions = spark.read.parquet(out)
     newest = revisions.agg(F.max("load")).first()[0]
     return revisions.filter(F.col("load") == newest).select("total", "unique")
@@ -318,18 +324,21 @@ def description_running_counts(spark: SparkSession, data_dir: str, work: str | N
 
 # --- continuous joins ----------------------------------------------------------
 
-def _pair_stream(spark: SparkSession, positions: str, descriptions: str) -> DataFrame:
+def _pair_stream(spark: SparkSession, positions: str, descriptions: str,
+                 max_files: int | None = None) -> DataFrame:
     """The unbounded stream-stream join of positions and descriptions.
 
     Both sides are kept in Spark's state store with no time bound, so a new
     record on either side meets every earlier record on the other.
     """
-    p = stream_log(spark, positions, logs.POSITION_LOG).dropDuplicates(["partition", "offset"])
-    d = stream_log(spark, descriptions, logs.DESCRIPTION_LOG).dropDuplicates(["partition", "offset"])
+    p = stream_log(spark, positions, logs.POSITION_LOG, max_files).dropDuplicates(["partition", "offset"])
+    d = stream_log(spark, descriptions, logs.DESCRIPTION_LOG, max_files).dropDuplicates(
+        ["partition", "offset"])
     return position_side(p).join(description_side(d), "vehicle_id", "inner")
 
 
-def run_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str) -> DataFrame:
+def run_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str,
+                          max_files: int | None = None) -> DataFrame:
     """Append each joined pair once into the five-bucket history; resumable from the checkpoint."""
     where = f"{work}/table"
     table = LoadPartitionedAppendTable(name_for("location_detailed", where), where,
@@ -341,7 +350,8 @@ def run_location_detailed(spark: SparkSession, positions: str, descriptions: str
                             "driver_name", "license_plate")
         table.write_load(rows, batch_id, required=DETAILED_COLUMNS)
 
-    run_available(_pair_stream(spark, positions, descriptions), process, f"{work}/checkpoint")
+    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
+                  f"{work}/checkpoint")
     return table.read(spark)
 
 
@@ -352,7 +362,8 @@ def location_detailed_stream(spark: SparkSession, data_dir: str, work: str | Non
                                  work or new_work_dir(spark, "location_detailed_stream"))
 
 
-def run_location_latest(spark: SparkSession, positions: str, descriptions: str, work: str) -> DataFrame:
+def run_location_latest(spark: SparkSession, positions: str, descriptions: str, work: str,
+                        max_files: int | None = None) -> DataFrame:
     """Upsert each micro-batch's pairs into the three-bucket latest table; resumable."""
     table = latest_table(spark, f"{work}/table")
     order = F.struct(*[F.col(f.name) for f in PAIR_ORDER.fields])
@@ -363,7 +374,8 @@ def run_location_latest(spark: SparkSession, positions: str, descriptions: str,
                             "driver_name", "license_plate", *[f.name for f in PAIR_ORDER.fields])
         table.upsert(rows, order, batch_id, required=DETAILED_COLUMNS)
 
-    run_available(_pair_stream(spark, positions, descriptions), process, f"{work}/checkpoint")
+    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
+                  f"{work}/checkpoint")
     return table.snapshot(spark)
 
 

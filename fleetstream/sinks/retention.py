@@ -85,9 +85,10 @@ class RetainedLog:
                      .filter(F.col(HOUR_COLUMN) == hour)
                      .filter(F.col(self.ts) >= F.lit(cutoff)))
         staging = f"{self._db}.{unique_name('staging')}"
-        keep.write.format("parquet").saveAsTable(staging)
-        (spark.table(staging).write.option("partitionOverwriteMode", "dynamic")
-              .insertInto(self.table, overwrite=True))
+        keep.drop(HOUR_COLUMN).write.format("parquet").saveAsTable(staging)
+        cols = ", ".join(f"`{f.name}`" for f in self.schema.fields)
+        spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (`{HOUR_COLUMN}` = {hour}) "
+                  f"SELECT {cols} FROM {staging}")
         remaining = spark.table(staging).limit(1).count()
         if remaining == 0:
             spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION (`{HOUR_COLUMN}` = {hour})")

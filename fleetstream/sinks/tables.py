@@ -19,6 +19,7 @@ the job fails, and the commit protocol leaves the target without new files.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,23 @@ def _recover_loads(spark: SparkSession, name: str) -> None:
             raise
 
 
+def overwrite_load(df: DataFrame, table: str, load_id: int) -> None:
+    """Replace one load partition of ``table`` with ``df`` (columns in table order, no load column).
+
+    A static partition in ``INSERT OVERWRITE`` touches only that partition,
+    whatever the session's partition overwrite mode.
+    """
+    spark = df.sparkSession
+    view = f"_load_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        cols = ", ".join(f"`{c}`" for c in df.columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{LOAD_COLUMN}` = {int(load_id)}) "
+                  f"SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
@@ -119,9 +137,7 @@ class LoadPartitionedAppendTable(AppendTable):
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         if required:
             rows = require_not_null(rows, required, self.name)
-        (rows.withColumn(LOAD_COLUMN, F.lit(load_id).cast("bigint"))
-             .write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(self.name, overwrite=True))
+        overwrite_load(rows, self.name, load_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name).drop(LOAD_COLUMN)
@@ -167,10 +183,7 @@ class UpsertTable:
                       .agg(F.max_by(F.struct(*[c for c in fields if c != self.key],
                                              ORDER_COLUMN), F.col(ORDER_COLUMN)).alias("_v"))
                       .select(self.key, "_v.*"))
-        (newest.select(*fields, ORDER_COLUMN)
-               .withColumn(LOAD_COLUMN, F.lit(load_id).cast("bigint"))
-               .write.option("partitionOverwriteMode", "dynamic")
-               .insertInto(self.name, overwrite=True))
+        overwrite_load(newest.select(*fields, ORDER_COLUMN), self.name, load_id)
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Current rows: the newest row per key over all loads."""
