@@ -139,8 +139,8 @@ def distinct_vehicles_per_usage_window(spark: SparkSession, data_dir: str,
                       "usage_category", "num_vehicles", "readings")
 
 
-#: DuckDB form of the table job's counts, kept in the reference's shape: one
-#: filtered branch per category, combined with UNION ALL. Gives
+#: DuckDB form of the table job's counts, written as one filtered branch per
+#: category combined with UNION ALL, so it checks the single grouped aggregate. Gives
 #: (usage_category, ws = window start, vehicle_count).
 _TABLE_COUNTS_CTE = """
 r AS (
