@@ -42,9 +42,10 @@ def engine_status_sql(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
 def engine_status_counts_per_window(spark: SparkSession, data_dir: str,
                                     size: str = TEN_MINUTES) -> DataFrame:
     """Readings per window and engine status; null temperatures form their own group."""
-    readings = logs.sensor_readings(spark, data_dir).select(
-        "rowtime", status_expr().alias("engine_status"))
-    return count_per_window(readings, size, by=["engine_status"], name="reading_count")
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    records = logs.distinct_records(
+        raw.select("partition", "offset", "rowtime", status_expr().alias("engine_status")))
+    return count_per_window(records, size, by=["engine_status"], name="reading_count")
 
 
 def distinct_vehicles_per_window(spark: SparkSession, data_dir: str,

@@ -30,17 +30,37 @@ def categorized(readings: DataFrame, rules: UsageRules | str) -> DataFrame:
                     .filter(F.col("usage_category").isNotNull()))
 
 
+def categorized_records(raw: DataFrame, rules: UsageRules | str,
+                        keep: tuple[str, ...] = ("rowtime",)) -> DataFrame:
+    """One row per categorized record of the raw sensor log.
+
+    Copies of a record are identical rows, so the category is computed and
+    uncategorized readings are dropped before copies are removed: the
+    shuffle that removes them carries only the position, ``keep`` and the
+    category of counted readings.
+    """
+    rows = categorized(raw.select("partition", "offset", *keep, "engine_temperature", "average_rpm"),
+                       rules)
+    return logs.distinct_records(rows.select("partition", "offset", *keep, "usage_category"))
+
+
 def usage_counts(readings: DataFrame, rules: UsageRules | str,
                  size: str = TEN_MINUTES) -> DataFrame:
     """Readings per window and category: window_start, window_end, usage_category, vehicle_count.
 
-    ``vehicle_count`` counts readings, not vehicles. Categories with no
-    reading in a window give no row.
+    ``readings`` holds one row per record. ``vehicle_count`` counts
+    readings, not vehicles. Categories with no reading in a window give no row.
     """
     return count_per_window(categorized(readings, rules), size,
                             by=["usage_category"], name="vehicle_count")
 
 
+def log_usage_counts(raw: DataFrame, rules: UsageRules | str, size: str = TEN_MINUTES) -> DataFrame:
+    """``usage_counts`` over a raw sensor log that may hold copies of records."""
+    return count_per_window(categorized_records(raw, rules), size,
+                            by=["usage_category"], name="vehicle_count")
+
+
 def labelled(counts: DataFrame) -> DataFrame:
     """Statistics rows with 12-hour UTC window labels, formatted last."""
     return counts.select(
@@ -52,9 +72,8 @@ def labelled(counts: DataFrame) -> DataFrame:
 
 def usage_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistics row the table job emits: table rules, 12-hour labels."""
-    readings = logs.sensor_readings(spark, data_dir).select(
-        "rowtime", "engine_temperature", "average_rpm")
-    return labelled(usage_counts(readings, TABLE_RULES))
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    return labelled(log_usage_counts(raw, TABLE_RULES))
 
 
 WINDOW_ORDER = T.StructType([T.StructField("window_start", T.TimestampType())])
@@ -74,9 +93,7 @@ def usage_stats_latest(spark: SparkSession, data_dir: str, target: str | None =
     its label, which repeats every twelve hours). Loading the same input
     again leaves the table unchanged.
     """
-    readings = logs.sensor_readings(spark, data_dir).select(
-        "rowtime", "engine_temperature", "average_rpm")
-    counts = usage_counts(readings, TABLE_RULES)
+    counts = log_usage_counts(logs.read_log(spark, data_dir, logs.SENSOR_LOG), TABLE_RULES)
     table = statistics_table(spark, target)
     labelled_rows = counts.select(
         "usage_category", F.col("vehicle_count").cast("bigint").alias("vehicle_count"),
@@ -95,11 +112,10 @@ def usage_stats_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime
     The window end is compared as a time before labels are formatted.
     ``as_of`` defaults to the sensor log's latest record time.
     """
-    readings = logs.sensor_readings(spark, data_dir).select(
-        "rowtime", "engine_temperature", "average_rpm")
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
     if as_of is None:
-        as_of = logs.read_log(spark, data_dir, logs.SENSOR_LOG).agg(F.max("rowtime")).first()[0]
-    counts = usage_counts(readings, TABLE_RULES)
+        as_of = raw.agg(F.max("rowtime")).first()[0]
+    counts = log_usage_counts(raw, TABLE_RULES)
     kept = counts.filter(F.col("window_end") >= F.lit(as_of - retention))
     return labelled(kept)
 
@@ -115,8 +131,9 @@ def usage_category_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_per_window(spark: SparkSession, data_dir: str, size: str = TEN_MINUTES) -> DataFrame:
     """Readings per unkeyed window, with the window's bounds."""
-    readings = logs.sensor_readings(spark, data_dir).select("rowtime")
-    return count_per_window(readings, size, name="reading_count")
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    records = logs.distinct_records(raw.select("partition", "offset", "rowtime"))
+    return count_per_window(records, size, name="reading_count")
 
 
 def distinct_vehicles_per_usage_window(spark: SparkSession, data_dir: str,
@@ -127,11 +144,10 @@ def distinct_vehicles_per_usage_window(spark: SparkSession, data_dir: str,
     Shows how many vehicles stand behind the reading counts of the usage
     jobs; ``num_vehicles <= readings`` always.
     """
-    readings = logs.sensor_readings(spark, data_dir).select(
-        "vehicle_id", "rowtime", "engine_temperature", "average_rpm")
+    records = categorized_records(logs.read_log(spark, data_dir, logs.SENSOR_LOG),
+                                  rules_named(rules), keep=("rowtime", "vehicle_id"))
     w = tumbling("rowtime", size)
-    out = (categorized(readings, rules_named(rules))
-           .groupBy(w.alias("w"), "usage_category")
+    out = (records.groupBy(w.alias("w"), "usage_category")
            .agg(F.count_distinct("vehicle_id").alias("num_vehicles"),
                 F.count(F.lit(1)).alias("readings")))
     return out.select(F.col("w.start").alias("window_start"),

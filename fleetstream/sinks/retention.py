@@ -62,7 +62,7 @@ class RetainedLog:
         """Append records, one row per log position."""
         spark = df.sparkSession
         self._create(spark)
-        rows = distinct_records(df.select(*[f.name for f in self.schema.fields]), self.position)
+        rows = distinct_records(df.select(*[f.name for f in self.schema.fields]))
         rows.withColumn(HOUR_COLUMN, hour_of(self.ts)).write.insertInto(self.table)
 
     def expire(self, as_of: dt.datetime, retention: dt.timedelta) -> None:

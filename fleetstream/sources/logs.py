@@ -37,14 +37,16 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(data_dir, name))
 
 
-def distinct_records(df: DataFrame, position=schemas.POSITION) -> DataFrame:
-    """One row per log position.
-
-    Rows equal in their position are copies of one record, so any of them
-    stands for it. This is a hash aggregate on the position: copies meet in
-    one task, and the position spreads rows evenly whatever the key skew.
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record, for any projection of log rows that keeps the position.
+
+    Rows equal in their position are copies of one record and are equal in
+    every column, so removing copies is ``distinct`` over the projected
+    columns. That is a hash aggregate with grouping keys only (no per-column
+    buffers, so strings and binaries stay on the hash path); the position
+    in the keys spreads rows evenly whatever the vehicle skew.
     """
-    return df.dropDuplicates(list(position))
+    return df.distinct()
 
 
 def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def raw_records(spark: SparkSession, data_dir: str, topic: str | None = None) ->
     df = read_log(spark, data_dir, RAW_LOG)
     if topic is not None:
         df = df.filter(df.topic == topic)
-    return distinct_records(df, ("topic", "partition", "offset"))
+    return distinct_records(df)
 
 
 def schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
