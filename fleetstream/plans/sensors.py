@@ -61,13 +61,22 @@ def distinct_vehicles_per_window(spark: SparkSession, data_dir: str,
 
 def approx_distinct_vehicles_per_window(spark: SparkSession, data_dir: str,
                                         size: str = FIVE_MINUTES, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vehicles per window, with a fixed-size sketch per window."""
+    """Estimated distinct vehicles per window, with a fixed-size sketch per window.
+
+    ``rsd=0.01`` gives 2^14 registers: a relative standard error of 0.86%,
+    three standard errors under 5%.
+    """
     readings = logs.read_log(spark, data_dir, logs.SENSOR_LOG).select("vehicle_id", "rowtime")
     return approx_distinct_per_window(readings, size, "vehicle_id", rsd=rsd, name="num_measures")
 
 
-def approx_distinct_vehicles_total(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct vehicles over the whole sensor log."""
+def approx_distinct_vehicles_total(spark: SparkSession, data_dir: str, rsd: float = 0.0075) -> DataFrame:
+    """Estimated distinct vehicles over the whole sensor log.
+
+    ``rsd=0.0075`` gives a sketch of 2^15 registers, a relative standard
+    error of 1.106 / sqrt(2^15) = 0.61%, so three standard errors stay
+    under 2%.
+    """
     readings = logs.read_log(spark, data_dir, logs.SENSOR_LOG).select("vehicle_id")
     return readings.agg(F.approx_count_distinct("vehicle_id", rsd).cast("bigint").alias("num_vehicles"))
 
