@@ -1,26 +1,30 @@
-"""First records of a log, without a full shuffle.
+"""The first records of a log, reading only the head of its files.
 
-"The first records to arrive" are the lowest offsets of each log partition.
-A rank filter on a window is planned by Spark as a group limit that keeps
-at most ``n`` ranks per log partition inside each map task, so only
-``n * tasks`` rows per partition are shuffled, whatever the log size.
-``dense_rank`` gives copies of one record the same rank, so they cannot
-crowd out other records; the few survivors are then reduced to one row per
-record and cut to ``n``.
+A limit that ends a query is executed incrementally: Spark scans one file
+split, then more only if it still needs rows, so a sample of a huge log
+reads a few row groups. The head is brought to the driver (it is bounded by
+the sample size), copies of one record are reduced to one, and when copies
+left fewer than ``n`` records the head is widened and read again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def first_records(df: DataFrame, n: int, position=("partition", "offset")) -> DataFrame:
-    """Up to ``n`` distinct records, taken from the start of each log partition."""
-    part, off = position
-    w = Window.partitionBy(part).orderBy(F.col(off))
-    head = (df.withColumn("_rank", F.dense_rank().over(w))
-              .filter(F.col("_rank") <= n)
-              .drop("_rank")
-              .dropDuplicates(list(position)))
-    return head.orderBy(F.col(off), F.col(part)).limit(n)
+def first_records(df: DataFrame, n: int, position=("partition", "offset"),
+                  widen: int = 4) -> DataFrame:
+    """Up to ``n`` distinct records (by ``position``) from the head of ``df``."""
+    spark = df.sparkSession
+    want = n
+    while True:
+        head = df.limit(want).collect()
+        kept, seen = [], set()
+        for row in head:
+            key = tuple(row[c] for c in position)
+            if key not in seen:
+                seen.add(key)
+                kept.append(row)
+        if len(kept) >= n or len(head) < want:
+            return spark.createDataFrame(kept[:n], df.schema)
+        want *= widen

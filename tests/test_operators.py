@@ -101,3 +101,13 @@ def test_approximate_distinct_counts_within_bounds(spark, sf_mid):
     truth = spark.read.parquet(os.path.join(sf_mid, "sensor_readings.parquet")).agg(
         F.count_distinct("vehicle_id")).first()[0]
     assert abs(total - truth) <= 0.02 * truth
+
+
+def test_first_records_widen_past_copies(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(p, o, t0) for p in range(2) for o in range(30) for _ in range(3)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, rowtime timestamp").coalesce(1)
+    got = [(r.partition, r.offset) for r in first_records(df, 25).collect()]
+    assert len(got) == 25 == len(set(got))
+    small = [(r.partition, r.offset) for r in first_records(df, 500).collect()]
+    assert len(small) == 60 == len(set(small))
