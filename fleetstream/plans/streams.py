@@ -24,6 +24,7 @@ from fleetstream.functions import avro
 from fleetstream.functions.timefmt import stream_label
 from fleetstream.functions.usage import STREAM_RULES
 from fleetstream.operators.joins import description_side, position_side
+from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.windows import FIVE_MINUTES, TEN_MINUTES
 from fleetstream.plans.locations import DETAILED_COLUMNS, PAIR_ORDER, latest_table
 from fleetstream.plans.usage import categorized
@@ -415,3 +416,98 @@ DESCRIPTION_RUNNING_COUNTS_SQL = """
 SELECT count(vehicle_id) AS total, count(DISTINCT vehicle_id) AS "unique"
 FROM (SELECT DISTINCT * FROM vehicle_descriptions)
 """
+
+
+# --- numbering on a stream -------------------------------------------------------
+
+NUMBERED_COLUMNS = ["number", "event_time", "vehicle_id", "latitude", "longitude",
+                    "driver_name", "license_plate"]
+PAIR_ORDER_COLUMNS = ["event_time", "p_partition", "p_offset", "d_partition", "d_offset"]
+PENDING = T.StructType([
+    T.StructField("event_time", T.TimestampType()),
+    T.StructField("vehicle_id", T.IntegerType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("driver_name", T.StringType()),
+    T.StructField("license_plate", T.StringType()),
+    T.StructField("p_partition", T.IntegerType()),
+    T.StructField("p_offset", T.LongType()),
+    T.StructField("d_partition", T.IntegerType()),
+    T.StructField("d_offset", T.LongType()),
+])
+PROGRESS = T.StructType([
+    T.StructField("released", T.LongType()),
+    T.StructField("release_point", T.TimestampType()),
+    T.StructField("max_event", T.TimestampType()),
+])
+
+
+def _release(rows: DataFrame, released: int, out: str, load: int) -> int:
+    """Number ``rows`` after the ``released`` rows already numbered; write them as one load."""
+    numbered = number_rows(rows, PAIR_ORDER_COLUMNS)
+    numbered = numbered.withColumn("number", F.col("number") + F.lit(released))
+    write_load(numbered.select(*NUMBERED_COLUMNS), out, load)
+    return rows.count()
+
+
+def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str, work: str,
+                          delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True,
+                          max_files: int | None = None) -> DataFrame:
+    """Number joined pairs 1..N in event-time order as they stream in.
+
+    Pairs wait in state until the watermark (greatest event time seen, minus
+    ``delay``) passes them; each released group is numbered after the rows
+    released before it. A pair arriving at or behind the released point can
+    no longer be placed and is dropped. At the end of a bounded replay the
+    pairs still waiting are released.
+    """
+    state = BatchState(f"{work}/state")
+    out = f"{work}/out"
+
+    def progress(before: int) -> tuple[int, object, object]:
+        row = state.read(spark, "progress", PROGRESS, before).first()
+        return (0, None, None) if row is None else (row.released, row.release_point, row.max_event)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        released, release_point, max_event = progress(batch_id)
+        rows = batch.select(F.greatest("p_rowtime", "d_rowtime").alias("event_time"), "vehicle_id",
+                            F.col("location.latitude").alias("latitude"),
+                            F.col("location.longitude").alias("longitude"),
+                            "driver_name", "license_plate",
+                            "p_partition", "p_offset", "d_partition", "d_offset")
+        if release_point is not None:
+            rows = rows.filter(F.col("event_time") > F.lit(release_point))
+        pending = state.read(spark, "pending", PENDING, batch_id).unionByName(rows)
+        pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+        newest = pending.agg(F.max("event_time")).first()[0]
+        if newest is not None and (max_event is None or newest > max_event):
+            max_event = newest
+        if max_event is not None:
+            mark = max_event - delay
+            due = pending.filter(F.col("event_time") <= F.lit(mark))
+            released += _release(due, released, out, batch_id)
+            release_point = mark if release_point is None else max(release_point, mark)
+            pending_left = pending.filter(F.col("event_time") > F.lit(mark))
+        else:
+            pending_left = pending
+        state.write(pending_left, "pending", batch_id)
+        state.write(spark.createDataFrame([(released, release_point, max_event)], PROGRESS),
+                    "progress", batch_id)
+        pending.unpersist()
+
+    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
+                  f"{work}/checkpoint")
+    if drain:
+        last = state.latest_version(spark, "pending")
+        if last is not None:
+            released = progress(last + 1)[0]
+            rest = state.read(spark, "pending", PENDING, last + 1)
+            _release(rest, released, out, DRAIN_LOAD)
+    return read_loads(spark, out).select(*NUMBERED_COLUMNS)
+
+
+def row_number_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Replay both logs as streams and number the joined pairs as the watermark passes them."""
+    return run_row_number_stream(spark, log_glob(data_dir, logs.POSITION_LOG),
+                                 log_glob(data_dir, logs.DESCRIPTION_LOG),
+                                 work or new_work_dir(spark, "row_number_stream"))

@@ -174,3 +174,22 @@ def test_sample_select_stream_decodes_every_good_location(spark, sf_small):
     assert set(keys) <= positions
     for r in rows:
         assert r.ts is not None and r.latitude is not None and r.longitude is not None
+
+
+def test_row_number_stream_over_many_batches(spark, sf_small):
+    pos = os.path.join(sf_small, "vehicle_positions.parquet")
+    desc = os.path.join(sf_small, "vehicle_descriptions.parquet")
+    root = _scratch()
+    pfolder, dfolder = os.path.join(root, "pos"), os.path.join(root, "desc")
+    write_chunks(pos, pfolder, 3)
+    write_chunks(desc, dfolder, 2)
+    got = streams.run_row_number_stream(spark, pfolder, dfolder, os.path.join(root, "job"),
+                                        max_files=1).collect()
+    numbers = sorted(r.number for r in got)
+    assert numbers == list(range(1, len(got) + 1))
+    by_number = sorted(got, key=lambda r: r.number)
+    times = [r.event_time for r in by_number]
+    assert times == sorted(times)
+    every_pair = duck_rows(sf_small, locations.ROW_NUMBER_EVENT_TIME_SQL)
+    assert 0 < len(got) <= len(every_pair)
+    assert rows_of(streams.row_number_stream(spark, sf_small)) == every_pair
