@@ -71,3 +71,15 @@ def invalid_frames(spark: SparkSession, data_dir: str, work: str | None = None)
     _, quarantined = decode_and_quarantine(raw, logs.schema_registry(spark, data_dir), None,
                                            work or new_work_dir(spark, "invalid_frames"))
     return quarantined
+
+
+def quarantine_rate_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and hour of record time: records that decode, and those set aside per reason.
+
+    ``reason`` is null for records that decode. Tracks producers that write
+    damaged frames or frames under unregistered schemas.
+    """
+    raw = logs.raw_records(spark, data_dir)
+    checked = decode_frames(raw, logs.schema_registry(spark, data_dir), None)
+    return (checked.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour_start"), "reason")
+                   .agg(F.count(F.lit(1)).alias("records")))

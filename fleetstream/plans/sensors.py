@@ -201,3 +201,31 @@ SELECT "partition", "offset", vehicle_id, make_timestamp(epoch_us(rowtime)) AS r
        ws AS window_start, wm AS watermark
 FROM m WHERE ws + INTERVAL 10 MINUTE <= wm
 """
+
+
+def late_readings_per_window(spark: SparkSession, data_dir: str, size: str = TEN_MINUTES,
+                             delay: dt.timedelta = dt.timedelta(seconds=10)) -> DataFrame:
+    """Per window: readings, and how many of them a watermark ``delay`` behind drops as late.
+
+    Shows where producers deliver late and how much a stream with that
+    delay would lose; one pass over the log with the per-partition watermark.
+    """
+    readings = logs.read_log(spark, data_dir, logs.SENSOR_LOG).select("partition", "offset", "rowtime")
+    marked = with_window(with_watermark(readings, delay), size)
+    return (marked.groupBy("window_start", "window_end")
+                  .agg(F.count(F.lit(1)).alias("readings"),
+                       F.count_if(late_flag()).alias("late_readings")))
+
+
+LATE_READINGS_PER_WINDOW_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset", rowtime FROM sensor_readings),
+m AS (
+  SELECT *, make_timestamp((epoch_us(rowtime) // 600000000) * 600000000) AS ws,
+         make_timestamp(epoch_us(max(rowtime) OVER (PARTITION BY "partition" ORDER BY "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) - INTERVAL 10 SECOND AS wm
+  FROM r
+)
+SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, count(*) AS readings,
+       count(*) FILTER (WHERE ws + INTERVAL 10 MINUTE <= wm) AS late_readings
+FROM m GROUP BY ws
+"""

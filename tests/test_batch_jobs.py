@@ -37,3 +37,10 @@ ODD_SAFE = [c for c in CASES if c[0] not in (locations.location_detailed, locati
 @pytest.mark.parametrize("job,sql", ODD_SAFE, ids=[c[0].__name__ for c in ODD_SAFE])
 def test_matches_sql_odd(spark, odd_dir, job, sql):
     assert rows_of(job(spark, odd_dir)) == duck_rows(odd_dir, sql)
+
+
+def test_late_readings_per_window(spark, odd_dir):
+    got = rows_of(sensors.late_readings_per_window(spark, odd_dir))
+    assert got == duck_rows(odd_dir, sensors.LATE_READINGS_PER_WINDOW_SQL)
+    audit = sensors.late_readings_audit(spark, odd_dir).count()
+    assert sum(r[3] for r in got) == audit

@@ -170,3 +170,17 @@ def test_invalid_frames_cover_the_rest(spark, sf_small):
     assert (bad_keys & sensor_positions) | good_sensors == sensor_positions
     assert {r.reason for r in bad.collect()} <= {"null_value", "too_short", "bad_magic",
                                                   "unknown_schema", "bad_body"}
+
+
+def test_quarantine_rates_add_up(spark, sf_small):
+    rates = frames.quarantine_rate_per_topic(spark, sf_small).collect()
+    raw = pq.read_table(os.path.join(sf_small, "raw_records.parquet")).to_pylist()
+    assert sum(r.records for r in rates) == len({(r["topic"], r["partition"], r["offset"]) for r in raw})
+    bad = {}
+    for r in frames.invalid_frames(spark, sf_small).collect():
+        bad[(r.topic, r.reason)] = bad.get((r.topic, r.reason), 0) + 1
+    got = {}
+    for r in rates:
+        if r.reason is not None:
+            got[(r.topic, r.reason)] = got.get((r.topic, r.reason), 0) + r.records
+    assert got == bad
