@@ -34,6 +34,7 @@ from fleetstream.sinks.records import (RecordLog, keyed_records, registered_id,
 from fleetstream.sinks.tables import LoadPartitionedAppendTable
 from fleetstream.sources import logs
 from fleetstream.sources.frames import LOCATION_READER_SCHEMA, SENSOR_READER_SCHEMA, decode_frames
+from fleetstream.sources.offsets import StartOffsets
 from fleetstream.streaming import marks as M
 from fleetstream.streaming.sources import log_glob, stream_log
 from fleetstream.streaming.state import BatchState, read_loads, write_load
@@ -511,3 +512,36 @@ def row_number_stream(spark: SparkSession, data_dir: str, work: str | None = Non
     return run_row_number_stream(spark, log_glob(data_dir, logs.POSITION_LOG),
                                  log_glob(data_dir, logs.DESCRIPTION_LOG),
                                  work or new_work_dir(spark, "row_number_stream"))
+
+
+# --- a stream that starts at the log's end ---------------------------------------------
+
+def run_from_latest(spark: SparkSession, source: str, work: str, name: str = logs.DESCRIPTION_LOG,
+                    max_files: int | None = None) -> DataFrame:
+    """Stream only records appended after the first start; restarts keep that start.
+
+    At first start the last offset of every partition is saved under the
+    work folder; the stream then keeps records past those offsets (and
+    every record of partitions that appeared later). Re-delivered records
+    are skipped by the processed offsets.
+    """
+    starts = StartOffsets(f"{work}/state")
+    start = starts.load_or_record(spark.read.schema(logs.LOG_SCHEMAS[name]).parquet(source))
+    state = BatchState(f"{work}/state")
+    out = f"{work}/out"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        marks = state.read(spark, "marks", M.MARKS, batch_id)
+        fresh = M.unseen(logs.distinct_records(batch), marks).persist(StorageLevel.MEMORY_AND_DISK)
+        write_load(fresh.select("vehicle_id", "driver_name", "license_plate",
+                                F.col("rowtime").alias("ts")), out, batch_id)
+        state.write(M.advance(marks, fresh), "marks", batch_id)
+        fresh.unpersist()
+
+    stream = starts.after_start(stream_log(spark, source, name, max_files), start)
+    run_available(stream, process, f"{work}/checkpoint")
+    schema = T.StructType([T.StructField("vehicle_id", T.IntegerType()),
+                           T.StructField("driver_name", T.StringType()),
+                           T.StructField("license_plate", T.StringType()),
+                           T.StructField("ts", T.TimestampType())])
+    return read_loads(spark, out, schema).select(*schema.fieldNames())

@@ -193,3 +193,21 @@ def test_row_number_stream_over_many_batches(spark, sf_small):
     every_pair = duck_rows(sf_small, locations.ROW_NUMBER_EVENT_TIME_SQL)
     assert 0 < len(got) <= len(every_pair)
     assert rows_of(streams.row_number_stream(spark, sf_small)) == every_pair
+
+
+def test_stream_from_latest_sees_only_appended_records(spark, sf_small):
+    src = os.path.join(sf_small, "vehicle_descriptions.parquet")
+    folder, work = os.path.join(_scratch(), "log"), os.path.join(_scratch(), "job")
+    write_chunks(src, folder, 3, last=0)
+    first = streams.run_from_latest(spark, folder, work)
+    assert first.count() == 0
+    write_chunks(src, folder, 3, first=1)
+    got = rows_of(streams.run_from_latest(spark, folder, work, max_files=1))
+    table = pq.read_table(src).to_pandas()
+    rank = table.groupby("partition")["offset"].rank(method="dense")
+    top = rank.groupby(table["partition"]).transform("max")
+    appended = table[((rank - 1) * 3 // top) >= 1].drop_duplicates(["partition", "offset"])
+    expected = [((None if r.vehicle_id != r.vehicle_id else int(r.vehicle_id)), r.driver_name,
+                 r.license_plate, r.rowtime.to_pydatetime().replace(tzinfo=None))
+                for r in appended.itertuples()]
+    assert got == sorted(expected, key=repr)
