@@ -54,8 +54,9 @@ STATS_ROW = schemas.VEHICLE_STATS
 
 # --- windowed counts over the sensor log ---------------------------------------------
 
-def _windowed(spark: SparkSession, source: str, work: str, job: WindowedAggregate,
-              columns: list[str], drain: bool, max_files: int | None = None) -> DataFrame:
+def run_windowed(spark: SparkSession, source: str, work: str, job: WindowedAggregate,
+                 columns: list[str], drain: bool, max_files: int | None = None) -> DataFrame:
+    """Run a windowed aggregate over a sensor log stream; return every window written so far."""
     out = f"{work}/out"
 
     def sink(df: DataFrame, load: int) -> None:
@@ -73,7 +74,7 @@ def run_readings_per_window(spark: SparkSession, source: str, work: str, size: s
                             max_files: int | None = None) -> DataFrame:
     """Readings per window over a sensor log stream; each window written once, late readings dropped."""
     job = WindowedAggregate(f"{work}/state", size, delay, value_name="reading_count")
-    return _windowed(spark, source, work, job, ["window_start", "window_end", "reading_count"],
+    return run_windowed(spark, source, work, job, ["window_start", "window_end", "reading_count"],
                      drain, max_files)
 
 
@@ -89,7 +90,7 @@ def run_distinct_vehicles_per_window(spark: SparkSession, source: str, work: str
     """Distinct vehicles per window over a sensor log stream, each window written once."""
     job = WindowedAggregate(f"{work}/state", size, delay, distinct="vehicle_id",
                             distinct_type=T.IntegerType(), value_name="num_measures")
-    return _windowed(spark, source, work, job, ["window_start", "window_end", "num_measures"],
+    return run_windowed(spark, source, work, job, ["window_start", "window_end", "num_measures"],
                      drain, max_files)
 
 
