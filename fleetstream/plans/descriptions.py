@@ -38,8 +38,9 @@ def drivers_named_z_sample(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 def description_count_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of description records with a vehicle id, repeats included."""
-    d = logs.vehicle_descriptions(spark, data_dir)
-    return d.agg(F.count("vehicle_id").alias("total"))
+    raw = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)
+    records = logs.distinct_records(raw.select("vehicle_id", "partition", "offset"))
+    return records.agg(F.count("vehicle_id").alias("total"))
 
 
 def description_count_unique(spark: SparkSession, data_dir: str) -> DataFrame:

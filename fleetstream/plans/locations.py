@@ -33,6 +33,18 @@ PAIR_ORDER = T.StructType([
 ])
 
 
+def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position records with the columns the joins use, one row per record."""
+    raw = logs.read_log(spark, data_dir, logs.POSITION_LOG)
+    return logs.distinct_records(raw.select("vehicle_id", "location", "rowtime", "partition", "offset"))
+
+
+def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description records with a vehicle id, one row per record."""
+    raw = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)
+    return logs.distinct_records(raw.filter(F.col("vehicle_id").isNotNull()))
+
+
 def detailed_table(spark: SparkSession, location: str | None = None, buckets: int = 5) -> AppendTable:
     """The enriched history: append-only, five hash buckets on vehicle_id."""
     where = location or new_work_dir(spark, "location_detailed")
@@ -49,8 +61,7 @@ def latest_table(spark: SparkSession, location: str | None = None, buckets: int
 
 def location_detailed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append every (position, description) pair of a vehicle to the bucketed history; read it back."""
-    pairs = position_pairs(logs.vehicle_positions(spark, data_dir),
-                           logs.vehicle_descriptions(spark, data_dir))
+    pairs = position_pairs(_positions(spark, data_dir), _descriptions(spark, data_dir))
     table = detailed_table(spark, target)
     table.append(flat(pairs), required=DETAILED_COLUMNS)
     return table.read(spark)
@@ -59,8 +70,7 @@ def location_detailed(spark: SparkSession, data_dir: str, target: str | None = N
 def location_detailed_nested(spark: SparkSession, data_dir: str, target: str | None = None,
                              buckets: int = 5) -> DataFrame:
     """The enriched history with coordinates stored as one nested location column."""
-    pairs = position_pairs(logs.vehicle_positions(spark, data_dir),
-                           logs.vehicle_descriptions(spark, data_dir))
+    pairs = position_pairs(_positions(spark, data_dir), _descriptions(spark, data_dir))
     where = target or new_work_dir(spark, "location_detailed_nested")
     table = AppendTable(name_for("location_detailed_nested", where), where,
                         NESTED_SCHEMA, "vehicle_id", buckets)
@@ -74,9 +84,12 @@ def location_detailed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Each side is reduced to a record count per vehicle first; the pair count
     is the sum of products, so a busy vehicle costs one row per side.
     """
-    p = (logs.vehicle_positions(spark, data_dir)
+    positions = logs.read_log(spark, data_dir, logs.POSITION_LOG)
+    descriptions = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)
+    p = (logs.distinct_records(positions.select("vehicle_id", "partition", "offset"))
              .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("np")))
-    d = (logs.vehicle_descriptions(spark, data_dir).filter(F.col("vehicle_id").isNotNull())
+    d = (logs.distinct_records(descriptions.filter(F.col("vehicle_id").isNotNull())
+                                           .select("vehicle_id", "partition", "offset"))
              .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("nd")))
     return (p.join(d, "vehicle_id")
              .agg(F.coalesce(F.sum(F.col("np") * F.col("nd")), F.lit(0)).cast("bigint").alias("number")))
@@ -128,8 +141,7 @@ def row_number_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A pair's event time is the later of its two record times.
     """
-    pairs = position_pairs(logs.vehicle_positions(spark, data_dir),
-                           logs.vehicle_descriptions(spark, data_dir))
+    pairs = position_pairs(_positions(spark, data_dir), _descriptions(spark, data_dir))
     timed = pairs.withColumn("event_time", F.greatest("p_rowtime", "d_rowtime"))
     order = ["event_time", "p_partition", "p_offset", "d_partition", "d_offset"]
     numbered = number_rows(timed, order)
