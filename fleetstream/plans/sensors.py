@@ -24,9 +24,9 @@ from fleetstream.sinks.retention import RetainedLog
 
 def engine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its engine status label."""
-    readings = logs.sensor_readings(spark, data_dir)
-    return readings.select("partition", "offset", "vehicle_id", "engine_temperature",
-                           status_expr().alias("engine_status"))
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    readings = logs.distinct_records(raw.select("partition", "offset", "vehicle_id", "engine_temperature"))
+    return readings.withColumn("engine_status", status_expr())
 
 
 def engine_status_sql(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
