@@ -11,8 +11,8 @@ one task. Offsets are instead cut into slices of ``slice_size`` consecutive
 offsets, so a slice holds at most that many records however skewed the
 partitions are. The maximum of every slice, and the running maximum over
 earlier slices, is a small table (one row per slice); a window inside each
-slice finishes the job. Copies of one record are removed in the same
-exchange, since copies share their slice.
+slice finishes the job. Copies of one record (identical rows) are removed
+before the slice exchange.
 """
 
 from __future__ import annotations
@@ -41,12 +41,13 @@ def with_watermark(records: DataFrame, delay: dt.timedelta | str,
 
     ``prior`` optionally carries, per partition, ``prior_max`` = the greatest
     record time seen before these records (from earlier micro-batches).
-    With ``dedupe``, copies of a (partition, offset) are reduced to one row.
+    With ``dedupe``, copies of a record (identical rows) are reduced to one row.
     """
     sliced = records.withColumn("_slice", F.expr(f"`offset` div {int(slice_size)}"))
-    r = sliced.repartition("partition", "_slice")
-    if dedupe:
-        r = r.dropDuplicates(["partition", "_slice", "offset"])
+    # Copies are removed first, by an aggregate that collapses them inside
+    # each map task, so even a record copied into a third of the rows
+    # reaches the slice exchange as one row per task.
+    r = sliced.distinct() if dedupe else sliced
     # Copies share their record time, so the slice maxima need no copy
     # removal and are reduced map-side before their (small) exchange.
     slices = sliced.groupBy("partition", "_slice").agg(F.max(ts).alias("_slice_max"))

@@ -61,17 +61,17 @@ class RetainedLog:
     def ingest(self, df: DataFrame) -> None:
         """Append records, one row per log position.
 
-        Rows are range-partitioned on (record time, position): each write
-        task holds a contiguous stretch of time and so writes to one or two
-        hourly partitions instead of all of them, and copies of a record,
-        which share that key, meet in one task where ``distinct`` removes
-        them without a second exchange.
+        Copies are removed first (collapsed inside each map task, so a
+        heavily copied record cannot overload one task); the records are
+        then range-partitioned on (record time, position), so each write
+        task holds a contiguous stretch of time and writes to one or two
+        hourly partitions instead of all of them.
         """
         spark = df.sparkSession
         self._create(spark)
-        rows = df.select(*[f.name for f in self.schema.fields])
+        rows = distinct_records(df.select(*[f.name for f in self.schema.fields]))
         ranged = rows.repartitionByRange(self.ts, *self.position)
-        distinct_records(ranged).withColumn(HOUR_COLUMN, hour_of(self.ts)).write.insertInto(self.table)
+        ranged.withColumn(HOUR_COLUMN, hour_of(self.ts)).write.insertInto(self.table)
 
     def expire(self, as_of: dt.datetime, retention: dt.timedelta) -> None:
         """Remove records with record time before ``as_of - retention``."""
