@@ -45,3 +45,19 @@ def flat(pairs: DataFrame) -> DataFrame:
 def nested(pairs: DataFrame) -> DataFrame:
     """The enriched row with coordinates kept in one ``location`` struct."""
     return pairs.select("vehicle_id", "location", "driver_name", "license_plate")
+
+
+def salted_pairs(positions: DataFrame, descriptions: DataFrame, salts: int) -> DataFrame:
+    """``position_pairs`` with a busy vehicle spread over ``salts`` join keys.
+
+    Each position takes a salt from a hash of its log position (the same on
+    every replay); each description is repeated once per salt. Pairs are
+    the same, but one vehicle's positions, and the join state kept for them
+    on a stream, spread over ``salts`` tasks. Used where adaptive skew
+    handling is not available, as in stream-stream joins.
+    """
+    p = (position_side(positions)
+         .withColumn("_salt", F.pmod(F.xxhash64("p_partition", "p_offset"), F.lit(salts)).cast("int")))
+    d = (description_side(descriptions)
+         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return p.join(d, ["vehicle_id", "_salt"], "inner").drop("_salt")

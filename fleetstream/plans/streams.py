@@ -23,7 +23,7 @@ from fleetstream import schemas
 from fleetstream.functions import avro
 from fleetstream.functions.timefmt import stream_label
 from fleetstream.functions.usage import STREAM_RULES
-from fleetstream.operators.joins import description_side, position_side
+from fleetstream.operators.joins import salted_pairs
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.windows import FIVE_MINUTES, TEN_MINUTES
 from fleetstream.plans.locations import DETAILED_COLUMNS, PAIR_ORDER, latest_table
@@ -327,17 +327,23 @@ def description_running_counts(spark: SparkSession, data_dir: str, work: str | N
 
 # --- continuous joins ----------------------------------------------------------
 
+#: Join keys per vehicle in stream-stream joins (see ``salted_pairs``).
+JOIN_SALTS = 8
+
+
 def _pair_stream(spark: SparkSession, positions: str, descriptions: str,
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None, salts: int = JOIN_SALTS) -> DataFrame:
     """The unbounded stream-stream join of positions and descriptions.
 
     Both sides are kept in Spark's state store with no time bound, so a new
-    record on either side meets every earlier record on the other.
+    record on either side meets every earlier record on the other. The join
+    is salted: a busy vehicle's positions spread over ``salts`` state
+    partitions instead of one.
     """
     p = stream_log(spark, positions, logs.POSITION_LOG, max_files).dropDuplicates(["partition", "offset"])
     d = stream_log(spark, descriptions, logs.DESCRIPTION_LOG, max_files).dropDuplicates(
         ["partition", "offset"])
-    return position_side(p).join(description_side(d), "vehicle_id", "inner")
+    return salted_pairs(p, d, salts)
 
 
 def run_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str,

@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 
 from fleetstream import schemas
 from fleetstream.functions.usage import STREAM_RULES
-from fleetstream.operators.joins import description_side, flat, position_pairs, position_side
+from fleetstream.operators.joins import description_side, flat, position_pairs, position_side, salted_pairs
 from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.windows import with_window
 from fleetstream.plans.usage import categorized
 from fleetstream.plans.streams import run_windowed
 from fleetstream.streaming.windowed import WindowedAggregate
+from tests.conftest import rows_of
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -72,3 +73,10 @@ def test_quiet_category_window_is_emitted(spark):
                     ["window_start", "window_end", "usage_category", "vehicle_count"],
                     drain=False, max_files=1).collect()
     assert [(r.window_start, r.usage_category, r.vehicle_count) for r in out] == [(T0, "LOW", 3)]
+
+
+def test_salted_pairs_equal_plain_pairs(spark, sf_small):
+    p = spark.read.parquet(os.path.join(sf_small, "vehicle_positions.parquet")).distinct()
+    d = spark.read.parquet(os.path.join(sf_small, "vehicle_descriptions.parquet")).distinct()
+    cols = ["vehicle_id", "p_partition", "p_offset", "d_partition", "d_offset"]
+    assert rows_of(salted_pairs(p, d, 5).select(*cols)) == rows_of(position_pairs(p, d).select(*cols))
