@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.schemas import GENERIC_READER_SCHEMA_ID, SENSOR_TOPIC
 from fleetstream.session import new_work_dir
 from fleetstream.sources import logs
 from fleetstream.sources.frames import SENSOR_READER_SCHEMA, decode_frames
 
-SENSOR_TOPIC = "fleet_sensors"
-LOCATION_TOPIC = "fleet_location"
-GENERIC_READER_SCHEMA_ID = 100397
 
 
 def decode_and_quarantine(raw: DataFrame, registry: DataFrame, reader_json: str | None,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream import schemas
+from fleetstream.schemas import LOCATION_TOPIC, SENSOR_TOPIC, STATS_SCHEMA_ID, STATS_TOPIC
 from fleetstream.functions import avro
 from fleetstream.functions.timefmt import stream_label
 from fleetstream.functions.usage import STREAM_RULES
@@ -43,10 +44,6 @@ from fleetstream.streaming.windowed import WindowedAggregate, run_available
 #: Load id of the windows emitted when a bounded replay reaches its end.
 DRAIN_LOAD = 1 << 30
 WATERMARK_DELAY = dt.timedelta(seconds=10)
-SENSOR_TOPIC = "fleet_sensors"
-LOCATION_TOPIC = "fleet_location"
-STATS_TOPIC = "fleet_vehicle_stats"
-STATS_SCHEMA_ID = 100404
 
 #: Statistics rows as the usage jobs declare them: the category is required.
 STATS_ROW = schemas.VEHICLE_STATS
@@ -147,7 +144,7 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
                              stream_label("window_start", zone).alias("window_start"),
                              stream_label("window_end", zone).alias("window_end"))
         if keyed:
-            records = keyed_records(rows, "usage_category", json_of(value_schema), stats_id)
+            records = keyed_records(rows, "usage_category", json.dumps(value_schema), stats_id)
         else:
             records = unkeyed_records(rows, value_schema, stats_id)
         log.append(records, load)
@@ -174,10 +171,6 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
     return log
 
 
-def json_of(schema: dict) -> str:
-    return json.dumps(schema)
-
-
 def decoded_stats(spark: SparkSession, log: RecordLog, registry: DataFrame) -> DataFrame:
     """The statistics rows read back from the log's values."""
     stats_json = registry.filter(F.col("schema_id") == STATS_SCHEMA_ID).select("schema_json").first()[0]

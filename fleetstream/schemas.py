@@ -11,6 +11,17 @@ from pyspark.sql import types as T
 #: Log position columns: a record is identified by (partition, offset).
 POSITION = ("partition", "offset")
 
+#: Topics of the raw record log; a frame's schema must be registered under
+#: the subject ``<topic>-value``.
+SENSOR_TOPIC = "fleet_sensors"
+LOCATION_TOPIC = "fleet_location"
+STATS_TOPIC = "fleet_vehicle_stats"
+
+#: Registry ids: the usage-statistics value schema, and the sensor schema
+#: version used as the run-time reader schema of the generic decoder.
+STATS_SCHEMA_ID = 100404
+GENERIC_READER_SCHEMA_ID = 100397
+
 SENSOR_READINGS = T.StructType([
     T.StructField("vehicle_id", T.IntegerType()),
     T.StructField("engine_temperature", T.IntegerType()),
