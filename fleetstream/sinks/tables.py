@@ -195,6 +195,27 @@ class UpsertTable:
                    .select(self.key, "_v.*")
                    .select(*fields))
 
+    def compact(self, spark: SparkSession, location: str, name: str | None = None) -> "UpsertTable":
+        """Write the current rows, with their order values, as the only load of a new table.
+
+        A long-running upsert job adds one load per micro-batch; compacting
+        bounds the loads a snapshot reads. The new table lives in a fresh
+        folder, never the one being read, and continues the load numbering,
+        so later loads still win over compacted rows.
+        """
+        fields = [f.name for f in self.schema.fields]
+        log = spark.table(self.name)
+        current = (log.groupBy(self.key)
+                      .agg(F.max_by(F.struct(*[c for c in fields if c != self.key], ORDER_COLUMN),
+                                    F.col(ORDER_COLUMN)).alias("_v"))
+                      .select(self.key, "_v.*")
+                      .select(*fields, ORDER_COLUMN))
+        target = UpsertTable(name or f"{self.name}_c{uuid.uuid4().hex[:8]}", location, self.schema,
+                             self.key, self.order, self.buckets)
+        target.create_if_absent(spark)
+        overwrite_load(current, target.name, self.next_load_id(spark) - 1)
+        return target
+
     def next_load_id(self, spark: SparkSession) -> int:
         """One more than the greatest load written so far (0 for a new table)."""
         self.create_if_absent(spark)

@@ -136,3 +136,19 @@ def test_start_offsets_are_kept_across_restarts(spark, sf_small):
     again = descriptions.description_from_latest(spark, sf_small, start_offsets={0: 10**12, 1: 10**12},
                                                  state=seeded_state)
     assert again.count() == raw.count()
+
+
+def test_compaction_keeps_the_snapshot_and_later_loads_win(spark, odd_dir):
+    table = descriptions.latest_description_table(spark, _dir("compact_src"))
+    raw = spark.read.parquet(os.path.join(odd_dir, "vehicle_descriptions.parquet"))
+    loads = [raw.filter(F.col("partition") == 0), raw.filter(F.col("partition") != 0), raw]
+    for load, rows in enumerate(loads):
+        descriptions.upsert_descriptions(table, rows, load)
+    before = rows_of(table.snapshot(spark))
+    compacted = table.compact(spark, _dir("compact_dst"))
+    assert rows_of(compacted.snapshot(spark)) == before
+    assert len(spark.sql(f"SHOW PARTITIONS {compacted.name}").collect()) == 1
+    late = spark.createDataFrame([(7001, "Zed", "NEW-1", dt.datetime(2030, 1, 1), 9, 1)],
+                                 schemas.VEHICLE_DESCRIPTIONS)
+    descriptions.upsert_descriptions(compacted, late, compacted.next_load_id(spark))
+    assert ("Zed", "NEW-1") in {(r.driver_name, r.license_plate) for r in compacted.snapshot(spark).collect()}
