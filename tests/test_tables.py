@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.plans import descriptions, locations, sensors, usage
-from fleetstream.sinks.tables import AppendTable, UpsertTable
+from fleetstream.sinks.tables import AppendTable
 from tests.conftest import duck_rows, rows_of
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.functions.usage import STREAM_RULES, TABLE_RULES, usage_category
