@@ -105,7 +105,8 @@ def _usage_job(work: str, delay: dt.timedelta) -> WindowedAggregate:
     return WindowedAggregate(f"{work}/state", TEN_MINUTES, delay,
                              groups=["usage_category"], group_types=[T.StringType()],
                              value_name="vehicle_count",
-                             prepare=lambda df: categorized(df, STREAM_RULES))
+                             prepare=lambda df: categorized(df, STREAM_RULES),
+                             cache_input=False)
 
 
 def latest_reader_schema(registry: DataFrame, subject: str) -> str:

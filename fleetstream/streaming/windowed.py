@@ -55,6 +55,9 @@ class WindowedAggregate:
     value_name: str = "reading_count"
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df
     ts: str = "rowtime"
+    #: Cache each micro-batch while it is used by several actions; off when
+    #: the caller already caches the batch it passes in.
+    cache_input: bool = True
 
     @property
     def state(self) -> BatchState:
@@ -93,7 +96,8 @@ class WindowedAggregate:
         """Handle one micro-batch of log records; write windows that closed to ``sink``."""
         spark = batch.sparkSession
         state = self.state
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.cache_input:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             marks = state.read(spark, "marks", M.MARKS, batch_id)
             open_ = state.read(spark, "open", self._open_schema(), batch_id)
@@ -119,7 +123,8 @@ class WindowedAggregate:
             merged.unpersist()
             new_marks.unpersist()
         finally:
-            batch.unpersist()
+            if self.cache_input:
+                batch.unpersist()
 
     def drain(self, spark: SparkSession, sink: Sink, load: int) -> None:
         """End of input: emit every window still open (call once the log is complete)."""
