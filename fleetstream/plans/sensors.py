@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 from fleetstream import schemas
 from fleetstream.functions.status import engine_status as status_expr
 from fleetstream.functions.status import register_engine_status
-from fleetstream.operators.latest import latest_per_key
 from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.sample import first_records
 from fleetstream.operators.windows import (FIVE_MINUTES, TEN_MINUTES, approx_distinct_per_window,
@@ -98,9 +97,10 @@ def latest_engine_status_per_vehicle(spark: SparkSession, data_dir: str,
     where = target or new_work_dir(spark, "latest_engine_status")
     table = UpsertTable(name_for("latest_engine_status", where), where,
                         schema, "vehicle_id", order, buckets)
-    latest = latest_per_key(readings, "vehicle_id", ["rowtime", "partition", "offset"],
-                            ["engine_temperature", "average_rpm", "rowtime", "partition", "offset"])
-    rows = latest.withColumn("engine_status", status_expr())
+    # The upsert keeps the newest reading per vehicle, reduced map-side
+    # before its exchange; copies of a reading are identical, so they need
+    # no removal first.
+    rows = readings.withColumn("engine_status", status_expr())
     table.upsert(rows, F.struct("rowtime", "partition", "offset"), table.next_load_id(spark))
     return table.snapshot(spark)
 
