@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import struct
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.functions import avro
-from fleetstream.plans import frames
+from fleetstream.plans import frames, streams
 from fleetstream.sinks.records import registered_id, value_schema_for
 from fleetstream.sources.frames import SENSOR_READER_SCHEMA, decode_frames
 
@@ -184,3 +186,29 @@ def test_quarantine_rates_add_up(spark, sf_small):
         if r.reason is not None:
             got[(r.topic, r.reason)] = got.get((r.topic, r.reason), 0) + r.records
     assert got == bad
+
+
+def test_location_frames_match_plain_reading(spark, sf_small):
+    reg = {r["schema_id"]: r["subject"]
+           for r in pq.read_table(os.path.join(sf_small, "schema_registry.parquet")).to_pylist()}
+    expected = {}
+    for r in pq.read_table(os.path.join(sf_small, "raw_records.parquet")).to_pylist():
+        v = r["value"]
+        if r["topic"] != "fleet_location" or v is None or len(v) < 5 or v[0] != 0:
+            continue
+        if reg.get(int.from_bytes(v[1:5], "big")) != "fleet_location-value":
+            continue
+        body = v[5:]
+        try:
+            vid, pos = _plain_varint(body, 0)
+            lat, lon = struct.unpack("<dd", body[pos:pos + 16])
+            ms, pos = _plain_varint(body, pos + 16)
+        except (IndexError, struct.error):
+            continue
+        if pos != len(body):
+            continue
+        ts = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+        expected[(r["partition"], r["offset"])] = (vid, lat, lon, ts)
+    rows = streams.sample_select_stream(spark, sf_small).collect()
+    got = {(r.partition, r.offset): (r.vehicle_id, r.latitude, r.longitude, r.ts) for r in rows}
+    assert got == expected
