@@ -19,6 +19,7 @@ import json
 import sys
 from typing import Any, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.functions import avro
+from fleetstream.functions.avro_columns import columnar, decode_columns
 
 NULL_VALUE, TOO_SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = (
     "null_value", "too_short", "bad_magic", "unknown_schema", "bad_body")
@@ -83,33 +85,133 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
             T.BooleanType: pa.bool_()}[type(t)]
 
 
+_NUMPY = {T.IntegerType: np.int32, T.LongType: np.int64, T.DoubleType: np.float64,
+          T.FloatType: np.float32, T.BooleanType: np.bool_}
+
+
+def _leaves(t: T.DataType, path: tuple = ()) -> list[tuple[tuple, T.DataType]]:
+    if isinstance(t, T.StructType):
+        return [leaf for f in t.fields for leaf in _leaves(f.dataType, path + (f.name,))]
+    return [(path, t)]
+
+
+class _Columns:
+    """Output columns of one batch, filled row subset by row subset, then built as Arrow arrays."""
+
+    def __init__(self, fields: list[T.StructField], n: int):
+        self.fields = fields
+        self.n = n
+        self.values: dict[tuple, np.ndarray] = {}
+        self.present: dict[tuple, np.ndarray] = {}
+        for f in fields:
+            self._init(f.dataType, (f.name,))
+
+    def _init(self, t: T.DataType, path: tuple) -> None:
+        self.present[path] = np.zeros(self.n, dtype=bool)
+        if isinstance(t, T.StructType):
+            for f in t.fields:
+                self._init(f.dataType, path + (f.name,))
+        else:
+            self.values[path] = np.zeros(self.n, dtype=_NUMPY.get(type(t), object))
+
+    def fill_columns(self, rows: np.ndarray, decoded: dict, defaults: dict) -> None:
+        """Copy column-decoded writer fields whose paths the reader shares (fields match by name).
+
+        A top-level reader field the writer lacks takes its default from ``defaults``.
+        """
+        for path, present in self.present.items():
+            if path not in decoded:
+                if path in defaults and path in self.values:
+                    self.values[path][rows] = defaults[path]
+                    present[rows] = True
+                continue
+            values, there = decoded[path]
+            present[rows] = there
+            if path in self.values:
+                self.values[path][rows] = values.astype(self.values[path].dtype, copy=False)
+
+    def fill_row(self, i: int, row: dict) -> None:
+        """Copy one row decoded (and resolved) by the per-row reader."""
+        def put(value: Any, path: tuple) -> None:
+            if value is None:
+                return
+            self.present[path][i] = True
+            if isinstance(value, dict):
+                for name, v in value.items():
+                    if path + (name,) in self.present:
+                        put(v, path + (name,))
+            else:
+                self.values[path][i] = value
+        for f in self.fields:
+            put(row.get(f.name), (f.name,))
+
+    def arrays(self, usable: np.ndarray) -> list[pa.Array]:
+        def build(t: T.DataType, path: tuple) -> pa.Array:
+            valid = self.present[path] & usable
+            if isinstance(t, T.StructType):
+                children = [build(f.dataType, path + (f.name,)) for f in t.fields]
+                return pa.StructArray.from_arrays(children, fields=list(_arrow_type(t)),
+                                                  mask=pa.array(~valid))
+            values = self.values[path]
+            if values.dtype == object:
+                return pa.array([v if ok else None for v, ok in zip(values, valid)], _arrow_type(t))
+            return pa.array(values, _arrow_type(t), mask=~valid)
+        return [build(f.dataType, (f.name,)) for f in self.fields]
+
+
+def _bodies(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Data buffer and per-row start/end offsets of a binary Arrow column."""
+    column = column.cast(pa.large_binary()) if pa.types.is_binary(column.type) else column
+    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    data_buffer = column.buffers()[2]
+    data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer is not None else np.zeros(0, np.uint8)
+    return data, offsets[:-1], offsets[1:]
+
+
 def _decoder(reader_json: str | None, out_fields: list[T.StructField]):
     reader = avro.parse_schema(reader_json) if reader_json else None
-    names = [f.name for f in out_fields]
     arrow_fields = [pa.field(f.name, _arrow_type(f.dataType)) for f in out_fields]
+    defaults = {(f["name"],): f["default"] for f in (reader or {}).get("fields", [])
+                if f.get("default") is not None}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compiled: dict[str, Any] = {}
+        parsed: dict[str, Any] = {}
+        readers: dict[str, Any] = {}
         for batch in batches:
-            cols = batch.to_pydict()
-            reasons = cols["reason"]
-            values: dict[str, list] = {n: [] for n in names}
-            for i, body in enumerate(cols["body"]):
-                row = None
-                if reasons[i] is None:
-                    text = cols["schema_json"][i]
-                    read = compiled.get(text)
-                    if read is None:
-                        read = compiled[text] = avro.compile_reader(avro.parse_schema(text))
+            n = batch.num_rows
+            reasons = np.array(batch.column("reason").to_pylist(), dtype=object)
+            texts = batch.column("schema_json").to_pylist()
+            data, starts, ends = _bodies(batch.column("body"))
+            columns = _Columns(out_fields, n)
+            by_schema: dict[str, list[int]] = {}
+            for i, text in enumerate(texts):
+                if reasons[i] is None and text is not None:
+                    by_schema.setdefault(text, []).append(i)
+            for text, idx in by_schema.items():
+                rows = np.array(idx, dtype=np.int64)
+                writer = parsed.get(text)
+                if writer is None:
+                    writer = parsed[text] = avro.parse_schema(text)
+                if columnar(writer):
+                    decoded, bad = decode_columns(writer, data, starts[rows], ends[rows])
+                    reasons[rows[bad]] = BAD_BODY
+                    if reader is not None:
+                        columns.fill_columns(rows, decoded, defaults)
+                    continue
+                read = readers.get(text)
+                if read is None:
+                    read = readers[text] = avro.compile_reader(writer)
+                for i in idx:
                     try:
-                        decoded = avro.decode_body(read, body)
-                        row = avro.resolve(decoded, reader) if reader is not None else None
+                        value = avro.decode_body(read, data[starts[i]:ends[i]].tobytes())
                     except avro.BodyError:
                         reasons[i] = BAD_BODY
-                for n in names:
-                    values[n].append(row.get(n) if row is not None else None)
-            arrays = [batch.column(c) for c in _PASS] + [pa.array(reasons, pa.string())]
-            arrays += [pa.array(values[f.name], f.type) for f in arrow_fields]
+                        continue
+                    if reader is not None:
+                        columns.fill_row(i, avro.resolve(value, reader))
+            usable = np.array([r is None for r in reasons], dtype=bool)
+            arrays = [batch.column(c) for c in _PASS] + [pa.array(list(reasons), pa.string())]
+            arrays += columns.arrays(usable)
             yield pa.RecordBatch.from_arrays(
                 arrays, schema=pa.schema([batch.schema.field(c) for c in _PASS]
                                          + [pa.field("reason", pa.string())] + arrow_fields))
@@ -119,6 +221,7 @@ def _decoder(reader_json: str | None, out_fields: list[T.StructField]):
 def _ship_codec() -> None:
     """Send the decoder's code with each task, so executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(avro)
+    cloudpickle.register_pickle_by_value(sys.modules["fleetstream.functions.avro_columns"])
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -212,3 +212,13 @@ def test_location_frames_match_plain_reading(spark, sf_small):
     rows = streams.sample_select_stream(spark, sf_small).collect()
     got = {(r.partition, r.offset): (r.vehicle_id, r.latitude, r.longitude, r.ts) for r in rows}
     assert got == expected
+
+
+def test_reader_defaults_fill_missing_writer_fields(spark):
+    reader = json.dumps({"type": "record", "name": "r", "fields": SENSOR_V1["fields"] + [
+        {"name": "fuel_level", "type": "int", "default": 50}]})
+    raw = spark.createDataFrame([(None, _frame(1, bytes.fromhex("02D804C03E")), "fleet_sensors", 0, 0, None)],
+                                RAW_SCHEMA)
+    registry = spark.createDataFrame(REGISTRY, REGISTRY_SCHEMA)
+    row = decode_frames(raw, registry, reader).first()
+    assert (row.vehicle_id, row.fuel_level, row.reason) == (1, 50, None)
