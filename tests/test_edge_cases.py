@@ -24,6 +24,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def test_fan_out(spark):
+    # Made-up vehicles, drivers and plates for the test.
     positions = spark.createDataFrame(
         [(1, (1.0, 2.0), T0, T0, 0, o) for o in range(3)] + [(2, (3.0, 4.0), T0, T0, 0, 9)],
         schemas.VEHICLE_POSITIONS)

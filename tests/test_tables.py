@@ -46,7 +46,7 @@ def test_latest_table_has_three_buckets(spark, sf_small):
 def test_null_in_a_required_column_fails_the_write(spark):
     table = AppendTable("required_check", _dir("required"), schemas.LOCATION_DETAILED, "vehicle_id", 5)
     ok = spark.createDataFrame([(1, 1.0, 2.0, "", "P1")], schemas.LOCATION_DETAILED)
-    # Made-up rows: the second has no driver name.
+    # Made-up drivers and plates: the second row has no driver name.
     bad = spark.createDataFrame([(2, 1.0, 2.0, "Ann", "P2"), (3, 1.0, 2.0, None, "P3")],
                                 "vehicle_id int, latitude double, longitude double, "
                                 "driver_name string, license_plate string")
@@ -148,6 +148,7 @@ def test_compaction_keeps_the_snapshot_and_later_loads_win(spark, odd_dir):
     compacted = table.compact(spark, _dir("compact_dst"))
     assert rows_of(compacted.snapshot(spark)) == before
     assert len(spark.sql(f"SHOW PARTITIONS {compacted.name}").collect()) == 1
+    # A made-up driver and plate for the test.
     late = spark.createDataFrame([(7001, "Zed", "NEW-1", dt.datetime(2030, 1, 1), 9, 1)],
                                  schemas.VEHICLE_DESCRIPTIONS)
     descriptions.upsert_descriptions(compacted, late, compacted.next_load_id(spark))
