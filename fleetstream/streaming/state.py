@@ -1,10 +1,15 @@
-"""Per-micro-batch state kept as versioned Parquet tables.
+"""Per-micro-batch state kept as Parquet tables in two alternating slots.
 
-Batch ``n`` reads the state version ``n - 1`` and writes version ``n``; it
-never changes an older version. If a batch is run again after a failure,
-it reads the same input state and overwrites its own version, so the rerun
-is idempotent. State lives in the job's folder under the shared checkpoint
-root, next to Spark's own stream checkpoint.
+Batch ``n`` reads the state written by batch ``n - 1`` and writes its own
+into the other slot (``n mod 2``); it never changes the slot it reads. If
+a batch is run again after a failure, it reads the same input state and
+overwrites its own slot, so the rerun is idempotent. Spark runs batch
+``n + 1`` only after batch ``n`` is committed, and re-runs at most the last
+uncommitted batch, so the older state in a slot is never needed again:
+state storage stays two copies whatever the number of batches. Each slot
+carries a one-row marker with the version it holds. State lives in the
+job's folder under the shared checkpoint root, next to Spark's own stream
+checkpoint.
 """
 
 from __future__ import annotations
@@ -13,33 +18,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_MARKER = T.StructType([T.StructField("version", T.LongType(), False)])
+
 
 class BatchState:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version}"
+    def _slot(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/slot={version % 2}"
 
     def read(self, spark: SparkSession, name: str, schema: T.StructType, before: int) -> DataFrame:
-        """The version written by the batch before ``before`` (empty for the first batch)."""
+        """The state written by the batch before ``before`` (empty for the first batch)."""
         if before <= 0:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self._path(name, before - 1))
+        return spark.read.schema(schema).parquet(f"{self._slot(name, before - 1)}/data")
 
     def write(self, df: DataFrame, name: str, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(name, version))
+        """Write ``version`` into its slot: the data first, then the marker naming it."""
+        slot = self._slot(name, version)
+        df.write.mode("overwrite").parquet(f"{slot}/data")
+        (df.sparkSession.createDataFrame([(int(version),)], _MARKER)
+           .write.mode("overwrite").parquet(f"{slot}/marker"))
 
     def latest_version(self, spark: SparkSession, name: str) -> int | None:
         """The newest version written so far, or None."""
-        try:
-            versions = spark.read.parquet(f"{self.root}/{name}").select("v").distinct()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-        row = versions.agg(F.max("v")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        newest = None
+        for slot in (0, 1):
+            try:
+                row = spark.read.schema(_MARKER).parquet(
+                    f"{self.root}/{name}/slot={slot}/marker").agg(F.max("version")).first()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    continue
+                raise
+            if row is not None and row[0] is not None:
+                newest = row[0] if newest is None else max(newest, row[0])
+        return None if newest is None else int(newest)
 
 
 def write_load(df: DataFrame, path: str, load: int, partition_by: list[str] | None = None) -> None:
