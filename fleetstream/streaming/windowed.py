@@ -14,7 +14,7 @@ job therefore runs in ``foreachBatch``: per batch it skips records already
 processed, finds late records with the sliced per-partition running maximum
 (``fleetstream.operators.lateness``), merges partial counts (or distinct
 values) into the open windows, and writes the closed ones. State is two
-small versioned tables (partition marks, open windows), so a replayed or
+small tables in two alternating slots (partition marks, open windows), so a replayed or
 restarted batch gives the same output.
 """
 
