@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from fleetstream.plans import locations, sensors, usage
+from fleetstream.schemas import SENSOR_TOPIC
+from fleetstream.sources import logs
+from fleetstream.sources.frames import SENSOR_READER_SCHEMA, decode_frames
 
 
 def _plan(df, capsys):
@@ -82,3 +85,12 @@ def test_latest_pair_joins_per_vehicle_aggregates(spark, sf_small, capsys):
     below_join = "\n".join(lines[join + 1:])
     # Both join inputs are final per-vehicle aggregates over partial ones.
     assert len(re.findall(r"(?:Sort|Hash|ObjectHash)Aggregate", below_join)) >= 4
+
+
+def test_decoding_keeps_python_to_one_arrow_batch_step(spark, sf_small, capsys):
+    raw = logs.raw_records(spark, sf_small, SENSOR_TOPIC)
+    plan = _plan(decode_frames(raw, logs.schema_registry(spark, sf_small), SENSOR_READER_SCHEMA), capsys)
+    tree = _tree(plan)
+    assert tree.count("MapInArrow") == 1
+    assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
+    assert "BroadcastHashJoin" in tree
