@@ -94,3 +94,12 @@ def test_decoding_keeps_python_to_one_arrow_batch_step(spark, sf_small, capsys):
     assert tree.count("MapInArrow") == 1
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
     assert "BroadcastHashJoin" in tree
+
+
+def test_position_scan_reads_only_joined_columns(spark, sf_small, capsys):
+    pairs = locations.position_pairs(locations._positions(spark, sf_small),
+                                     locations._descriptions(spark, sf_small))
+    plan = _plan(pairs, capsys)
+    schemas_read = re.findall(r"ReadSchema: (struct<.*>)", plan)
+    position_scans = [s for s in schemas_read if "location" in s]
+    assert position_scans and all(",ts:" not in s and "<ts:" not in s for s in position_scans)
