@@ -63,7 +63,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "so checkpoints and job tables survive executor loss")
     root = tempfile.mkdtemp(prefix="fleetstream-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
