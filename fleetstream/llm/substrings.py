@@ -33,9 +33,6 @@ ANCHOR_WORDS = 8
 #: Words of suffixes in one subtree task, and in one anchor's runs before they are split further.
 TASK_WORDS, ANCHOR_LIMIT = 2_000_000, 1_000_000
 
-#: Bytes of text positions up to which they are broadcast to the texts.
-BROADCAST_BYTES = 32 << 20
-
 _STEP = 0xC2B2AE3D27D4EB4F
 
 
@@ -112,12 +109,6 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(edges == -1) - starts
 
 
-def _with_texts(texts: DataFrame, positions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``positions`` (``id`` and an array ``at``) to their texts; small ones are broadcast."""
-    size = positions.agg(F.sum(24 * F.size("at") + 40)).first()[0] or 0
-    return texts.join(F.broadcast(positions) if size <= BROADCAST_BYTES else positions, "id", how)
-
-
 def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """Repeated windows as ranges: ``id``, ``start`` (a word) and ``windows``; may overlap.
 
@@ -154,7 +145,7 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
                 "r.id", F.struct("r.start", "r.windows", "anchor",
                                  (F.col("words") > ANCHOR_LIMIT).alias("split")).alias("run"))
             positions = open_runs.groupBy("id").agg(F.collect_list("run").alias("at")).transform(saved)
-            differing = _differing_runs(_with_texts(texts, positions), window)
+            differing = _differing_runs(texts.join(positions, "id"), window)
             return copied.unionByName(differing).transform(saved)
 
 
@@ -260,7 +251,7 @@ def drop_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     names = {c: f"_{k}" for k, c in enumerate(own)}
     rows = df.select(*(F.col(f"`{c}`").alias(a) for c, a in names.items()),
                      F.col(id_column).cast("long").alias("id"))
-    cleaned = _with_texts(rows, ranges, "left").withColumn("cut", column_step(
+    cleaned = rows.join(ranges, "id", "left").withColumn("cut", column_step(
         cut, "text string, words long, removed long",
         F.struct(F.col(names[text]).alias("text"), "at")))
     return cleaned.select(*(F.col("cut.text" if c == text else a).alias(c)
