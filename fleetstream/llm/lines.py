@@ -30,13 +30,13 @@ def html_lines(html: Column) -> Column:
     """The text of an HTML page, a line for each block element; scripts and styles are left out."""
     text = F.regexp_replace(
         html, r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*+>|<!--.*?-->|<!doctype[^>]*+>", " ")
-    text = F.regexp_replace(text, r"\s++", " ")
-    text = F.regexp_replace(text, rf"(?i) ?</?(?:{_BLOCKS})(?:[ /][^>]*+)?> ?", "\n")
+    text = F.translate(text, "\t\n\r\f\v", "     ")
+    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCKS})(?:[ /][^>]*+)?>", "\n")
     text = F.regexp_replace(text, r"<[/a-zA-Z][^>]*+>", "")
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
                               ("&nbsp;", " "), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*+", "\n"), F.lit("\n"))
+    return F.trim(F.regexp_replace(text, r"\n[\n ]++", "\n"), F.lit("\n "))
 
 
 def host(url: Column) -> Column:
@@ -47,7 +47,7 @@ def host(url: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """A number for a line without regard to the white space around it; null if it is blank."""
-    bare = F.trim(F.regexp_replace(line, r"^\s++|\s++$", ""))
+    bare = F.trim(line, F.lit(" \t\r\f\v"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
