@@ -23,12 +23,12 @@ from fleetstream import schemas
 from fleetstream.schemas import LOCATION_TOPIC, SENSOR_TOPIC, STATS_SCHEMA_ID, STATS_TOPIC
 from fleetstream.functions import avro
 from fleetstream.functions.timefmt import stream_label
-from fleetstream.functions.usage import STREAM_RULES
+from fleetstream.functions.usage import STREAM_RULES, TABLE_RULES
 from fleetstream.operators.joins import salted_pairs
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.windows import FIVE_MINUTES, TEN_MINUTES
 from fleetstream.plans.locations import DETAILED_COLUMNS, PAIR_ORDER, latest_table
-from fleetstream.plans.usage import categorized
+from fleetstream.plans.usage import categorized, labelled, statistics_table, upsert_statistics
 from fleetstream.session import name_for, new_work_dir
 from fleetstream.sinks.records import (RecordLog, keyed_records, registered_id, unkeyed_records,
                                        value_schema_for)
@@ -36,10 +36,10 @@ from fleetstream.sinks.tables import LoadPartitionedAppendTable
 from fleetstream.sources import logs
 from fleetstream.sources.frames import LOCATION_READER_SCHEMA, SENSOR_READER_SCHEMA, decode_frames
 from fleetstream.sources.offsets import StartOffsets
-from fleetstream.streaming import marks as M
-from fleetstream.streaming.sources import log_glob, stream_log
+from fleetstream.streaming.sources import log_glob, log_partitions, stream_log
 from fleetstream.streaming.state import BatchState, read_loads, write_load
-from fleetstream.streaming.windowed import WindowedAggregate, run_available
+from fleetstream.streaming.watermarks import to_timedelta, watermark_delay
+from fleetstream.streaming.windowed import Sink, WindowedAggregate, run_available
 
 #: Load id of the windows emitted when a bounded replay reaches its end.
 DRAIN_LOAD = 1 << 30
@@ -52,13 +52,20 @@ STATS_ROW = schemas.VEHICLE_STATS
 # --- windowed counts over the sensor log ---------------------------------------------
 
 def run_windowed(spark: SparkSession, source: str, work: str, job: WindowedAggregate,
-                 columns: list[str], drain: bool, max_files: int | None = None) -> DataFrame:
-    """Run a windowed aggregate over a sensor log stream; return every window written so far."""
+                 columns: list[str], drain: bool, max_files: int | None = None,
+                 also: Sink | None = None) -> DataFrame:
+    """Run a windowed aggregate over a sensor log stream; return every window written so far.
+
+    ``drain`` declares the log complete. ``also`` gets each batch's closed windows too.
+    """
     out = f"{work}/out"
 
     def sink(df: DataFrame, load: int) -> None:
         write_load(df, out, load)
+        if also is not None:
+            also(df, load)
 
+    job.partitions = log_partitions(spark, source, logs.SENSOR_LOG)
     stream = stream_log(spark, source, logs.SENSOR_LOG, max_files)
     run_available(stream, lambda b, i: job.process(b, i, sink), f"{work}/checkpoint")
     if drain:
@@ -99,6 +106,41 @@ def distinct_vehicles_per_window_stream(spark: SparkSession, data_dir: str, work
         work or new_work_dir(spark, "distinct_vehicles_stream"), delay=delay)
 
 
+# --- the table job, run continuously ---------------------------------------------------
+
+def sensor_table(spark: SparkSession, data_dir: str) -> str:
+    """The catalog table that carries the sensor log's own settings, such as its watermark delay."""
+    name = name_for("sensor_log", data_dir)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                        for f in logs.LOG_SCHEMAS[logs.SENSOR_LOG].fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
+    return name
+
+
+def run_usage_stats_table(spark: SparkSession, source: str, work: str, delay: dt.timedelta,
+                          drain: bool = True, max_files: int | None = None) -> DataFrame:
+    """Usage counts under the table rules; each closed window is emitted once, and upserted.
+
+    The statistics table at ``<work>/table`` keeps the newest window of each category.
+    """
+    job = WindowedAggregate(f"{work}/state", TEN_MINUTES, delay, groups=["usage_category"],
+                            group_types=[T.StringType()], value_name="vehicle_count",
+                            prepare=lambda df: categorized(df, TABLE_RULES))
+    table = statistics_table(spark, f"{work}/table")
+    rows = run_windowed(spark, source, work, job,
+                        ["usage_category", "vehicle_count", "window_start", "window_end"],
+                        drain, max_files, also=lambda df, load: upsert_statistics(table, df, load))
+    return labelled(rows)
+
+
+def usage_stats_table_stream(spark: SparkSession, data_dir: str,
+                             work: str | None = None) -> DataFrame:
+    """The table job over the sensor log as a stream, with the sensor table's own watermark delay."""
+    delay = to_timedelta(watermark_delay(spark, sensor_table(spark, data_dir), "10 seconds"))
+    return run_usage_stats_table(spark, log_glob(data_dir, logs.SENSOR_LOG),
+                                 work or new_work_dir(spark, "usage_stats_table_stream"), delay)
+
+
 # --- usage statistics from the framed sensor log -----------------------------------
 
 def _usage_job(work: str, delay: dt.timedelta) -> WindowedAggregate:
@@ -131,6 +173,7 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
     """
     reader = reader_json or SENSOR_READER_SCHEMA
     job = _usage_job(work, delay)
+    job.partitions = log_partitions(spark, source, logs.RAW_LOG, SENSOR_TOPIC)
     log = RecordLog(f"{work}/log", STATS_TOPIC)
     if keyed:
         stats_json = registry.filter(F.col("schema_id") == STATS_SCHEMA_ID).select("schema_json").first()[0]
@@ -172,6 +215,11 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
     return log
 
 
+def quarantined(spark: SparkSession, work: str) -> DataFrame:
+    """Records a job set aside, each once however often it was delivered."""
+    return read_loads(spark, f"{work}/quarantine").distinct()
+
+
 def decoded_stats(spark: SparkSession, log: RecordLog, registry: DataFrame) -> DataFrame:
     """The statistics rows read back from the log's values."""
     stats_json = registry.filter(F.col("schema_id") == STATS_SCHEMA_ID).select("schema_json").first()[0]
@@ -223,40 +271,37 @@ def encode_stats_unkeyed(spark: SparkSession, data_dir: str, work: str | None =
 
 # --- typed location records ------------------------------------------------------------
 
-def run_location_select(spark: SparkSession, source: str, registry: DataFrame, work: str) -> DataFrame:
+def run_location_select(spark: SparkSession, source: str, registry: DataFrame, work: str,
+                        max_files: int | None = None) -> DataFrame:
     """Decode the framed location log from its earliest offset into typed rows.
 
+    Files may arrive in any order. Copies of a record are identical, so they are removed when the
+    rows are read back.
+
     Carries a 10-second watermark on the record time for event-time
     consumers; nothing here is stateful, so no record is dropped by it.
     """
     out, quarantine = f"{work}/out", f"{work}/quarantine"
-    state = BatchState(f"{work}/state")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            marks = state.read(spark, "marks", M.MARKS, batch_id)
-            fresh = M.unseen(batch.dropDuplicates(["partition", "offset"]), marks)
-            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            write_load(fresh.filter(F.col("reason").isNotNull())
+            write_load(batch.filter(F.col("reason").isNotNull())
                             .select("topic", "partition", "offset", "reason"), quarantine, batch_id)
-            rows = fresh.filter(F.col("reason").isNull()).select(
+            write_load(batch.filter(F.col("reason").isNull()).select(
                 "vehicle_id", F.col("location.latitude").alias("latitude"),
                 F.col("location.longitude").alias("longitude"),
                 F.timestamp_millis("ts").alias("ts"), F.col("timestamp").alias("rowtime"),
-                "partition", "offset")
-            write_load(rows, out, batch_id)
-            state.write(M.advance(marks, fresh.withColumnRenamed("timestamp", "rowtime")),
-                        "marks", batch_id)
-            fresh.unpersist()
+                "partition", "offset"), out, batch_id)
         finally:
             batch.unpersist()
 
-    raw = (stream_log(spark, source, logs.RAW_LOG).filter(F.col("topic") == LOCATION_TOPIC)
+    raw = (stream_log(spark, source, logs.RAW_LOG, max_files)
+           .filter(F.col("topic") == LOCATION_TOPIC)
            .withWatermark("timestamp", "10 seconds"))
     decoded = decode_frames(raw, registry, LOCATION_READER_SCHEMA)
     run_available(decoded, process, f"{work}/checkpoint")
-    return read_loads(spark, out).drop("load")
+    return read_loads(spark, out).distinct()
 
 
 def sample_select_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -268,49 +313,25 @@ def sample_select_stream(spark: SparkSession, data_dir: str, work: str | None =
 
 # --- running description counts ------------------------------------------------
 
-COUNTS = T.StructType([T.StructField("total", T.LongType()), T.StructField("unique", T.LongType())])
-VEHICLES = T.StructType([T.StructField("vehicle_id", T.IntegerType())])
-
-
 def run_description_counts(spark: SparkSession, source: str, work: str,
                            max_files: int | None = None) -> DataFrame:
-    """Running total and distinct vehicle counts; each micro-batch writes its revision.
+    """Running total and distinct vehicle counts of a description log, in any order of delivery.
 
-    Per batch: records past the processed offsets are counted, their
-    vehicles merged into the set of vehicles seen, and the new totals
-    written as that batch's revision. The newest revision is the answer.
+    Spark's state store remembers the records counted and each vehicle's count. Every micro-batch
+    emits the counts that changed; a vehicle's newest count is its greatest.
     """
-    state = BatchState(f"{work}/state")
     out = f"{work}/out"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            marks = state.read(spark, "marks", M.MARKS, batch_id)
-            totals = state.read(spark, "totals", T.StructType([COUNTS["total"]]), batch_id)
-            vehicles = state.read(spark, "vehicles", VEHICLES, batch_id)
-            fresh = M.unseen(batch.dropDuplicates(["partition", "offset"]), marks)
-            fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-            added = fresh.agg(F.count("vehicle_id").alias("total"))
-            total = (totals.unionByName(added).agg(F.sum("total").cast("bigint").alias("total")))
-            seen = (vehicles.unionByName(fresh.filter(F.col("vehicle_id").isNotNull())
-                                              .select("vehicle_id")).distinct())
-            seen = seen.persist(StorageLevel.MEMORY_AND_DISK)
-            revision = total.crossJoin(seen.agg(F.count(F.lit(1)).cast("bigint").alias("unique")))
-            write_load(revision, out, batch_id)
-            state.write(total, "totals", batch_id)
-            state.write(seen, "vehicles", batch_id)
-            state.write(M.advance(marks, fresh), "marks", batch_id)
-            seen.unpersist()
-            fresh.unpersist()
-        finally:
-            batch.unpersist()
-
-    run_available(stream_log(spark, source, logs.DESCRIPTION_LOG, max_files), process,
-                  f"{work}/checkpoint")
-    revisions = spark.read.parquet(out)
-    newest = revisions.agg(F.max("load")).first()[0]
-    return revisions.filter(F.col("load") == newest).select("total", "unique")
+    counts = (stream_log(spark, source, logs.DESCRIPTION_LOG, max_files)
+              .dropDuplicates(["partition", "offset"])
+              .filter(F.col("vehicle_id").isNotNull())
+              .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("records")))
+    run_available(counts, lambda batch, load: write_load(batch, out, load), f"{work}/checkpoint",
+                  output_mode="update")
+    changes = read_loads(spark, out, T.StructType([T.StructField("vehicle_id", T.IntegerType()),
+                                                   T.StructField("records", T.LongType())]))
+    newest = changes.groupBy("vehicle_id").agg(F.max("records").alias("records"))
+    return newest.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("total"),
+                      F.count(F.lit(1)).cast("bigint").alias("unique"))
 
 
 def description_running_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -440,7 +461,11 @@ PENDING = T.StructType([
 PROGRESS = T.StructType([
     T.StructField("released", T.LongType()),
     T.StructField("release_point", T.TimestampType()),
-    T.StructField("max_event", T.TimestampType()),
+])
+SIDE_MARKS = T.StructType([
+    T.StructField("side", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("newest", T.TimestampType()),
 ])
 
 
@@ -457,45 +482,58 @@ def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str
                           max_files: int | None = None) -> DataFrame:
     """Number joined pairs 1..N in event-time order as they stream in.
 
-    Pairs wait in state until the watermark (greatest event time seen, minus
-    ``delay``) passes them; each released group is numbered after the rows
-    released before it. A pair arriving at or behind the released point can
-    no longer be placed and is dropped. At the end of a bounded replay the
+    Pairs wait in state until no record in time can form an earlier one: until every partition of
+    both logs has been read past them, plus ``delay``. Each released group is numbered after the
+    rows released before it. A pair behind the released point, whose record came late, can't be
+    placed any more; it goes to ``<work>/late`` without a number. Once the logs are complete, the
     pairs still waiting are released.
     """
     state = BatchState(f"{work}/state")
-    out = f"{work}/out"
+    out, late = f"{work}/out", f"{work}/late"
+    expected = {(side, p) for side, path, log in (("p", positions, logs.POSITION_LOG),
+                                                  ("d", descriptions, logs.DESCRIPTION_LOG))
+                for p in log_partitions(spark, path, log)}
 
-    def progress(before: int) -> tuple[int, object, object]:
+    def progress(before: int) -> tuple[int, object]:
         row = state.read(spark, "progress", PROGRESS, before).first()
-        return (0, None, None) if row is None else (row.released, row.release_point, row.max_event)
+        return (0, None) if row is None else (row.released, row.release_point)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        released, release_point, max_event = progress(batch_id)
+        released, release_point = progress(batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         rows = batch.select(F.greatest("p_rowtime", "d_rowtime").alias("event_time"), "vehicle_id",
                             F.col("location.latitude").alias("latitude"),
                             F.col("location.longitude").alias("longitude"),
                             "driver_name", "license_plate",
                             "p_partition", "p_offset", "d_partition", "d_offset")
         if release_point is not None:
+            write_load(rows.filter(F.col("event_time") <= F.lit(release_point)), late, batch_id)
             rows = rows.filter(F.col("event_time") > F.lit(release_point))
+        marks = state.read(spark, "sides", SIDE_MARKS, batch_id)
+        for side in "pd":
+            marks = marks.unionByName(batch.select(
+                F.lit(side).alias("side"), F.col(f"{side}_partition").alias("partition"),
+                F.col(f"{side}_rowtime").alias("newest")))
+        # One row per log partition.
+        newest = {(r.side, r.partition): r.newest for r in
+                  marks.groupBy("side", "partition").agg(F.max("newest").alias("newest")).collect()}
         pending = state.read(spark, "pending", PENDING, batch_id).unionByName(rows)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-        newest = pending.agg(F.max("event_time")).first()[0]
-        if newest is not None and (max_event is None or newest > max_event):
-            max_event = newest
-        if max_event is not None:
-            mark = max_event - delay
-            due = pending.filter(F.col("event_time") <= F.lit(mark))
-            released += _release(due, released, out, batch_id)
-            release_point = mark if release_point is None else max(release_point, mark)
-            pending_left = pending.filter(F.col("event_time") > F.lit(mark))
-        else:
-            pending_left = pending
-        state.write(pending_left, "pending", batch_id)
-        state.write(spark.createDataFrame([(released, release_point, max_event)], PROGRESS),
+        left = pending
+        if newest and not expected - newest.keys():
+            mark = min(newest.values()) - delay
+            if release_point is None or mark > release_point:
+                due = pending.filter(F.col("event_time") <= F.lit(mark))
+                released += _release(due, released, out, batch_id)
+                left = pending.filter(F.col("event_time") > F.lit(mark))
+                release_point = mark
+        state.write(left, "pending", batch_id)
+        state.write(spark.createDataFrame([(*k, v) for k, v in newest.items()], SIDE_MARKS),
+                    "sides", batch_id)
+        state.write(spark.createDataFrame([(released, release_point)], PROGRESS),
                     "progress", batch_id)
         pending.unpersist()
+        batch.unpersist()
 
     run_available(_pair_stream(spark, positions, descriptions, max_files), process,
                   f"{work}/checkpoint")
@@ -524,25 +562,22 @@ def run_from_latest(spark: SparkSession, source: str, work: str, name: str = log
     At first start the last offset of every partition is saved under the
     work folder; the stream then keeps records past those offsets (and
     every record of partitions that appeared later). Re-delivered records
-    are skipped by the processed offsets.
+    are identical and removed when the rows are read back.
     """
     starts = StartOffsets(f"{work}/state")
     start = starts.load_or_record(spark.read.schema(logs.LOG_SCHEMAS[name]).parquet(source))
-    state = BatchState(f"{work}/state")
     out = f"{work}/out"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = state.read(spark, "marks", M.MARKS, batch_id)
-        fresh = M.unseen(logs.distinct_records(batch), marks).persist(StorageLevel.MEMORY_AND_DISK)
-        write_load(fresh.select("vehicle_id", "driver_name", "license_plate",
-                                F.col("rowtime").alias("ts")), out, batch_id)
-        state.write(M.advance(marks, fresh), "marks", batch_id)
-        fresh.unpersist()
+        write_load(batch.select("vehicle_id", "driver_name", "license_plate",
+                                F.col("rowtime").alias("ts"), "partition", "offset"), out, batch_id)
 
     stream = starts.after_start(stream_log(spark, source, name, max_files), start)
     run_available(stream, process, f"{work}/checkpoint")
     schema = T.StructType([T.StructField("vehicle_id", T.IntegerType()),
                            T.StructField("driver_name", T.StringType()),
                            T.StructField("license_plate", T.StringType()),
-                           T.StructField("ts", T.TimestampType())])
-    return read_loads(spark, out, schema).select(*schema.fieldNames())
+                           T.StructField("ts", T.TimestampType()),
+                           T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType())])
+    return read_loads(spark, out, schema).distinct().drop("partition", "offset")

@@ -61,19 +61,13 @@ def log_usage_counts(raw: DataFrame, rules: UsageRules | str, size: str = TEN_MI
                             by=["usage_category"], name="vehicle_count")
 
 
-def labelled(counts: DataFrame) -> DataFrame:
-    """Statistics rows with 12-hour UTC window labels, formatted last."""
+def labelled(counts: DataFrame, *more: F.Column) -> DataFrame:
+    """Statistics rows with 12-hour UTC window labels, formatted last, and ``more`` columns."""
     return counts.select(
         "usage_category",
         F.col("vehicle_count").cast("bigint").alias("vehicle_count"),
         table_label("window_start").alias("window_start"),
-        table_label("window_end").alias("window_end"))
-
-
-def usage_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every statistics row the table job emits: table rules, 12-hour labels."""
-    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
-    return labelled(log_usage_counts(raw, TABLE_RULES))
+        table_label("window_end").alias("window_end"), *more)
 
 
 WINDOW_ORDER = T.StructType([T.StructField("window_start", T.TimestampType())])
@@ -86,23 +80,34 @@ def statistics_table(spark: SparkSession, location: str | None = None) -> Upsert
                        "usage_category", WINDOW_ORDER, 1)
 
 
-def usage_stats_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """What the table job's target holds: per category, the newest window with readings.
+def upsert_statistics(table: UpsertTable, counts: DataFrame, load: int) -> None:
+    """Write window counts into the statistics table; each category's newest window wins.
+
+    Windows are ordered by their start time, not their label, which repeats every twelve hours.
+    """
+    rows = labelled(counts, F.col("window_start").alias("_start"))
+    table.upsert(rows, F.struct(F.col("_start").alias("window_start")), load)
+
 
-    Rows are upserted by category, ordered by the window's start time (not
-    its label, which repeats every twelve hours). Loading the same input
-    again leaves the table unchanged.
+def usage_stats_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every statistics row the table job emits: table rules, 12-hour labels.
+
+    The rows also go into the statistics table (at ``target``, or in a work folder).
     """
     counts = log_usage_counts(logs.read_log(spark, data_dir, logs.SENSOR_LOG), TABLE_RULES)
     table = statistics_table(spark, target)
-    labelled_rows = counts.select(
-        "usage_category", F.col("vehicle_count").cast("bigint").alias("vehicle_count"),
-        table_label("window_start").alias("window_start"),
-        table_label("window_end").alias("window_end"),
-        F.col("window_start").alias("_start"))
-    table.upsert(labelled_rows, F.struct(F.col("_start").alias("window_start")),
-                 table.next_load_id(spark))
-    return table.snapshot(spark)
+    upsert_statistics(table, counts, table.next_load_id(spark))
+    return labelled(counts)
+
+
+def usage_stats_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What the table job's target holds: per category, the newest window with readings.
+
+    Loading the same input again leaves the table unchanged.
+    """
+    where = target or new_work_dir(spark, "vehicle_stats")
+    usage_stats_table(spark, data_dir, where)
+    return statistics_table(spark, where).snapshot(spark)
 
 
 def usage_stats_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,

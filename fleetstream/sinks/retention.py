@@ -77,21 +77,21 @@ class RetainedLog:
         """Remove records with record time before ``as_of - retention``."""
         spark = SparkSession.getActiveSession()
         self._create(spark)
-        cutoff = as_of - retention
-        epoch = dt.datetime(1970, 1, 1, tzinfo=cutoff.tzinfo)
-        cutoff_micros = (cutoff - epoch) // dt.timedelta(microseconds=1)
+        # Spark reads a time without a zone as it returns one, so it must do the conversion.
+        as_of_micros = spark.range(1).select(F.unix_micros(F.lit(as_of).cast("timestamp"))).first()[0]
+        cutoff_micros = as_of_micros - retention // dt.timedelta(microseconds=1)
         cutoff_hour = cutoff_micros // _MICROS_PER_HOUR
         hours = [int(r[0].split("=", 1)[1])
                  for r in spark.sql(f"SHOW PARTITIONS {self.table}").collect()]
         for h in sorted(h for h in hours if h < cutoff_hour):
             spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION (`{HOUR_COLUMN}` = {h})")
         if cutoff_hour in hours and cutoff_micros % _MICROS_PER_HOUR:
-            self._rewrite_hour(spark, cutoff_hour, cutoff)
+            self._rewrite_hour(spark, cutoff_hour, cutoff_micros)
 
-    def _rewrite_hour(self, spark: SparkSession, hour: int, cutoff: dt.datetime) -> None:
+    def _rewrite_hour(self, spark: SparkSession, hour: int, cutoff_micros: int) -> None:
         keep = (spark.table(self.table)
                      .filter(F.col(HOUR_COLUMN) == hour)
-                     .filter(F.col(self.ts) >= F.lit(cutoff)))
+                     .filter(F.col(self.ts) >= F.timestamp_micros(F.lit(cutoff_micros))))
         staging = f"{self._db}.{unique_name('staging')}"
         keep.drop(HOUR_COLUMN).write.format("parquet").saveAsTable(staging)
         cols = ", ".join(f"`{f.name}`" for f in self.schema.fields)

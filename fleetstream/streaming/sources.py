@@ -18,6 +18,15 @@ def log_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
+def log_partitions(spark: SparkSession, path: str, name: str,
+                   topic: str | None = None) -> frozenset[int]:
+    """The partitions a log has now, as its files show them (of one topic, if given)."""
+    log = spark.read.schema(LOG_SCHEMAS[name]).parquet(path)
+    if topic is not None:
+        log = log.filter(log.topic == topic)
+    return frozenset(r[0] for r in log.select("partition").distinct().collect())
+
+
 def stream_log(spark: SparkSession, path: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read log files under ``path`` (a folder or a glob) as a stream, oldest files first."""

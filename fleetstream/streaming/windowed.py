@@ -3,10 +3,10 @@
 Each log partition has its own watermark: the greatest record time seen
 before a record in that partition, minus the delay. A record whose window
 ends at or before its watermark is late and is not counted. A window is
-emitted once, when every partition's watermark has passed its end; no
-later record can then count for it, so an emitted window is never revised.
-When a bounded replay reaches the end of its input, ``drain`` emits the
-windows still open, as a stream source does when it finishes.
+emitted once, when the watermark of every partition of the log has passed
+its end, those not read yet included; no later record can then count for
+it, so an emitted window is never revised. Once a log is declared complete,
+``drain`` emits the windows still open; records that follow fail the job.
 
 Spark's built-in watermark is one value for the whole query, advanced
 between micro-batches, so what it drops depends on batch boundaries. The
@@ -55,6 +55,8 @@ class WindowedAggregate:
     value_name: str = "reading_count"
     prepare: Callable[[DataFrame], DataFrame] = lambda df: df
     ts: str = "rowtime"
+    #: All partitions of the log. No window closes before each has been read.
+    partitions: frozenset[int] = frozenset()
     #: Cache each micro-batch while it is used by several actions; off when
     #: the caller already caches the batch it passes in.
     cache_input: bool = True
@@ -96,6 +98,8 @@ class WindowedAggregate:
         """Handle one micro-batch of log records; write windows that closed to ``sink``."""
         spark = batch.sparkSession
         state = self.state
+        if state.latest_version(spark, "complete") is not None and not batch.isEmpty():
+            raise ValueError("records arrived after the log was declared complete")
         if self.cache_input:
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -108,8 +112,8 @@ class WindowedAggregate:
             counted = self.prepare(marked.filter(~late_flag()))
             merged = self._merge(open_, counted).persist(StorageLevel.MEMORY_AND_DISK)
             new_marks = M.advance(marks, fresh, ts=self.ts).persist(StorageLevel.MEMORY_AND_DISK)
-            low = new_marks.agg(F.min("max_rowtime")).first()[0]
-            if low is None:
+            low, read = new_marks.agg(F.min("max_rowtime"), F.collect_set("partition")).first()
+            if low is None or self.partitions - set(read):
                 closed = merged.limit(0)
                 still_open = merged
             else:
@@ -133,12 +137,13 @@ class WindowedAggregate:
             return
         open_ = self.state.read(spark, "open", self._open_schema(), version + 1)
         sink(self._final(open_), load)
+        self.state.write(spark.range(1), "complete", 0)
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
+                  checkpoint: str, output_mode: str = "append") -> None:
     """Process everything the source holds now, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(process)
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -33,3 +33,16 @@ def write_chunks(source: str, folder: str, chunks: int, first: int = 0, last: in
         os.utime(path, (mtime + k, mtime + k))
         paths.append(path)
     return paths
+
+
+def write_partitions(source: str, folder: str, newest_first: bool = False,
+                     mtime: float = 1_700_000_000.0) -> None:
+    """Write one file per log partition, in offset order; one is delivered wholly before the next."""
+    table = pq.read_table(source)
+    df = table.to_pandas().sort_values("offset", kind="stable")
+    os.makedirs(folder, exist_ok=True)
+    for k, part in enumerate(sorted(df["partition"].unique(), reverse=newest_first)):
+        path = os.path.join(folder, f"partition-{part}.parquet")
+        pq.write_table(pa.Table.from_pandas(df[df["partition"] == part], schema=table.schema,
+                                            preserve_index=False), path)
+        os.utime(path, (mtime + k, mtime + k))

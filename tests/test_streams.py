@@ -8,9 +8,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 
-from fleetstream.plans import locations, streams
+from fleetstream.plans import locations, streams, usage
+from fleetstream.streaming.watermarks import drop_watermark, set_watermark
 from tests.conftest import duck_rows, rows_of
-from tests.logfiles import write_chunks
+from tests.logfiles import write_chunks, write_partitions
 
 
 def _scratch():
@@ -27,6 +28,28 @@ def test_readings_per_window_stream_restart(spark, sf_small):
     assert rows_of(got) == duck_rows(sf_small, streams.READINGS_PER_WINDOW_STREAM_SQL)
 
 
+def test_windows_are_emitted_once_when_partitions_arrive_one_by_one(spark, sf_small):
+    folder, work = os.path.join(_scratch(), "log"), os.path.join(_scratch(), "job")
+    write_partitions(os.path.join(sf_small, "sensor_readings.parquet"), folder)
+    got = streams.run_readings_per_window(spark, folder, work, max_files=1)
+    assert rows_of(got) == duck_rows(sf_small, streams.READINGS_PER_WINDOW_STREAM_SQL)
+
+
+def test_table_job_as_a_stream_uses_the_tables_own_delay(spark, sf_small, tmp_path):
+    name = streams.sensor_table(spark, sf_small)
+    short = streams.usage_stats_table_stream(spark, sf_small, str(tmp_path / "short"))
+    set_watermark(spark, name, "12 hours")
+    try:
+        long = streams.usage_stats_table_stream(spark, sf_small, str(tmp_path / "long"))
+    finally:
+        drop_watermark(spark, name)
+    assert rows_of(long) == rows_of(usage.usage_stats_table(spark, sf_small))
+    counted = [df.agg({"vehicle_count": "sum"}).first()[0] for df in (short, long)]
+    assert counted[0] < counted[1]
+    latest = usage.statistics_table(spark, str(tmp_path / "long" / "table")).snapshot(spark)
+    assert rows_of(latest) == rows_of(usage.usage_stats_latest(spark, sf_small))
+
+
 def test_distinct_vehicles_stream_many_batches(spark, odd_dir):
     src = os.path.join(odd_dir, "sensor_readings.parquet")
     folder, work = os.path.join(_scratch(), "log"), os.path.join(_scratch(), "job")
@@ -56,6 +79,22 @@ def test_description_running_counts_restart(spark, odd_dir):
     assert [tuple(final)] == duck_rows(odd_dir, streams.DESCRIPTION_RUNNING_COUNTS_SQL)
 
 
+def test_counts_and_decoded_rows_do_not_depend_on_delivery_order(spark, sf_small):
+    root = _scratch()
+    names = ("vehicle_descriptions", "raw_records")
+    for name in names:
+        files = write_chunks(os.path.join(sf_small, f"{name}.parquet"), os.path.join(root, name), 3)
+        for k, path in enumerate(reversed(files)):
+            os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    counts = streams.run_description_counts(spark, os.path.join(root, names[0]),
+                                            os.path.join(root, "counts"), max_files=1)
+    assert rows_of(counts) == duck_rows(sf_small, streams.DESCRIPTION_RUNNING_COUNTS_SQL)
+    registry = spark.read.parquet(os.path.join(sf_small, "schema_registry.parquet"))
+    rows = streams.run_location_select(spark, os.path.join(root, names[1]), registry,
+                                       os.path.join(root, "rows"), max_files=1)
+    assert rows_of(rows) == rows_of(streams.sample_select_stream(spark, sf_small))
+
+
 def test_location_streams_restart(spark, sf_small):
     pos = os.path.join(sf_small, "vehicle_positions.parquet")
     desc = os.path.join(sf_small, "vehicle_descriptions.parquet")
@@ -185,13 +224,14 @@ def test_row_number_stream_over_many_batches(spark, sf_small):
     write_chunks(desc, dfolder, 2)
     got = streams.run_row_number_stream(spark, pfolder, dfolder, os.path.join(root, "job"),
                                         max_files=1).collect()
-    numbers = sorted(r.number for r in got)
-    assert numbers == list(range(1, len(got) + 1))
+    every_pair = duck_rows(sf_small, locations.ROW_NUMBER_EVENT_TIME_SQL)
     by_number = sorted(got, key=lambda r: r.number)
+    assert [r.number for r in by_number] == list(range(1, len(got) + 1))
     times = [r.event_time for r in by_number]
     assert times == sorted(times)
-    every_pair = duck_rows(sf_small, locations.ROW_NUMBER_EVENT_TIME_SQL)
-    assert 0 < len(got) <= len(every_pair)
+    late = os.path.join(root, "job", "late")
+    side = spark.read.parquet(late).count() if os.path.exists(late) else 0
+    assert len(got) + side == len(every_pair)
     assert rows_of(streams.row_number_stream(spark, sf_small)) == every_pair
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,32 @@ def test_retention_removes_the_first_day(spark, sf_small):
     assert kept.count() == expected
 
 
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
+def test_retention_does_not_depend_on_the_local_time_zone(spark, sf_small, monkeypatch, zone):
+    log = spark.read.parquet(os.path.join(sf_small, "sensor_readings.parquet")).dropDuplicates(
+        ["partition", "offset"])
+    newest = log.agg(F.unix_micros(F.max("rowtime"))).first()[0]
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        for days in (0, 1):
+            as_of = None if not days else log.agg(F.max("rowtime")).first()[0] + dt.timedelta(days=days)
+            kept = sensors.sensor_log_retention(spark, sf_small, as_of=as_of, store=_dir("zoned"))
+            cutoff = newest - (3 - days) * 86_400_000_000
+            assert kept.count() == log.filter(F.unix_micros("rowtime") >= cutoff).count()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_usage_stats_table_fills_its_target(spark, sf_small):
+    target = _dir("statistics")
+    rows = usage.usage_stats_table(spark, sf_small, target)
+    latest = usage.statistics_table(spark, target).snapshot(spark)
+    assert 0 < latest.count() <= rows.select("usage_category").distinct().count()
+    assert latest.join(rows, rows.columns, "left_anti").count() == 0
+
+
 def test_usage_stats_retention_compares_times(spark, sf_small):
     as_of = dt.datetime(2026, 3, 5, 0, 0)
     rows = usage.usage_stats_retention(spark, sf_small, as_of=as_of).collect()
