@@ -28,9 +28,10 @@ _BLOCKS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figca
 
 def html_lines(html: Column) -> Column:
     """The text of an HTML page, a line for each block element; scripts and styles are left out."""
-    text = F.regexp_replace(
-        html, r"(?is)<(script|style)\b[^>]*+>.*?</\1\s*+>|<!--.*?-->|<!doctype[^>]*+>", " ")
-    text = F.translate(text, "\t\n\r\f\v", "     ")
+    text = F.regexp_replace(html, r"(?is)<(?:(script|style)\b[^>]*+>.*?</\1\s*+>|!--.*?-->"
+                                  r"|!doctype[^>]*+>)", " ")
+    for space in "\t\n\r\f\v":
+        text = F.replace(text, F.lit(space), F.lit(" "))
     text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCKS})(?:[ /][^>]*+)?>", "\n")
     text = F.regexp_replace(text, r"<[/a-zA-Z][^>]*+>", "")
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
@@ -102,3 +103,9 @@ def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select(
         "page_id", host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
     return drop_boilerplate(pages, F.col("host"), dropped="n_dropped")
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats, and how many those were."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
+    return drop_boilerplate(documents, F.col("source"), dropped="n_dropped")
