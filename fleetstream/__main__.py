@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from fleetstream.session import build_session
+from fleetstream.session import build_session, remove_work_dirs
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    remove_work_dirs(spark)
 
 
 if __name__ == "__main__":

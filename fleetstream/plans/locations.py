@@ -95,25 +95,44 @@ def location_detailed_count(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.coalesce(F.sum(F.col("np") * F.col("nd")), F.lit(0)).cast("bigint").alias("number")))
 
 
-def _side_summaries(spark: SparkSession, positions: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Per vehicle on both sides: its newest position, newest description and null flags."""
-    p = (positions.groupBy("vehicle_id").agg(
-            F.max_by(F.struct(F.col("location.latitude").alias("latitude"),
-                              F.col("location.longitude").alias("longitude"),
-                              F.col("rowtime").alias("p_rowtime"),
-                              F.col("partition").alias("p_partition"),
-                              F.col("offset").alias("p_offset")),
-                     F.struct("rowtime", "partition", "offset")).alias("p"),
-            F.bool_or(F.col("location").isNull() | F.col("location.latitude").isNull()
-                      | F.col("location.longitude").isNull()).alias("p_null")))
-    d = (descriptions.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
-            F.max_by(F.struct("driver_name", "license_plate",
-                              F.col("rowtime").alias("d_rowtime"),
-                              F.col("partition").alias("d_partition"),
-                              F.col("offset").alias("d_offset")),
-                     F.struct("rowtime", "partition", "offset")).alias("d"),
-            F.bool_or(F.col("driver_name").isNull() | F.col("license_plate").isNull()).alias("d_null")))
-    return p.join(d, "vehicle_id").select("vehicle_id", "p.*", "d.*", "p_null", "d_null")
+def newest_positions(positions: DataFrame) -> DataFrame:
+    """Per vehicle: ``newest``, its last position in log order, and ``nulls``, if any lacks a value."""
+    return positions.groupBy("vehicle_id").agg(
+        F.max(F.struct("rowtime", "partition", "offset", "location")).alias("newest"),
+        F.bool_or(F.col("location").isNull() | F.col("location.latitude").isNull()
+                  | F.col("location.longitude").isNull()).alias("nulls"))
+
+
+def newest_descriptions(descriptions: DataFrame) -> DataFrame:
+    """Per vehicle: ``newest``, its last description in log order, and ``nulls``, if any lacks a value."""
+    return descriptions.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
+        F.max(F.struct("rowtime", "partition", "offset", "driver_name", "license_plate")).alias("newest"),
+        F.bool_or(F.col("driver_name").isNull() | F.col("license_plate").isNull()).alias("nulls"))
+
+
+def upsert_latest_pairs(table: UpsertTable, positions: DataFrame, descriptions: DataFrame) -> None:
+    """Join the newest position and description of each vehicle into one load of ``table``.
+
+    A vehicle on both sides with a null coordinate, name or plate in any record fails the load,
+    which then adds nothing.
+    """
+    rows = _latest_pairs(positions, descriptions)
+    msg = "NOT NULL constraint violated: a joined pair has a null column in location_latest"
+    checked = rows.withColumn("vehicle_id", F.when(F.col("nulls"), F.raise_error(F.lit(msg)))
+                              .otherwise(F.col("vehicle_id")))
+    order = F.struct(*[F.col(f.name) for f in PAIR_ORDER.fields])
+    table.upsert(checked, order, table.next_load_id(positions.sparkSession), required=DETAILED_COLUMNS)
+
+
+def _latest_pairs(positions: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """One row for each vehicle on both sides, with the log positions its pair came from."""
+    return positions.alias("p").join(descriptions.alias("d"), "vehicle_id").select(
+        "vehicle_id", F.col("p.newest.location.latitude").alias("latitude"),
+        F.col("p.newest.location.longitude").alias("longitude"),
+        "d.newest.driver_name", "d.newest.license_plate",
+        *[F.col(f"{side}.newest.{c}").alias(f"{side}_{c}")
+          for side in "pd" for c in ("rowtime", "partition", "offset")],
+        (F.col("p.nulls") | F.col("d.nulls")).alias("nulls"))
 
 
 def location_latest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -124,15 +143,9 @@ def location_latest(spark: SparkSession, data_dir: str, target: str | None = Non
     join. The null check still covers every pair: a vehicle on both sides
     with any null coordinate, name or plate fails the load.
     """
-    rows = _side_summaries(spark, logs.read_log(spark, data_dir, logs.POSITION_LOG),
-                           logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG))
-    msg = "NOT NULL constraint violated: a joined pair has a null column in location_latest"
-    checked = rows.withColumn(
-        "vehicle_id",
-        F.when(F.col("p_null") | F.col("d_null"), F.raise_error(F.lit(msg))).otherwise(F.col("vehicle_id")))
     table = latest_table(spark, target)
-    order = F.struct(*[F.col(f.name) for f in PAIR_ORDER.fields])
-    table.upsert(checked, order, table.next_load_id(spark), required=DETAILED_COLUMNS)
+    upsert_latest_pairs(table, newest_positions(logs.read_log(spark, data_dir, logs.POSITION_LOG)),
+                        newest_descriptions(logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)))
     return table.snapshot(spark)
 
 

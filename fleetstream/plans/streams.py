@@ -12,7 +12,6 @@ with ``availableNow`` and return a batch read of the output.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,13 @@ from pyspark.sql import types as T
 
 from fleetstream import schemas
 from fleetstream.schemas import LOCATION_TOPIC, SENSOR_TOPIC, STATS_SCHEMA_ID, STATS_TOPIC
-from fleetstream.functions import avro
 from fleetstream.functions.timefmt import stream_label
 from fleetstream.functions.usage import STREAM_RULES, TABLE_RULES
 from fleetstream.operators.joins import salted_pairs
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.windows import FIVE_MINUTES, TEN_MINUTES
-from fleetstream.plans.locations import DETAILED_COLUMNS, PAIR_ORDER, latest_table
+from fleetstream.plans.locations import (DETAILED_COLUMNS, latest_table, newest_descriptions,
+                                         newest_positions, upsert_latest_pairs)
 from fleetstream.plans.usage import categorized, labelled, statistics_table, upsert_statistics
 from fleetstream.session import name_for, new_work_dir
 from fleetstream.sinks.records import (RecordLog, keyed_records, registered_id, unkeyed_records,
@@ -45,9 +44,6 @@ from fleetstream.streaming.windowed import Sink, WindowedAggregate, run_availabl
 DRAIN_LOAD = 1 << 30
 WATERMARK_DELAY = dt.timedelta(seconds=10)
 
-#: Statistics rows as the usage jobs declare them: the category is required.
-STATS_ROW = schemas.VEHICLE_STATS
-
 
 # --- windowed counts over the sensor log ---------------------------------------------
 
@@ -160,6 +156,17 @@ def latest_reader_schema(registry: DataFrame, subject: str) -> str:
     return row[0]
 
 
+def generic_records(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Unkeyed records of statistics rows, under the value schema that the rows' own columns give.
+
+    The category is required; other columns may be null.
+    """
+    row_type = T.StructType([T.StructField(f.name, f.dataType, f.name != "usage_category")
+                             for f in rows.schema.fields])
+    schema = value_schema_for(row_type, "vehicle_stats", "fleet.telemetry")
+    return unkeyed_records(rows, schema, registered_id(rows.sparkSession, registry, schema))
+
+
 def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work: str,
                     keyed: bool = True, reader_json: str | None = None, zone: str = "UTC",
                     delay: dt.timedelta = WATERMARK_DELAY, drain: bool = True,
@@ -169,7 +176,7 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
     Undecodable records go to ``<work>/quarantine`` with their reason. The
     keyed form keys each record by its category under the registered
     statistics schema; the unkeyed form derives the value schema from the
-    statistics row type and frames values with the id it is registered under.
+    rows' columns and frames values with the id it is registered under.
     """
     reader = reader_json or SENSOR_READER_SCHEMA
     job = _usage_job(work, delay)
@@ -177,20 +184,15 @@ def run_usage_stats(spark: SparkSession, source: str, registry: DataFrame, work:
     log = RecordLog(f"{work}/log", STATS_TOPIC)
     if keyed:
         stats_json = registry.filter(F.col("schema_id") == STATS_SCHEMA_ID).select("schema_json").first()[0]
-        stats_id = STATS_SCHEMA_ID
-        value_schema = avro.parse_schema(stats_json)
-    else:
-        value_schema = value_schema_for(STATS_ROW, "vehicle_stats", "fleet.telemetry")
-        stats_id = registered_id(spark, registry, value_schema)
 
     def sink(closed: DataFrame, load: int) -> None:
         rows = closed.select("usage_category", F.col("vehicle_count").cast("bigint"),
                              stream_label("window_start", zone).alias("window_start"),
                              stream_label("window_end", zone).alias("window_end"))
         if keyed:
-            records = keyed_records(rows, "usage_category", json.dumps(value_schema), stats_id)
+            records = keyed_records(rows, "usage_category", stats_json, STATS_SCHEMA_ID)
         else:
-            records = unkeyed_records(rows, value_schema, stats_id)
+            records = generic_records(rows, registry)
         log.append(records, load)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -363,19 +365,24 @@ def _pair_stream(spark: SparkSession, positions: str, descriptions: str,
 
 def run_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str,
                           max_files: int | None = None) -> DataFrame:
-    """Append each joined pair once into the five-bucket history; resumable from the checkpoint."""
-    where = f"{work}/table"
-    table = LoadPartitionedAppendTable(name_for("location_detailed", where), where,
-                                       schemas.LOCATION_DETAILED, "vehicle_id", 5)
+    """Append each joined pair once into the five-bucket history; resumable from the checkpoint.
+
+    A run's pairs appear in the table when the whole run has succeeded. A null in a required column
+    fails the run, and the table gains no rows.
+    """
+    table, staged = (LoadPartitionedAppendTable(name_for("location_detailed", where), where,
+                                                schemas.LOCATION_DETAILED, "vehicle_id", 5)
+                     for where in (f"{work}/table", f"{work}/staged"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("vehicle_id", F.col("location.latitude").alias("latitude"),
                             F.col("location.longitude").alias("longitude"),
                             "driver_name", "license_plate")
-        table.write_load(rows, batch_id, required=DETAILED_COLUMNS)
+        staged.write_load(rows, batch_id, required=DETAILED_COLUMNS)
 
     run_available(_pair_stream(spark, positions, descriptions, max_files), process,
                   f"{work}/checkpoint")
+    table.publish(spark, staged)
     return table.read(spark)
 
 
@@ -388,18 +395,24 @@ def location_detailed_stream(spark: SparkSession, data_dir: str, work: str | Non
 
 def run_location_latest(spark: SparkSession, positions: str, descriptions: str, work: str,
                         max_files: int | None = None) -> DataFrame:
-    """Upsert each micro-batch's pairs into the three-bucket latest table; resumable."""
-    table = latest_table(spark, f"{work}/table")
-    order = F.struct(*[F.col(f.name) for f in PAIR_ORDER.fields])
+    """Keep the latest position and driver of each vehicle in a three-bucket table; resumable.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("vehicle_id", F.col("location.latitude").alias("latitude"),
-                            F.col("location.longitude").alias("longitude"),
-                            "driver_name", "license_plate", *[f.name for f in PAIR_ORDER.fields])
-        table.upsert(rows, order, batch_id, required=DETAILED_COLUMNS)
-
-    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
-                  f"{work}/checkpoint")
+    A vehicle's newest pair joins its newest position to its newest description. So each log is a
+    stream of its own that keeps one row per vehicle and micro-batch, and the pairs are joined once
+    both have been read. A null in a required column of any pair fails the run, and the table gains
+    no rows.
+    """
+    newest = []
+    for name, source, reduce in ((logs.POSITION_LOG, positions, newest_positions),
+                                 (logs.DESCRIPTION_LOG, descriptions, newest_descriptions)):
+        stream, out = stream_log(spark, source, name, max_files), f"{work}/{name}"
+        run_available(stream, lambda batch, load: write_load(reduce(batch), out, load),
+                      f"{work}/checkpoint/{name}")
+        schema = reduce(spark.createDataFrame([], logs.LOG_SCHEMAS[name])).schema
+        newest.append(read_loads(spark, out, schema).groupBy("vehicle_id").agg(
+            F.max("newest").alias("newest"), F.bool_or("nulls").alias("nulls")))
+    table = latest_table(spark, f"{work}/table")
+    upsert_latest_pairs(table, *newest)
     return table.snapshot(spark)
 
 

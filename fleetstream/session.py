@@ -66,9 +66,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+#: Folders this process named for jobs that were given none.
+_work_dirs: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/fleetstream/{label}-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/fleetstream/{label}-{uuid.uuid4().hex}"
+    _work_dirs.append(folder)
+    return folder
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Delete the work folders of the jobs this process has run so far.
+
+    Their results are read from these folders, so call this once the results have been written
+    elsewhere. Folders and tables that the caller named stay.
+    """
+    while _work_dirs:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_work_dirs.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def unique_name(label: str) -> str:

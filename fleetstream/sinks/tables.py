@@ -139,6 +139,16 @@ class LoadPartitionedAppendTable(AppendTable):
             rows = require_not_null(rows, required, self.name)
         overwrite_load(rows, self.name, load_id)
 
+    def publish(self, spark: SparkSession, staged: "LoadPartitionedAppendTable") -> None:
+        """Add every load of ``staged``, a table of the same form, without copying its files."""
+        self.create_if_absent(spark)
+        staged.create_if_absent(spark)
+        loads = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {staged.name}").collect()]
+        if loads:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS " + " ".join(
+                f"PARTITION (`{LOAD_COLUMN}` = {load}) "
+                f"LOCATION '{_quote(staged.location)}/{LOAD_COLUMN}={load}'" for load in loads))
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name).drop(LOAD_COLUMN)
 

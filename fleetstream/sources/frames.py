@@ -2,10 +2,10 @@
 
 A framed value is a zero byte, a 4-byte big-endian schema id, then the
 Avro body written under that registry schema. The frame is checked with
-Spark expressions and the registry is joined in the JVM; only the body of
-a well-framed record goes to Python, in Arrow batches, where the writer
-schema named by its frame decodes it and the reader schema picks fields by
-name. A record failing a check gets the first failing reason:
+Spark expressions and the registry is joined in the JVM; only the schema id
+and body of a well-framed record go to Python, in Arrow batches, where the
+writer schema of that id decodes it and the reader schema picks fields by
+name. The schemas themselves travel once, with the task's code. A record failing a check gets the first failing reason:
 
 ``null_value``, ``too_short`` (under 5 bytes), ``bad_magic`` (first byte not
 zero), ``unknown_schema`` (id not in the registry, or registered under a
@@ -21,6 +21,7 @@ from typing import Any, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,6 @@ from fleetstream.functions.avro_columns import columnar, decode_columns
 NULL_VALUE, TOO_SHORT, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = (
     "null_value", "too_short", "bad_magic", "unknown_schema", "bad_body")
 
-#: The registry is one row per schema version. Past this many rows it is
-#: joined with a shuffle rather than broadcast.
-REGISTRY_BROADCAST_LIMIT = 100_000
-
 #: Reader schema of a sensor reading (the fields every sensor schema version has).
 SENSOR_READER_SCHEMA = json.dumps({
     "type": "record", "name": "sensor_reading", "namespace": "fleet.telemetry",
@@ -56,24 +53,21 @@ _PASS = ["topic", "partition", "offset", "timestamp"]
 
 
 def checked_frames(raw: DataFrame, registry: DataFrame) -> DataFrame:
-    """Raw records with ``reason`` for frame failures, ``schema_json`` and ``body``."""
+    """Raw records with ``reason`` for frame failures, ``schema_id`` and ``body``."""
     value = F.col("value")
     size = F.octet_length(value)
     well_framed = value.isNotNull() & (size >= 5) & (F.substring(value, 1, 1) == F.unhex(F.lit("00")))
     schema_id = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
     framed = raw.select(*_PASS, "value", F.when(well_framed, schema_id).alias("schema_id"))
-    reg = registry.select("schema_id", "subject", "schema_json")
-    if reg.count() <= REGISTRY_BROADCAST_LIMIT:
-        reg = F.broadcast(reg)
-    joined = framed.join(reg, "schema_id", "left")
+    joined = framed.join(registry.select("schema_id", "subject"), "schema_id", "left")
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
                .when(size < 5, F.lit(TOO_SHORT))
                .when(F.substring(value, 1, 1) != F.unhex(F.lit("00")), F.lit(BAD_MAGIC))
-               .when(F.col("schema_json").isNull()
+               .when(F.col("subject").isNull()
                      | (F.col("subject") != F.concat(F.col("topic"), F.lit("-value"))),
                      F.lit(UNKNOWN_SCHEMA)))
     return joined.select(*_PASS, reason.alias("reason"),
-                         F.when(reason.isNull(), F.col("schema_json")).alias("schema_json"),
+                         F.when(reason.isNull(), F.col("schema_id")).alias("schema_id"),
                          F.when(reason.isNull(), F.expr("substring(value, 6)")).alias("body"))
 
 
@@ -168,50 +162,48 @@ def _bodies(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, offsets[:-1], offsets[1:]
 
 
-def _decoder(reader_json: str | None, out_fields: list[T.StructField]):
+def _decoder(schemas: dict[int, str], reader_json: str | None, out_fields: list[T.StructField]):
     reader = avro.parse_schema(reader_json) if reader_json else None
     arrow_fields = [pa.field(f.name, _arrow_type(f.dataType)) for f in out_fields]
     defaults = {(f["name"],): f["default"] for f in (reader or {}).get("fields", [])
                 if f.get("default") is not None}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed: dict[str, Any] = {}
-        readers: dict[str, Any] = {}
+        parsed: dict[int, Any] = {}
+        readers: dict[int, Any] = {}
         for batch in batches:
             n = batch.num_rows
-            reasons = np.array(batch.column("reason").to_pylist(), dtype=object)
-            texts = batch.column("schema_json").to_pylist()
+            reason = batch.column("reason")
+            framed = reason.is_null().to_numpy(zero_copy_only=False)
+            ids = pc.fill_null(batch.column("schema_id"), -1).to_numpy()
+            damaged = np.zeros(n, dtype=bool)
             data, starts, ends = _bodies(batch.column("body"))
             columns = _Columns(out_fields, n)
-            by_schema: dict[str, list[int]] = {}
-            for i, text in enumerate(texts):
-                if reasons[i] is None and text is not None:
-                    by_schema.setdefault(text, []).append(i)
-            for text, idx in by_schema.items():
-                rows = np.array(idx, dtype=np.int64)
-                writer = parsed.get(text)
+            for schema_id in np.unique(ids[framed]).tolist():
+                rows = np.flatnonzero(framed & (ids == schema_id))
+                writer = parsed.get(schema_id)
                 if writer is None:
-                    writer = parsed[text] = avro.parse_schema(text)
+                    writer = parsed[schema_id] = avro.parse_schema(schemas[schema_id])
                 if columnar(writer):
                     decoded, bad = decode_columns(writer, data, starts[rows], ends[rows])
-                    reasons[rows[bad]] = BAD_BODY
+                    damaged[rows[bad]] = True
                     if reader is not None:
                         columns.fill_columns(rows, decoded, defaults)
                     continue
-                read = readers.get(text)
+                read = readers.get(schema_id)
                 if read is None:
-                    read = readers[text] = avro.compile_reader(writer)
-                for i in idx:
+                    read = readers[schema_id] = avro.compile_reader(writer)
+                for i in rows.tolist():
                     try:
                         value = avro.decode_body(read, data[starts[i]:ends[i]].tobytes())
                     except avro.BodyError:
-                        reasons[i] = BAD_BODY
+                        damaged[i] = True
                         continue
                     if reader is not None:
                         columns.fill_row(i, avro.resolve(value, reader))
-            usable = np.array([r is None for r in reasons], dtype=bool)
-            arrays = [batch.column(c) for c in _PASS] + [pa.array(list(reasons), pa.string())]
-            arrays += columns.arrays(usable)
+            reason = pc.if_else(pa.array(damaged), BAD_BODY, reason.cast(pa.string()))
+            arrays = [batch.column(c) for c in _PASS] + [reason]
+            arrays += columns.arrays(framed & ~damaged)
             yield pa.RecordBatch.from_arrays(
                 arrays, schema=pa.schema([batch.schema.field(c) for c in _PASS]
                                          + [pa.field("reason", pa.string())] + arrow_fields))
@@ -230,7 +222,8 @@ def decode_frames(raw: DataFrame, registry: DataFrame, reader_json: str | None)
 
     Returns topic, partition, offset, timestamp, reason (null when the
     record decodes) and the reader schema's top-level fields. With no reader
-    schema, bodies are only validated.
+    schema, bodies are only validated. The registry, one row per schema version,
+    is read when this is called.
     """
     out_fields: list[T.StructField] = []
     if reader_json:
@@ -241,4 +234,6 @@ def decode_frames(raw: DataFrame, registry: DataFrame, reader_json: str | None)
     pass_types = {f.name: f for f in checked.schema.fields}
     schema = T.StructType([pass_types[c] for c in _PASS]
                           + [T.StructField("reason", T.StringType())] + out_fields)
-    return checked.mapInArrow(_decoder(reader_json, out_fields), schema)
+    schemas = {r.schema_id: r.schema_json
+               for r in registry.select("schema_id", "schema_json").collect()}
+    return checked.mapInArrow(_decoder(schemas, reader_json, out_fields), schema)

@@ -18,10 +18,6 @@ START_SCHEMA = T.StructType([
     T.StructField("start_offset", T.LongType(), False),
 ])
 
-#: Saved offsets are one row per log partition. Past this many rows the
-#: join falls back to a shuffle join instead of a broadcast.
-BROADCAST_LIMIT = 100_000
-
 
 class StartOffsets:
     def __init__(self, state: str):
@@ -50,8 +46,6 @@ class StartOffsets:
 
     def after_start(self, log: DataFrame, start: DataFrame) -> DataFrame:
         """Records past their partition's start offset, or in partitions with none."""
-        size = start.count()
-        side = F.broadcast(start) if size <= BROADCAST_LIMIT else start
-        joined = log.join(side, "partition", "left")
+        joined = log.join(start, "partition", "left")
         keep = F.col("start_offset").isNull() | (F.col("offset") > F.col("start_offset"))
         return joined.filter(keep).drop("start_offset")

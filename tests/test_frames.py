@@ -222,3 +222,39 @@ def test_reader_defaults_fill_missing_writer_fields(spark):
     registry = spark.createDataFrame(REGISTRY, REGISTRY_SCHEMA)
     row = decode_frames(raw, registry, reader).first()
     assert (row.vehicle_id, row.fuel_level, row.reason) == (1, 50, None)
+
+
+def test_generic_records_follow_the_rows_columns(spark):
+    region = {"name": "region", "type": ["null", "string"], "default": None}
+    wider = {**STATS, "fields": STATS["fields"] + [region]}
+    registry = spark.createDataFrame(
+        REGISTRY + [(5, "fleet_vehicle_stats-value", 2, json.dumps(wider))], REGISTRY_SCHEMA)
+    rows = spark.createDataFrame(
+        [("HIGH", 3, None, None, "north")],
+        "usage_category string, vehicle_count bigint, window_start string, window_end string, region string")
+    for df, schema_id in ((rows.drop("region"), 4), (rows, 5)):
+        value = bytes(streams.generic_records(df, registry).first().value)
+        assert int.from_bytes(value[1:5], "big") == schema_id
+
+
+def test_decode_generic_frames_adds_the_newer_schemas_field(spark, sf_small):
+    typed = {(r.partition, r.offset): r for r in frames.decode_sensor_frames(spark, sf_small).collect()}
+    raw = pq.read_table(os.path.join(sf_small, "raw_records.parquet")).to_pylist()
+    fuel = {}
+    for r in raw:
+        key = r["partition"], r["offset"]
+        if r["topic"] != "fleet_sensors" or key not in typed:
+            continue
+        pos = 5
+        for _ in range(3):
+            _, pos = _plain_varint(r["value"], pos)
+        branch, pos = _plain_varint(r["value"], pos) if pos < len(r["value"]) else (0, pos)
+        fuel[key] = _plain_varint(r["value"], pos)[0] if branch else None
+    rows = frames.decode_generic_frames(spark, sf_small).collect()
+    assert len(rows) == len(typed)
+    for r in rows:
+        same = typed[r.partition, r.offset]
+        assert (r.vehicle_id, r.engine_temperature, r.average_rpm, r.rowtime) == (
+            same.vehicle_id, same.engine_temperature, same.average_rpm, same.rowtime)
+        assert r.fuel_level == fuel[r.partition, r.offset]
+    assert any(v is not None for v in fuel.values())

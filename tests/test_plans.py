@@ -76,9 +76,9 @@ def test_global_numbering_has_no_single_task_window_over_rows(spark, sf_small, c
 
 
 def test_latest_pair_joins_per_vehicle_aggregates(spark, sf_small, capsys):
-    rows = locations._side_summaries(
-        spark, spark.read.parquet(f"{sf_small}/vehicle_positions.parquet"),
-        spark.read.parquet(f"{sf_small}/vehicle_descriptions.parquet"))
+    rows = locations._latest_pairs(
+        locations.newest_positions(spark.read.parquet(f"{sf_small}/vehicle_positions.parquet")),
+        locations.newest_descriptions(spark.read.parquet(f"{sf_small}/vehicle_descriptions.parquet")))
     tree = _tree(_plan(rows, capsys))
     lines = [x for x in tree.splitlines() if x.strip()]
     join = next(i for i, x in enumerate(lines) if "Join" in x)
@@ -94,6 +94,7 @@ def test_decoding_keeps_python_to_one_arrow_batch_step(spark, sf_small, capsys):
     assert tree.count("MapInArrow") == 1
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
     assert "BroadcastHashJoin" in tree
+    assert "schema_json" not in plan
 
 
 def test_position_scan_reads_only_joined_columns(spark, sf_small, capsys):

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from fleetstream.plans import locations, streams, usage
 from fleetstream.streaming.watermarks import drop_watermark, set_watermark
@@ -113,6 +114,17 @@ def test_location_streams_restart(spark, sf_small):
     assert rows_of(got_latest) == duck_rows(sf_small, locations.LOCATION_LATEST_SQL)
 
 
+def test_a_null_in_a_pair_fails_the_run_and_adds_no_rows(spark, odd_dir, tmp_path):
+    positions, descriptions = str(tmp_path / "positions"), str(tmp_path / "descriptions")
+    write_chunks(os.path.join(odd_dir, "vehicle_positions.parquet"), positions, 3)
+    write_chunks(os.path.join(odd_dir, "vehicle_descriptions.parquet"), descriptions, 3)
+    for run in (streams.run_location_detailed, streams.run_location_latest):
+        work = tmp_path / run.__name__
+        with pytest.raises(Exception, match="NOT NULL constraint violated"):
+            run(spark, positions, descriptions, str(work), max_files=1)
+        assert not list((work / "table").rglob("*.parquet"))
+
+
 # --- the framed usage job against a plain Python reading of the same bytes ------------
 
 def _varint(buf, pos):
