@@ -4,8 +4,9 @@ The graph starts from vectors on the same side of a few random planes. NN-descen
 it: a vector's neighbours are likely neighbours of each other, so those around every vector are
 compared and each keeps its best. Links at or above the similarity join vectors into components.
 
-A vector whose whole list lies above the similarity may have more such neighbours than the list
-holds. Its list is enlarged to all of its component, which is compared exactly, in blocks. A sample
+A vector may have more such neighbours than its list holds: close copies of it fill the list and
+hide the links to other groups. All links between vectors in a cell are therefore followed as well,
+however many there are. Each component is then compared exactly, in blocks. A sample
 of vectors is then compared with every other one; while too few of their links were found, the
 graph is refined further.
 """
@@ -102,18 +103,44 @@ def _best(offers: DataFrame, by: str, keep: int) -> DataFrame:
         F.col("place") <= keep).drop("place")
 
 
+def _cells(vectors: DataFrame, wanted: int) -> DataFrame:
+    """Every vector with its ``cell`` of about ``wanted`` with the same label, for each set of planes."""
+    sizes = vectors.groupBy("label", "size").agg(F.greatest(F.lit(0), F.least(
+        F.lit(PLANES), F.ceil(F.log2(F.count("*") / wanted)))).cast("int").alias("planes"))
+    return (vectors.join(sizes, ["label", "size"])
+            .select("id", "v", "label", "size", "planes", F.posexplode(_sides("v")))
+            .select("id", "v", F.xxhash64("label", "size", "pos", F.expr(
+                "col & (shiftleft(1L, planes) - 1)")).alias("cell")))
+
+
 def _start(vectors: DataFrame) -> DataFrame:
     """First neighbours, from cells of about ``CELL`` vectors with the same label."""
-    sizes = vectors.groupBy("label", "size").agg(F.greatest(F.lit(0), F.least(
-        F.lit(PLANES), F.ceil(F.log2(F.count("*") / CELL)))).cast("int").alias("planes"))
-    cells = (vectors.join(sizes, ["label", "size"])
-             .select("id", "v", "label", "size", "planes", F.posexplode(_sides("v")))
-             .withColumn("cell", F.xxhash64("label", "size", "pos", F.expr(
-                 "col & (shiftleft(1L, planes) - 1)"))))
-    return _best(_offers(cells.select("id", "v", "cell"), "cell", NEIGHBOURS)
+    return _best(_offers(_cells(vectors, CELL), "cell", NEIGHBOURS)
                  .groupBy("id", "near").agg(F.max("s").alias("s")), "id", NEIGHBOURS)
 
 
+def _cell_links(vectors: DataFrame, similarity: float) -> DataFrame:
+    """What the links inside cells connect: ``id`` and ``near``, the smallest id it leads to there.
+
+    One row stands for all links of a vector in a block, so none is lost, however many it has.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        found = ([np.empty(0, np.int64)], [np.empty(0, np.int64)])
+        for part in groups(table, "cell"):
+            ids, rows = part["id"].to_numpy(), _unit(part["v"])
+            linked = (rows @ rows.T >= similarity - 1e-9) & pairs_to_compare(part)
+            at = np.flatnonzero(linked.any(axis=1))
+            if len(at):
+                found[0].append(ids[at])
+                found[1].append(roots(linked[np.ix_(at, at)], ids[at]))
+        return pa.table(dict(zip(("id", "near"), map(np.concatenate, found))))
+
+    return pair_blocks(_cells(vectors, BLOCK_VECTORS), "cell", F.col("id"), BLOCK_VECTORS,
+                       4 * BLOCK_VECTORS).groupBy("bundle").applyInArrow(
+        run, "id long, near long").distinct().transform(saved)
+
+
 def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     """One round of NN-descent: the vectors around each one meet, and lists keep their best."""
     backward = _best(graph, "near", NEIGHBOURS).select(
@@ -125,10 +152,14 @@ def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
                  "id", NEIGHBOURS).transform(saved)
 
 
-def _links(graph: DataFrame, vectors: DataFrame, similarity: float) -> DataFrame:
-    """Exact links among the vectors of each component: ``id``, ``n_links``, ``component``."""
+def _links(graph: DataFrame, joined: DataFrame, vectors: DataFrame,
+           similarity: float) -> DataFrame:
+    """Exact links among the vectors of each component: ``id``, ``n_links``, ``component``.
+
+    Components follow the lists of ``graph`` and the pairs in ``joined``.
+    """
     near = graph.where(F.col("s") >= similarity - 1e-9).select("id", "near")
-    members = connected_components(near).select(F.col("node").alias("id"),
+    members = connected_components(near.unionByName(joined)).select(F.col("node").alias("id"),
                                                 F.col("component").alias("part"))
 
     def run(table: pa.Table) -> pa.Table:
@@ -196,12 +227,13 @@ def near_duplicates(df: DataFrame, label: str = "label", id_column: str = "vec_i
     graph = _start(vectors).transform(saved)
     for _ in range(ROUNDS):
         graph = _refined(graph, vectors)
-    links = _links(graph, vectors, similarity)
+    joined = _cell_links(vectors, similarity)
+    links = _links(graph, joined, vectors, similarity)
     for _ in range(EXTRA_ROUNDS):
         if measured_recall(links, vectors, similarity) >= RECALL:
             break
         graph = _refined(graph, vectors)
-        links = _links(graph, vectors, similarity)
+        links = _links(graph, joined, vectors, similarity)
     component = F.coalesce("component", "id")
     return rows.select("id").join(links, "id", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -46,6 +46,15 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert embeddings.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_groups_of_copies_are_linked_to_each_other(spark):
+    one, other = [1.0, 0.0, 0.0], [0.95, math.sqrt(1 - 0.95 ** 2), 0.0]
+    df = spark.createDataFrame([(k, one if k < 7 else other, 1) for k in range(14)],
+                               "vec_id long, embedding array<double>, label int")
+    got = embeddings.near_duplicates(df).collect()
+    assert [(r.n_links, r.component_id) for r in got] == [(13, 0)] * 14
+    assert sum(r.kept for r in got) == 1
+
+
 def test_nearest_neighbours_equal_all_pairs(spark):
     table, df = _vectors(spark)
     ids, rows = _matrix(table)
