@@ -6,13 +6,17 @@ compared and each keeps its best. Links at or above the similarity join vectors
 
 A vector may have more such neighbours than its list holds: close copies of it fill the list and
 hide the links to other groups. All links between vectors in a cell are therefore followed as well,
-however many there are. Each component is then compared exactly, in blocks. A sample
-of vectors is then compared with every other one; while too few of their links were found, the
-graph is refined further.
+however many there are, in cells of so many sets of planes that any linked pair very likely shares
+one. Each component is then compared exactly, in blocks.
+
+That holds for rare pairs too, which a sample would hardly meet. A sample of vectors is still compared
+with every other one. While too few of their links were found, cells of twice the size follow, until
+each label is one cell and every pair has been compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +44,11 @@ NEIGHBOURS, OFFERED = 6, 2
 #: Sets of random planes, planes in a set at most, and vectors wanted in a cell between planes.
 STARTS, PLANES, CELL = 3, 21, 256
 
-#: Rounds of refinement before the first audit, and further ones it may ask for.
-ROUNDS, EXTRA_ROUNDS = 2, 4
+#: Rounds of refinement.
+ROUNDS = 2
 
-#: Vectors compared with all others to measure recall, and the recall asked for.
+#: Vectors compared with all others to measure recall, and the recall asked for. It is also the least
+#: chance that a linked pair has of sharing a cell.
 AUDITED, RECALL = 256, 0.995
 
 BLOCK_VECTORS = 1_024
@@ -58,7 +63,7 @@ def _unit(lists: pa.ChunkedArray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _sides(embedding: str) -> Column:
+def _sides(embedding: str, seed: int) -> Column:
     """For each set of planes, the side of every plane that a vector lies on, as bits."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -68,7 +73,7 @@ def _sides(embedding: str) -> Column:
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 rows = _unit(pa.chunked_array([lists.take(pa.array(at))]))
-                planes = np.random.default_rng(3).standard_normal((size, STARTS * PLANES))
+                planes = np.random.default_rng(seed).standard_normal((size, STARTS * PLANES))
                 bits = (rows @ planes > 0).reshape(len(at), STARTS, PLANES)
                 out[at] = bits @ (1 << np.arange(PLANES))
             yield pa.ListArray.from_arrays(
@@ -103,27 +108,41 @@ def _best(offers: DataFrame, by: str, keep: int) -> DataFrame:
         F.col("place") <= keep).drop("place")
 
 
-def _cells(vectors: DataFrame, wanted: int) -> DataFrame:
-    """Every vector with its ``cell`` of about ``wanted`` with the same label, for each set of planes."""
-    sizes = vectors.groupBy("label", "size").agg(F.greatest(F.lit(0), F.least(
+def _planes(vectors: DataFrame, wanted: int) -> DataFrame:
+    """For each label, the ``planes`` that cut it into cells of about ``wanted`` vectors."""
+    return vectors.groupBy("label", "size").agg(F.greatest(F.lit(0), F.least(
         F.lit(PLANES), F.ceil(F.log2(F.count("*") / wanted)))).cast("int").alias("planes"))
-    return (vectors.join(sizes, ["label", "size"])
-            .select("id", "v", "label", "size", "planes", F.posexplode(_sides("v")))
+
+
+def _cells(vectors: DataFrame, planes: DataFrame, seed: int = 3) -> DataFrame:
+    """Every vector with its ``cell`` among those of its label, for each of ``STARTS`` sets of planes."""
+    return (vectors.join(planes, ["label", "size"])
+            .select("id", "v", "label", "size", "planes", F.posexplode(_sides("v", seed)))
             .select("id", "v", F.xxhash64("label", "size", "pos", F.expr(
                 "col & (shiftleft(1L, planes) - 1)")).alias("cell")))
 
 
+def _sets_needed(planes: int, similarity: float) -> int:
+    """Sets of planes in which a pair of this similarity shares a cell with a chance of ``RECALL``."""
+    shared = (1 - math.acos(min(similarity, 1 - 1e-9)) / math.pi) ** planes
+    return 1 if shared >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - shared))
+
+
 def _start(vectors: DataFrame) -> DataFrame:
     """First neighbours, from cells of about ``CELL`` vectors with the same label."""
-    return _best(_offers(_cells(vectors, CELL), "cell", NEIGHBOURS)
+    return _best(_offers(_cells(vectors, _planes(vectors, CELL)), "cell", NEIGHBOURS)
                  .groupBy("id", "near").agg(F.max("s").alias("s")), "id", NEIGHBOURS)
 
 
-def _cell_links(vectors: DataFrame, similarity: float) -> DataFrame:
+def _cell_links(vectors: DataFrame, similarity: float, wanted: int) -> tuple[DataFrame, bool]:
     """What the links inside cells connect: ``id`` and ``near``, the smallest id it leads to there.
 
-    One row stands for all links of a vector in a block, so none is lost, however many it has.
+    One row stands for all links of a vector in a block, so none is lost, however many it has. Also
+    returns whether every label was a single cell, so that no pair was left out.
     """
+    planes = _planes(vectors, wanted).transform(saved)
+    most = planes.agg(F.max("planes")).first()[0] or 0
+    needed = F.array(*(F.lit(_sets_needed(p, similarity)) for p in range(most + 1)))
 
     def run(table: pa.Table) -> pa.Table:
         found = ([np.empty(0, np.int64)], [np.empty(0, np.int64)])
@@ -136,9 +155,14 @@ def _cell_links(vectors: DataFrame, similarity: float) -> DataFrame:
                 found[1].append(roots(linked[np.ix_(at, at)], ids[at]))
         return pa.table(dict(zip(("id", "near"), map(np.concatenate, found))))
 
-    return pair_blocks(_cells(vectors, BLOCK_VECTORS), "cell", F.col("id"), BLOCK_VECTORS,
-                       4 * BLOCK_VECTORS).groupBy("bundle").applyInArrow(
-        run, "id long, near long").distinct().transform(saved)
+    joined = None
+    for first in range(0, _sets_needed(most, similarity), STARTS):
+        # Labels with fewer planes need fewer sets, and one that is a single cell needs one pass.
+        cells = _cells(vectors, planes.where(needed[F.col("planes")] > first), wanted + first)
+        found = pair_blocks(cells, "cell", F.col("id"), BLOCK_VECTORS, 4 * BLOCK_VECTORS).groupBy(
+            "bundle").applyInArrow(run, "id long, near long")
+        joined = (found if joined is None else joined.unionByName(found)).distinct().transform(saved)
+    return joined, most == 0
 
 
 def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -181,32 +205,35 @@ def _links(graph: DataFrame, joined: DataFrame, vectors: DataFrame,
 
 
 def measured_recall(links: DataFrame, vectors: DataFrame, similarity: float,
-                    audited: int = AUDITED) -> float:
-    """Share found of the links that a sample of vectors has with all others."""
+                    audited: int = AUDITED) -> float | None:
+    """Share found of a vector's links, as the mean over those of a sample that have any.
+
+    Every vector counts alike, so a large component doesn't hide missing pairs. None if no vector
+    of the sample has a link.
+    """
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(audited).toArrow()
-    if not sample.num_rows:
-        return 1.0
-    queries = {}  # for each label and length of vector, at most ``audited`` rows in all
+    queries = {}  # for each length of vector, at most ``audited`` rows in all
     for size in set(sample["size"].to_pylist()):
         own = sample.filter(pc.equal(sample["size"], size))
         queries[size] = (_unit(own["v"]), own["label"].to_numpy(), own["id"].to_numpy())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = 0
             sizes = batch["size"].to_numpy()
             for size, (vectors_, labels, ids) in queries.items():
                 own = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 if own.num_rows:
                     alike = vectors_ @ _unit(pa.chunked_array([own["v"]])).T >= similarity
                     alike &= labels[:, None] == own["label"].to_numpy()
-                    total += int((alike & (ids[:, None] != own["id"].to_numpy())).sum())
-            yield pa.record_batch({"n": pa.array([total], pa.int64())})
+                    alike &= ids[:, None] != own["id"].to_numpy()
+                    yield pa.record_batch({"id": pa.array(ids), "n": pa.array(alike.sum(axis=1))})
 
-    true = vectors.mapInArrow(run, "n long").agg(F.sum("n")).first()[0]
-    ids = [int(i) for i in sample["id"].to_pylist()]
-    found = links.where(F.col("id").isin(ids)).agg(F.sum("n_links")).first()[0] or 0
-    return found / true if true else 1.0
+    true = {r.id: r.n for r in vectors.mapInArrow(run, "id long, n long").groupBy("id").agg(
+        F.sum("n").alias("n")).where("n > 0").collect()}
+    if not true:
+        return None
+    found = {r.id: r.n_links for r in links.where(F.col("id").isin(list(true))).collect()}
+    return sum(min(1.0, found.get(k, 0) / n) for k, n in true.items()) / len(true)
 
 
 def near_duplicates(df: DataFrame, label: str = "label", id_column: str = "vec_id",
@@ -227,12 +254,16 @@ def near_duplicates(df: DataFrame, label: str = "label", id_column: str = "vec_i
     graph = _start(vectors).transform(saved)
     for _ in range(ROUNDS):
         graph = _refined(graph, vectors)
-    joined = _cell_links(vectors, similarity)
+    wanted = BLOCK_VECTORS
+    joined, whole = _cell_links(vectors, similarity, wanted)
     links = _links(graph, joined, vectors, similarity)
-    for _ in range(EXTRA_ROUNDS):
-        if measured_recall(links, vectors, similarity) >= RECALL:
+    while not whole:
+        recall = measured_recall(links, vectors, similarity)
+        if recall is None or recall >= RECALL:
             break
-        graph = _refined(graph, vectors)
+        wanted *= 2
+        more, whole = _cell_links(vectors, similarity, wanted)
+        joined = joined.unionByName(more)
         links = _links(graph, joined, vectors, similarity)
     component = F.coalesce("component", "id")
     return rows.select("id").join(links, "id", "left").select(

@@ -55,6 +55,20 @@ def test_groups_of_copies_are_linked_to_each_other(spark):
     assert sum(r.kept for r in got) == 1
 
 
+def test_rare_pairs_in_a_large_label_are_found(spark):
+    pick = np.random.default_rng(5)
+    rows = pick.standard_normal((6_000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    aside = rows[300:600] - (rows[300:600] * rows[:300]).sum(axis=1, keepdims=True) * rows[:300]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows[300:600] = 0.94 * rows[:300] + math.sqrt(1 - 0.94 ** 2) * aside
+    df = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(rows)],
+                               "vec_id long, embedding array<double>, label int")
+    linked = embeddings.near_duplicates(df).where("n_links > 0").collect()
+    assert all(r.n_links == 1 and r.component_id == r.vec_id % 300 for r in linked)
+    assert len(linked) >= 0.99 * 600
+
+
 def test_nearest_neighbours_equal_all_pairs(spark):
     table, df = _vectors(spark)
     ids, rows = _matrix(table)
