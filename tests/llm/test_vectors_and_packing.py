@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -87,6 +88,14 @@ def test_nearest_neighbours_equal_all_pairs(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_sources_are_spread_as_evenly_as_possible():
+    documents = ([(10, "a", None)] * 10 + [(10, "b", None)] * 25 + [(50, None, None)] * 13)
+    placed = packing.pack_shard(documents, 100)
+    held = Counter((bin_, source) for (bin_, _), (_, source, _) in zip(placed, documents))
+    assert max(n for (_, source), n in held.items() if source == "a") == 1
+    assert max(n for (_, source), n in held.items() if source == "b") <= 3
+
+
 def test_packed_documents_fit_and_do_not_conflict(spark):
     pick = np.random.default_rng(3)
     rows = [(k, int(pick.integers(0, 400)), f"s{k % 40}" if k % 3 else "hot", int(k % 50 if k < 200 else k))
