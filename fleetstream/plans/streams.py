@@ -12,17 +12,19 @@ with ``availableNow`` and return a batch read of the output.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream import schemas
 from fleetstream.schemas import LOCATION_TOPIC, SENSOR_TOPIC, STATS_SCHEMA_ID, STATS_TOPIC
 from fleetstream.functions.timefmt import stream_label
 from fleetstream.functions.usage import STREAM_RULES, TABLE_RULES
-from fleetstream.operators.joins import salted_pairs
+from fleetstream.operators.joins import flat
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.windows import FIVE_MINUTES, TEN_MINUTES
 from fleetstream.plans.locations import (DETAILED_COLUMNS, latest_table, newest_descriptions,
@@ -35,10 +37,11 @@ from fleetstream.sinks.tables import LoadPartitionedAppendTable
 from fleetstream.sources import logs
 from fleetstream.sources.frames import LOCATION_READER_SCHEMA, SENSOR_READER_SCHEMA, decode_frames
 from fleetstream.sources.offsets import StartOffsets
-from fleetstream.streaming.sources import log_glob, log_partitions, stream_log
+from fleetstream.streaming.pairs import PairJoin
+from fleetstream.streaming.sources import log_glob, log_partitions, stream_log, stream_logs
 from fleetstream.streaming.state import BatchState, read_loads, write_load
 from fleetstream.streaming.watermarks import to_timedelta, watermark_delay
-from fleetstream.streaming.windowed import Sink, WindowedAggregate, run_available
+from fleetstream.streaming.windowed import Sink, WindowedAggregate, run_available, run_on
 
 #: Load id of the windows emitted when a bounded replay reaches its end.
 DRAIN_LOAD = 1 << 30
@@ -344,23 +347,29 @@ def description_running_counts(spark: SparkSession, data_dir: str, work: str | N
 
 # --- continuous joins ----------------------------------------------------------
 
-#: Join keys per vehicle in stream-stream joins (see ``salted_pairs``).
-JOIN_SALTS = 8
+def _joined_logs(spark: SparkSession, positions: str, descriptions: str,
+                 max_files: int | None = None) -> DataFrame:
+    return stream_logs(spark, {logs.POSITION_LOG: positions, logs.DESCRIPTION_LOG: descriptions},
+                       max_files)
 
 
-def _pair_stream(spark: SparkSession, positions: str, descriptions: str,
-                 max_files: int | None = None, salts: int = JOIN_SALTS) -> DataFrame:
-    """The unbounded stream-stream join of positions and descriptions.
+def _history(where: str) -> LoadPartitionedAppendTable:
+    return LoadPartitionedAppendTable(name_for("location_detailed", where), where,
+                                      schemas.LOCATION_DETAILED, "vehicle_id", 5)
 
-    Both sides are kept in Spark's state store with no time bound, so a new
-    record on either side meets every earlier record on the other. The join
-    is salted: a busy vehicle's positions spread over ``salts`` state
-    partitions instead of one.
-    """
-    p = stream_log(spark, positions, logs.POSITION_LOG, max_files).dropDuplicates(["partition", "offset"])
-    d = stream_log(spark, descriptions, logs.DESCRIPTION_LOG, max_files).dropDuplicates(
-        ["partition", "offset"])
-    return salted_pairs(p, d, salts)
+
+def _append_pairs(table: LoadPartitionedAppendTable, work: str) -> Callable[[DataFrame, int], None]:
+    """A step that joins a micro-batch to all earlier records and appends its pairs to ``table``."""
+    join = PairJoin(f"{work}/joined")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.write_load(flat(join.pairs(batch, batch_id)), batch_id, required=DETAILED_COLUMNS)
+        finally:
+            batch.unpersist()
+
+    return process
 
 
 def run_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str,
@@ -370,22 +379,28 @@ def run_location_detailed(spark: SparkSession, positions: str, descriptions: str
     A run's pairs appear in the table when the whole run has succeeded. A null in a required column
     fails the run, and the table gains no rows.
     """
-    table, staged = (LoadPartitionedAppendTable(name_for("location_detailed", where), where,
-                                                schemas.LOCATION_DETAILED, "vehicle_id", 5)
-                     for where in (f"{work}/table", f"{work}/staged"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("vehicle_id", F.col("location.latitude").alias("latitude"),
-                            F.col("location.longitude").alias("longitude"),
-                            "driver_name", "license_plate")
-        staged.write_load(rows, batch_id, required=DETAILED_COLUMNS)
-
-    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
-                  f"{work}/checkpoint")
+    table, staged = _history(f"{work}/table"), _history(f"{work}/staged")
+    run_available(_joined_logs(spark, positions, descriptions, max_files),
+                  _append_pairs(staged, work), f"{work}/checkpoint")
     table.publish(spark, staged)
     return table.read(spark)
 
 
+def follow_location_detailed(spark: SparkSession, positions: str, descriptions: str, work: str,
+                             every: str = "10 seconds", max_files: int | None = None
+                             ) -> tuple[StreamingQuery, LoadPartitionedAppendTable]:
+    """Keep the history up to date until the returned query is stopped.
+
+    The table gains each micro-batch's pairs at once or, if a required column is null, not at all;
+    the query then ends with that error. Started again with the same ``work``, it goes on where it
+    stopped.
+    """
+    table = _history(f"{work}/table")
+    table.create_if_absent(spark)
+    return run_on(_joined_logs(spark, positions, descriptions, max_files),
+                  _append_pairs(table, work), f"{work}/checkpoint", every), table
+
+
 def location_detailed_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Replay both logs as streams into the enriched history; return the table."""
     return run_location_detailed(spark, log_glob(data_dir, logs.POSITION_LOG),
@@ -456,8 +471,6 @@ FROM (SELECT DISTINCT * FROM vehicle_descriptions)
 
 # --- numbering on a stream -------------------------------------------------------
 
-NUMBERED_COLUMNS = ["number", "event_time", "vehicle_id", "latitude", "longitude",
-                    "driver_name", "license_plate"]
 PAIR_ORDER_COLUMNS = ["event_time", "p_partition", "p_offset", "d_partition", "d_offset"]
 PENDING = T.StructType([
     T.StructField("event_time", T.TimestampType()),
@@ -471,12 +484,13 @@ PENDING = T.StructType([
     T.StructField("d_partition", T.IntegerType()),
     T.StructField("d_offset", T.LongType()),
 ])
+NUMBERED = T.StructType([T.StructField("number", T.LongType()), *PENDING.fields[:6]])
 PROGRESS = T.StructType([
     T.StructField("released", T.LongType()),
     T.StructField("release_point", T.TimestampType()),
 ])
 SIDE_MARKS = T.StructType([
-    T.StructField("side", T.StringType()),
+    T.StructField("log", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("newest", T.TimestampType()),
 ])
@@ -486,7 +500,7 @@ def _release(rows: DataFrame, released: int, out: str, load: int) -> int:
     """Number ``rows`` after the ``released`` rows already numbered; write them as one load."""
     numbered = number_rows(rows, PAIR_ORDER_COLUMNS)
     numbered = numbered.withColumn("number", F.col("number") + F.lit(released))
-    write_load(numbered.select(*NUMBERED_COLUMNS), out, load)
+    write_load(numbered.select(*NUMBERED.fieldNames()), out, load)
     return rows.count()
 
 
@@ -503,9 +517,10 @@ def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str
     """
     state = BatchState(f"{work}/state")
     out, late = f"{work}/out", f"{work}/late"
-    expected = {(side, p) for side, path, log in (("p", positions, logs.POSITION_LOG),
-                                                  ("d", descriptions, logs.DESCRIPTION_LOG))
+    expected = {(log, p) for path, log in ((positions, logs.POSITION_LOG),
+                                           (descriptions, logs.DESCRIPTION_LOG))
                 for p in log_partitions(spark, path, log)}
+    join = PairJoin(f"{work}/joined")
 
     def progress(before: int) -> tuple[int, object]:
         row = state.read(spark, "progress", PROGRESS, before).first()
@@ -514,22 +529,18 @@ def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str
     def process(batch: DataFrame, batch_id: int) -> None:
         released, release_point = progress(batch_id)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = batch.select(F.greatest("p_rowtime", "d_rowtime").alias("event_time"), "vehicle_id",
-                            F.col("location.latitude").alias("latitude"),
-                            F.col("location.longitude").alias("longitude"),
-                            "driver_name", "license_plate",
-                            "p_partition", "p_offset", "d_partition", "d_offset")
+        rows = join.pairs(batch, batch_id).select(
+            F.greatest("p_rowtime", "d_rowtime").alias("event_time"), "vehicle_id",
+            F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude"),
+            "driver_name", "license_plate", "p_partition", "p_offset", "d_partition", "d_offset")
         if release_point is not None:
             write_load(rows.filter(F.col("event_time") <= F.lit(release_point)), late, batch_id)
             rows = rows.filter(F.col("event_time") > F.lit(release_point))
-        marks = state.read(spark, "sides", SIDE_MARKS, batch_id)
-        for side in "pd":
-            marks = marks.unionByName(batch.select(
-                F.lit(side).alias("side"), F.col(f"{side}_partition").alias("partition"),
-                F.col(f"{side}_rowtime").alias("newest")))
-        # One row per log partition.
-        newest = {(r.side, r.partition): r.newest for r in
-                  marks.groupBy("side", "partition").agg(F.max("newest").alias("newest")).collect()}
+        # One row per log partition, whether or not its records found a partner.
+        marks = state.read(spark, "sides", SIDE_MARKS, batch_id).unionByName(
+            batch.select("log", "partition", F.col("rowtime").alias("newest")))
+        newest = {(r.log, r.partition): r.newest for r in
+                  marks.groupBy("log", "partition").agg(F.max("newest").alias("newest")).collect()}
         pending = state.read(spark, "pending", PENDING, batch_id).unionByName(rows)
         pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
         left = pending
@@ -548,7 +559,7 @@ def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str
         pending.unpersist()
         batch.unpersist()
 
-    run_available(_pair_stream(spark, positions, descriptions, max_files), process,
+    run_available(_joined_logs(spark, positions, descriptions, max_files), process,
                   f"{work}/checkpoint")
     if drain:
         last = state.latest_version(spark, "pending")
@@ -556,7 +567,7 @@ def run_row_number_stream(spark: SparkSession, positions: str, descriptions: str
             released = progress(last + 1)[0]
             rest = state.read(spark, "pending", PENDING, last + 1)
             _release(rest, released, out, DRAIN_LOAD)
-    return read_loads(spark, out).select(*NUMBERED_COLUMNS)
+    return read_loads(spark, out, NUMBERED).select(*NUMBERED.fieldNames())
 
 
 def row_number_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ ordering value that decides which row is newest. The current table is the
 newest row per key over all loads. Writing a load again overwrites only its
 own partition, so a repeated load (a replayed micro-batch) changes nothing.
 Because the change log is bucketed on the key, the snapshot is computed
-bucket by bucket without a shuffle.
+bucket by bucket without a shuffle. Before a load is written, earlier ones
+are folded into one if there are many (``fold_loads``), so a snapshot reads
+a bounded number of them however long a job has run.
 
 Spark's Parquet tables accept nulls in NOT NULL columns, so required columns
 are checked in the write itself: a null raises an error inside the job,
@@ -20,6 +22,7 @@ the job fails, and the commit protocol leaves the target without new files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +87,34 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+#: Loads that a keyed table keeps apart before it folds them into one.
+MOST_LOADS = 32
+
+
+def load_ids(spark: SparkSession, table: str) -> list[int]:
+    """The loads of ``table`` in ascending order; folded ones have negative ids."""
+    return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
+def fold_loads(spark: SparkSession, table: str, merge: Callable[[DataFrame], DataFrame], before: int,
+               most: int = MOST_LOADS) -> None:
+    """Replace the loads of ``table`` before load ``before`` by one, if there are over ``most``.
+
+    ``merge`` reduces their rows without changing what the table shows. The folded load is added
+    first, then the others leave the catalog, so a reader sees the same rows at any moment. Their
+    files stay, for readers that already use them; delete them once no query started before the
+    fold is running. The newest load stays as it is, since it carries the numbering on.
+    """
+    loads = [n for n in load_ids(spark, table) if n < before][:-1]
+    if len(loads) < most:
+        return
+    rows = spark.table(table).where(F.col(LOAD_COLUMN).isin(loads)).drop(LOAD_COLUMN)
+    folded = merge(rows).select(*rows.columns, F.lit(min(loads[0], 0) - 1).alias(LOAD_COLUMN))
+    folded.write.insertInto(table)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(
+        f"PARTITION (`{LOAD_COLUMN}` = {n})" for n in loads))
+
+
 @dataclass
 class AppendTable:
     """An append-only table hash-bucketed on ``key``."""
@@ -189,11 +220,15 @@ class UpsertTable:
                          order.cast(self.order).alias(ORDER_COLUMN))
         if required:
             rows = require_not_null(rows, required, self.name)
-        newest = (rows.groupBy(self.key)
-                      .agg(F.max_by(F.struct(*[c for c in fields if c != self.key],
-                                             ORDER_COLUMN), F.col(ORDER_COLUMN)).alias("_v"))
-                      .select(self.key, "_v.*"))
-        overwrite_load(newest.select(*fields, ORDER_COLUMN), self.name, load_id)
+        fold_loads(spark, self.name, self._newest, load_id)
+        overwrite_load(self._newest(rows).select(*fields, ORDER_COLUMN), self.name, load_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """The newest row per key, with its order value."""
+        values = [f.name for f in self.schema.fields if f.name != self.key]
+        return (rows.groupBy(self.key)
+                    .agg(F.max_by(F.struct(*values, ORDER_COLUMN), F.col(ORDER_COLUMN)).alias("_v"))
+                    .select(self.key, "_v.*"))
 
     def snapshot(self, spark: SparkSession) -> DataFrame:
         """Current rows: the newest row per key over all loads."""
@@ -208,18 +243,12 @@ class UpsertTable:
     def compact(self, spark: SparkSession, location: str, name: str | None = None) -> "UpsertTable":
         """Write the current rows, with their order values, as the only load of a new table.
 
-        A long-running upsert job adds one load per micro-batch; compacting
-        bounds the loads a snapshot reads. The new table lives in a fresh
-        folder, never the one being read, and continues the load numbering,
-        so later loads still win over compacted rows.
+        The new table lives in a fresh folder, without the files of folded
+        loads, and continues the load numbering, so later loads still win
+        over compacted rows.
         """
         fields = [f.name for f in self.schema.fields]
-        log = spark.table(self.name)
-        current = (log.groupBy(self.key)
-                      .agg(F.max_by(F.struct(*[c for c in fields if c != self.key], ORDER_COLUMN),
-                                    F.col(ORDER_COLUMN)).alias("_v"))
-                      .select(self.key, "_v.*")
-                      .select(*fields, ORDER_COLUMN))
+        current = self._newest(spark.table(self.name)).select(*fields, ORDER_COLUMN)
         target = UpsertTable(name or f"{self.name}_c{uuid.uuid4().hex[:8]}", location, self.schema,
                              self.key, self.order, self.buckets)
         target.create_if_absent(spark)
@@ -229,6 +258,49 @@ class UpsertTable:
     def next_load_id(self, spark: SparkSession) -> int:
         """One more than the greatest load written so far (0 for a new table)."""
         self.create_if_absent(spark)
-        parts = spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        ids = [int(r[0].split("=", 1)[1]) for r in parts]
-        return max(ids) + 1 if ids else 0
+        return max([-1, *load_ids(spark, self.name)]) + 1
+
+
+@dataclass
+class NewestTable:
+    """A table keyed on ``key`` whose other columns each keep the greatest value they were given.
+
+    With structs that start with a record's place in its log, every column holds the newest record
+    of a log of its own. A load needs one row per key. It shows up whole or not at all.
+    """
+
+    name: str
+    location: str
+    schema: T.StructType
+    key: str
+    buckets: int
+
+    def create_if_absent(self, spark: SparkSession) -> None:
+        if spark.catalog.tableExists(self.name):
+            return
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(self.schema)}, `{LOAD_COLUMN}` bigint) "
+            f"USING parquet PARTITIONED BY (`{LOAD_COLUMN}`) "
+            f"CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{_quote(self.location)}'")
+        _recover_loads(spark, self.name)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(
+            *(F.max(f.name).alias(f.name) for f in self.schema.fields if f.name != self.key))
+
+    def add(self, rows: DataFrame, load_id: int) -> None:
+        """Write one load, replacing an earlier attempt at it."""
+        spark = rows.sparkSession
+        self.create_if_absent(spark)
+        fold_loads(spark, self.name, self._merged, load_id)
+        overwrite_load(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]),
+                       self.name, load_id)
+
+    def snapshot(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Current rows, or those that the loads before ``before`` gave."""
+        self.create_if_absent(spark)
+        log = spark.table(self.name)
+        if before is not None:
+            log = log.where(F.col(LOAD_COLUMN) < before)
+        return self._merged(log.drop(LOAD_COLUMN)).select(*self.schema.fieldNames())

@@ -31,6 +31,10 @@ class StartOffsets:
                 return None
             raise
 
+    def recorded(self, spark: SparkSession) -> bool:
+        """Whether the reader has started before."""
+        return self._saved(spark) is not None
+
     def load_or_record(self, log: DataFrame, seed: dict[int, int] | None = None) -> DataFrame:
         """The saved start offsets; on first start, record them (or ``seed``)."""
         spark = log.sparkSession

@@ -8,7 +8,10 @@ root of partition folders, which a single file cannot be.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstream.sources.logs import LOG_SCHEMAS
 
@@ -34,3 +37,20 @@ def stream_log(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_logs(spark: SparkSession, paths: dict[str, str],
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Several logs, given by name and path, as one stream; ``log`` names each record's own.
+
+    A column that a log lacks is null. One micro-batch can hold records of all of them, so they share
+    one checkpoint.
+    """
+    streams = [stream_log(spark, path, name, max_files_per_trigger).withColumn("log", F.lit(name))
+               for name, path in paths.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+
+
+def of_log(batch: DataFrame, name: str) -> DataFrame:
+    """The records of one log in a micro-batch of ``stream_logs``, with that log's columns."""
+    return batch.where(F.col("log") == name).select(*LOG_SCHEMAS[name].fieldNames())

@@ -14,6 +14,7 @@ checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,16 @@ def write_load(df: DataFrame, path: str, load: int, partition_by: list[str] | No
        .partitionBy("load", *(partition_by or [])).parquet(path))
 
 
+def read_filed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything written to ``path``, with its partition columns; empty before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_loads(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """All loads written to ``path``, without the load column."""
     reader = spark.read

@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.windows import with_window
@@ -147,3 +148,10 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
                    .option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def run_on(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+           every: str) -> StreamingQuery:
+    """Keep processing what the source gains, a micro-batch at most ``every`` interval, until stopped."""
+    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+                  .trigger(processingTime=every).start())
