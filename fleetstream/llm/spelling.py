@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm.batches import text_slices
-from fleetstream.llm.storage import saved
+from fleetstream.llm.storage import saved, stored
 
 #: Letters and occurrences that a word needs to be compared.
 LETTERS, OCCURRENCES = 5, 3
@@ -92,83 +93,74 @@ def _depths(most: int) -> list[int]:
     return out
 
 
-def _node(prefix: Column, mirrored: Column | str) -> Column:
-    """The number of the node that a prefix leads to, among the words or among their mirror images."""
-    return F.xxhash64(prefix, mirrored)
+def _read_both_ways(word: str) -> Column:
+    """A word as the trie holds it: from its first letter and, apart from those, from its last."""
+    return F.array(F.concat(F.lit(">"), F.col(word)), F.concat(F.lit("<"), F.reverse(word)))
 
 
 def _paths(words: DataFrame) -> DataFrame:
-    """Every edge on the path of every word, in both directions: where it starts and what it reads."""
-    both = words.select("word", F.explode(F.array(F.lit(False), F.lit(True))).alias("mirrored")).select(
-        F.when(F.col("mirrored"), F.reverse("word")).otherwise(F.col("word")).alias("word"), "mirrored")
-    depths = _depths(words.agg(F.max(F.length("word"))).first()[0] or 0)
-    ends = F.array(*map(F.lit, [*depths[1:], depths[-1] + 1]))
-    steps = F.filter(F.arrays_zip(F.array(*map(F.lit, depths)).alias("at"), ends.alias("next")),
-                     lambda step: step["at"] < F.length("word"))
-    return both.select("word", "mirrored", F.inline(steps)).withColumn(
-        "node", _node(F.expr("left(word, at)"), "mirrored")).withColumn(
-        "read", F.expr("substring(word, at + 1, next - at)"))
+    """Every edge on the way of every word, in both directions: its ``node`` and the letters it reads."""
+    depths = _depths(1 + (words.agg(F.max(F.length("word"))).first()[0] or 0))
+    steps = F.arrays_zip(F.array(*map(F.lit, depths)).alias("at"),
+                         F.array(*map(F.lit, [*depths[1:], depths[-1] + 1])).alias("next"))
+    return words.select(F.explode(_read_both_ways("word")).alias("word")).select(
+        "word", F.inline(F.filter(steps, lambda step: step["at"] < F.length("word")))).select(
+        "word", "at", "next", F.xxhash64(F.expr("left(word, at)")).alias("node"),
+        F.expr("substring(word, at + 1, next - at)").alias("own"))
 
 
-def _part(start: Column | str, size: Column | int) -> Column:
-    return F.substring(F.col("word"), start + 1, size if isinstance(size, Column) else F.lit(size))
-
-
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """All pairs ``word``, ``near`` that differ by one inserted, deleted or replaced letter.
 
-    Each pair comes in both directions. ``words`` has one row for each ``word``.
+    Each pair comes in both directions. ``words`` has one row for each ``word``. ``keep`` stores a table
+    that is used more than once.
     """
-    paths = _paths(words).transform(saved)
-    edges = paths.select("node", "read", _node(F.concat(F.expr("left(word, at)"), "read"), "mirrored")
-                         .alias("child"), F.left("read", F.lit(1)).alias("first")).distinct().transform(saved)
+    paths = _paths(words)
+    edges = keep(paths.select(F.col("node").alias("from"), F.col("own").alias("read"), F.xxhash64(
+        F.expr("left(word, at + length(own))")).alias("to")).distinct(), "edges")
     # The edit lies on an edge that ends in the second half of the word. Of two words of equal length
     # one finds the other, and of two others the longer finds the shorter.
-    starts = paths.where(F.col("next") >= F.floor(F.length("word") / 2)).select(
-        "word", "mirrored", "at", "node", F.col("read").alias("own"))
-    size = F.length("read")
-    edited = F.array(
-        F.when((F.length("own") == size) & (F.col("read") > F.col("own"))
-               & (F.levenshtein("own", "read", 1) == 1), F.col("at") + size),
-        F.when((F.length("word") > F.col("at") + size)
-               & (F.levenshtein(_part(F.col("at"), size + 1), F.col("read"), 1) == 1),
-               F.col("at") + size + 1))
-    states = starts.join(edges, "node").select(
-        "word", "mirrored", F.col("child").alias("node"), F.explode(edited).alias("at")).where(
-        "at IS NOT NULL")
+    behind = paths.where(F.col("next") > F.floor((F.length("word") - 1) / 2)).drop("next")
+    edited = F.expr("""array(
+        IF(length(own) = length(read) AND read > own AND levenshtein(own, read, 1) = 1,
+           at + length(read), NULL),
+        IF(length(word) > at + length(read)
+             AND levenshtein(substring(word, at + 1, length(read) + 1), read, 1) = 1,
+           at + length(read) + 1, NULL))""")
+    states = behind.join(edges, F.col("node") == F.col("from")).select(
+        "word", F.col("to").alias("node"), F.explode(edited).alias("at")).where("at IS NOT NULL")
     found = None
     while True:
-        states = states.distinct().transform(saved)
-        whole = states.where(F.col("at") == F.length("word")).select("word", "mirrored", "node")
+        states = keep(states, "states")
+        whole = states.where(F.col("at") == F.length("word")).select("word", "node")
         found = whole if found is None else found.unionByName(whole)
-        open_ = states.where(F.col("at") < F.length("word"))
-        if open_.isEmpty():
+        states = states.where(F.col("at") < F.length("word"))
+        if states.isEmpty():
             break
-        states = open_.withColumn("first", _part(F.col("at"), 1)).join(edges, ["node", "first"]).where(
-            _part(F.col("at"), size) == F.col("read")).select(
-            "word", "mirrored", F.col("child").alias("node"), (F.col("at") + size).alias("at"))
-    ends = words.select(F.col("word").alias("near"), F.explode(F.array(F.lit(False), F.lit(True)))
-                        .alias("mirrored")).withColumn("node", F.when(
-                            F.col("mirrored"), _node(F.reverse("near"), "mirrored")).otherwise(
-                            _node(F.col("near"), "mirrored")))
-    pairs = found.join(ends, ["node", "mirrored"]).select(
-        F.when(F.col("mirrored"), F.reverse("word")).otherwise(F.col("word")).alias("word"), "near")
+        states = states.join(edges, (F.col("node") == F.col("from")) & F.expr(
+            "substring(word, at + 1, 1) = left(read, 1)")).where(
+            "substring(word, at + 1, length(read)) = read").select(
+            "word", F.col("to").alias("node"), F.expr("at + length(read)").alias("at"))
+    ends = words.select(F.col("word").alias("near"), F.explode(_read_both_ways("word")).alias("way")).select(
+        "near", F.xxhash64("way").alias("node"))
+    letters = F.expr("substring(word, 2)")
+    pairs = found.join(ends, "node").select(
+        F.when(F.col("word").startswith("<"), F.reverse(letters)).otherwise(letters).alias("word"), "near")
     # Nodes are known by hash, so what was found is compared itself.
     pairs = pairs.where(F.levenshtein("word", "near", 1) == 1)
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))
-                             ).distinct()
+    return pairs.select(F.inline(F.expr(
+        "array(struct(word, near), struct(near AS word, word AS near))"))).distinct()
 
 
-def _with_roots(forms: DataFrame) -> DataFrame:
+def _with_roots(forms: DataFrame, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Add ``root``, where following ``form`` from each word ends. Each pass doubles the steps made."""
-    steps = forms.select("word", F.coalesce("form", "word").alias("root")).transform(saved)
+    steps = keep(forms.where("form IS NOT NULL").select("word", F.col("form").alias("root")), "roots")
     while True:
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        steps = steps.join(further, "root").select(
-            "word", F.col("next").alias("root"), (F.col("next") != F.col("root")).alias("moved")).transform(saved)
-        if steps.where("moved").isEmpty():
-            return forms.join(steps.drop("moved"), "word")
-        steps = steps.drop("moved")
+        moved = keep(steps.join(further, "root", "left"), "roots")
+        steps = moved.select("word", F.coalesce("next", "root").alias("root"))
+        if moved.where("next IS NOT NULL").isEmpty():
+            return forms.join(steps, "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def spelling_variants(df: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -182,17 +174,22 @@ def spelling_variants(df: DataFrame, id_column: str = "doc_id", text: str = "tex
     without one), ``n`` (occurrences), ``n_near`` (near words) and ``form_n``. Rows with a null id or
     text have no words; repeated rows count again. An empty table gives no rows.
     """
-    words = word_counts(df, id_column, text).where(
-        (F.length("word") >= letters) & (F.col("n") >= occurrences)).transform(saved)
-    counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    best = near_words(words).join(counts, "near").groupBy("word").agg(
-        F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
-    joined = words.join(best, "word", "left").withColumn("form_n", -F.col("best.col1"))
-    known = F.col("form_n") >= FORM_RATIO * F.col("n")
-    forms = joined.select("word", F.when(known, F.col("best.near")).alias("form"), "n",
-                          F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-                          F.when(known, F.col("form_n")).alias("form_n")).transform(saved)
-    return _with_roots(forms).select("word", "form", "root", "n", "n_near", "form_n")
+    with ExitStack() as tables:
+        def keep(table: DataFrame, label: str) -> DataFrame:
+            return tables.enter_context(stored(table, label))
+
+        words = keep(word_counts(df, id_column, text).where(
+            (F.length("word") >= letters) & (F.col("n") >= occurrences)), "words")
+        counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
+        best = near_words(words, keep).join(counts, "near").groupBy("word").agg(
+            F.count("*").alias("n_near"),
+            F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
+        known = -F.col("best.less") >= FORM_RATIO * F.col("n")
+        forms = keep(words.join(best, "word", "left").select(
+            "word", F.when(known, F.col("best.near")).alias("form"), "n",
+            F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+            F.when(known, -F.col("best.less")).alias("form_n")), "forms")
+        return saved(_with_roots(forms, keep).select("word", "form", "root", "n", "n_near", "form_n"))
 
 
 def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
