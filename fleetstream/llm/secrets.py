@@ -161,17 +161,19 @@ def find_secrets(df: DataFrame, text: str = "text", into: str = "spans") -> Data
     return df.withColumn(into, column_step(run, "array<struct<kind:string,start:int,end:int>>", F.col(text)))
 
 
+def _written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, all spans, and a digest of the fixed kinds."""
-    def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    spans = F.col("spans")
     return find_secrets(documents).select(
-        "doc_id",
-        *(F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for kind in KINDS),
-        F.sha2(written(F.filter(spans, lambda s: s["kind"] != LIKELY)), 256).alias("base_sha256"),
-        written(spans).alias("spans"))
+        "doc_id", *(_count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_written(F.filter("spans", lambda s: s["kind"] != LIKELY)), 256).alias("base_sha256"),
+        _written(F.col("spans")).alias("spans"))
