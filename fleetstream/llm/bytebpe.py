@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstream.llm.batches import column_step, gather, list_array, text_slices
 
@@ -31,8 +32,8 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 #: be encoded apart, and frequent ones only once.
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
-#: Token ids that a task remembers for chunks it has met before it starts anew.
-REMEMBERED_IDS = 2_000_000
+#: Chunks that a task remembers, and characters in them, before it starts anew.
+REMEMBERED_CHUNKS, REMEMBERED_CHARACTERS = 400_000, 8_000_000
 
 
 def rank_file() -> str:
@@ -106,6 +107,7 @@ class _Chunks:
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
+        self.characters = 0
         self.ids, self.starts, self.lengths = array("i"), array("q"), array("q")
 
     def learn(self, chunks: list[str]) -> None:
@@ -114,11 +116,12 @@ class _Chunks:
         self.starts.extend((len(self.ids) + np.cumsum(lengths) - lengths).tolist())
         self.lengths.extend(lengths.tolist())
         self.ids.extend(found.ids)
+        self.characters += sum(map(len, chunks))
         for chunk in chunks:
             self.index[chunk] = len(self.index)
 
     def encode(self, texts: list[str]) -> pa.Array:
-        if len(self.ids) > REMEMBERED_IDS:
+        if len(self.index) > REMEMBERED_CHUNKS or self.characters > REMEMBERED_CHARACTERS:
             self.forget()
         per_text = [_CHUNK.findall(text) for text in texts]
         new = [c for c in {c for chunks in per_text for c in chunks} if c not in self.index]
@@ -156,22 +159,55 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids",
     table = df.sparkSession.sparkContext.broadcast(_token_table(read_ranks(ranks_path)))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        blob, starts, lengths = table.value
         for lists in batches:
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            tokens = lists.flatten().to_numpy(zero_copy_only=False)
-            sizes = np.concatenate([[0], np.cumsum(lengths[tokens])])
-            offsets = sizes[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-            out = np.empty(sizes[-1], np.uint8)
-            for k in range(0, len(tokens), 1 << 18):
-                some = tokens[k:k + (1 << 18)]
-                out[sizes[k]:sizes[k + len(some)]] = blob[gather(starts[some], lengths[some])]
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [
-                None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out)])
+            yield _joined_bytes(lists, table.value)
 
     return df.withColumn(into, column_step(run, "binary", F.col(ids)))
 
 
+def _joined_bytes(lists: pa.Array, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Array:
+    """The bytes of each list of token ids."""
+    blob, starts, lengths = table
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    tokens = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = np.concatenate([[0], np.cumsum(lengths[tokens])])
+    offsets = sizes[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
+    out = np.empty(sizes[-1], np.uint8)
+    for k in range(0, len(tokens), 1 << 18):
+        some = tokens[k:k + (1 << 18)]
+        out[sizes[k]:sizes[k + len(some)]] = blob[gather(starts[some], lengths[some])]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out)])
+
+
+def encode_and_decode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids",
+                      into: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one step, which replaces ``text`` by ``ids`` and ``into``.
+
+    Rows travel in slices of bounded size, so long texts and their tokens never pile up in a task.
+    """
+    ranks = read_ranks(ranks_path)
+    shared = df.sparkSession.sparkContext.broadcast((tokenizer_json(ranks), _token_table(ranks)))
+    fields = df.drop(text, ids, into).schema.fields
+    kept = [f.name for f in fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        definition, table = shared.value
+        known = _Chunks(definition)
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch[text]):
+                found = known.encode(texts.fill_null("").to_pylist())
+                rest = batch.slice(at, len(texts)).select(kept)
+                at += len(texts)
+                yield pa.record_batch([*rest.columns, found, _joined_bytes(found, table)],
+                                      [*kept, ids, into])
+
+    schema = T.StructType([*fields, T.StructField(ids, T.ArrayType(T.IntegerType())),
+                           T.StructField(into, T.BinaryType())])
+    return df.select(*kept, text).mapInArrow(run, schema)
+
+
 def _with_ends(df: DataFrame, ranks_path: str, text: str, ids: str, ends: str) -> DataFrame:
     table = df.sparkSession.sparkContext.broadcast(_token_table(read_ranks(ranks_path)))
 
@@ -195,7 +231,7 @@ def token_ids_round_trip(spark: SparkSession, data_dir: str,
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
     path = ranks_path or rank_file()
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    both = decode(encode(documents, path), path)
+    both = encode_and_decode(documents, path)
     return both.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256)

@@ -41,6 +41,10 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_same_bytes(spark):
         assert bytes(row.decoded) == text.encode()
         assert not text or row.ends[-1] == len(text)
     assert bytebpe.encode(df.limit(0), bytebpe.rank_file()).count() == 0
+    both = bytebpe.encode_and_decode(df.withColumn("n", F.lit(1)), bytebpe.rank_file())
+    assert both.columns == ["doc_id", "n", "token_ids", "decoded"]
+    assert sorted(both.drop("n").collect()) == sorted(out.select("doc_id", "token_ids", "decoded").collect())
+    assert bytebpe.encode_and_decode(df.limit(0), bytebpe.rank_file()).count() == 0
 
 
 def test_a_list_cut_inside_a_character_decodes_to_its_bytes(spark):
