@@ -2,9 +2,9 @@
 
 A limit that ends a query is executed incrementally: Spark scans one file
 split, then more only if it still needs rows, so a sample of a huge log
-reads a few row groups. The head is brought to the driver (it is bounded by
-the sample size), copies of one record are reduced to one, and when copies
-left fewer than ``n`` records the head is widened and read again.
+reads a few row groups. Where copies left fewer than ``n`` records there,
+copies are removed in Spark before the limit. Either way ``n`` rows reach
+the driver, however often a record was copied.
 """
 
 from __future__ import annotations
@@ -12,19 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def first_records(df: DataFrame, n: int, position=("partition", "offset"),
-                  widen: int = 4) -> DataFrame:
-    """Up to ``n`` distinct records (by ``position``) from the head of ``df``."""
-    spark = df.sparkSession
-    want = n
-    while True:
-        head = df.limit(want).collect()
-        kept, seen = [], set()
-        for row in head:
-            key = tuple(row[c] for c in position)
-            if key not in seen:
-                seen.add(key)
-                kept.append(row)
-        if len(kept) >= n or len(head) < want:
-            return spark.createDataFrame(kept[:n], df.schema)
-        want *= widen
+def first_records(df: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` different records of ``df``. Copies of a record are equal in every column."""
+    head = set(df.limit(n).collect())
+    if len(head) < n:
+        head = df.distinct().limit(n).collect()
+    return df.sparkSession.createDataFrame(list(head), df.schema)

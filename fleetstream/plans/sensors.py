@@ -120,13 +120,13 @@ def log_now(df: DataFrame, ts: str = "rowtime") -> dt.datetime:
 def sensor_log_retention(spark: SparkSession, data_dir: str,
                          as_of: dt.datetime | None = None, store: str | None = None,
                          retention: dt.timedelta = dt.timedelta(days=3)) -> DataFrame:
-    """Load the sensor log into a retained store, expire records older than 3 days, read it back.
+    """Store the sensor log's new records, expire those older than 3 days, and read the store back.
 
-    ``as_of`` defaults to the log's latest record time.
+    ``as_of`` defaults to the log's latest record time. A named ``store`` keeps its records between
+    calls, as far as the session's catalog does.
     """
     raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
-    log = RetainedLog(unique_name("sensor_log"), store or new_work_dir(spark, "sensor_log"),
-                      schemas.SENSOR_READINGS)
+    log = RetainedLog("sensor_log", store or new_work_dir(spark, "sensor_log"), schemas.SENSOR_READINGS)
     log.ingest(raw)
     log.expire(as_of or log_now(raw), retention)
     return log.read(spark)

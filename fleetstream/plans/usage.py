@@ -19,7 +19,7 @@ from fleetstream.functions.timefmt import table_label
 from fleetstream.functions.usage import TABLE_RULES, STREAM_RULES, UsageRules, rules_named, usage_category
 from fleetstream.operators.windows import TEN_MINUTES, count_per_window, tumbling
 from fleetstream.schemas import VEHICLE_STATS
-from fleetstream.session import name_for, new_work_dir
+from fleetstream.session import checkpoint_root, name_for, new_work_dir
 from fleetstream.sinks.tables import UpsertTable
 from fleetstream.sources import logs
 
@@ -92,9 +92,11 @@ def upsert_statistics(table: UpsertTable, counts: DataFrame, load: int) -> None:
 def usage_stats_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every statistics row the table job emits: table rules, 12-hour labels.
 
-    The rows also go into the statistics table (at ``target``, or in a work folder).
+    The rows also go into the statistics table (at ``target``, or in a work folder). The log is
+    counted once for both.
     """
-    counts = log_usage_counts(logs.read_log(spark, data_dir, logs.SENSOR_LOG), TABLE_RULES)
+    checkpoint_root(spark)
+    counts = log_usage_counts(logs.read_log(spark, data_dir, logs.SENSOR_LOG), TABLE_RULES).checkpoint()
     table = statistics_table(spark, target)
     upsert_statistics(table, counts, table.next_load_id(spark))
     return labelled(counts)

@@ -4,7 +4,10 @@ Records are filed into hourly partitions of their record time. Expiring
 records older than ``as_of - retention`` drops every hour that ended before
 the cutoff outright (files are deleted, nothing is copied) and rewrites only
 the one hour that straddles the cutoff. The table is managed by a database
-placed in the job's work folder, so dropping a partition deletes its files.
+placed in the log's folder, so dropping a partition deletes its files.
+
+A log that is stored again goes on behind the last offset it has of each
+log partition, so a daily run reads and writes the new records only.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetstream.session import new_work_dir, unique_name
+from fleetstream.session import name_for, unique_name
 from fleetstream.sources.logs import distinct_records
 
 HOUR_COLUMN = "_hour"
@@ -27,39 +30,39 @@ def hour_of(ts: str) -> F.Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(_MICROS_PER_HOUR)).cast("bigint")
 
 
-def create_work_database(spark: SparkSession, location: str | None = None) -> str:
-    """A database whose managed tables live in a fresh work folder."""
-    name = unique_name("fleet")
-    where = location or new_work_dir(spark, "db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{where}'")
-    return name
-
-
 class RetainedLog:
     """A log table with hourly partitions and in-place expiry."""
 
-    def __init__(self, name: str, location: str, schema: T.StructType, ts: str = "rowtime",
-                 position: tuple[str, ...] = ("partition", "offset")):
+    def __init__(self, name: str, location: str, schema: T.StructType, ts: str = "rowtime"):
         self.location = location
         self.schema = schema
         self.ts = ts
-        self.position = position
         self._name = name
-        self._db: str | None = None
+        self._db = name_for("fleet", location)
 
     @property
     def table(self) -> str:
         return f"{self._db}.{self._name}"
 
     def _create(self, spark: SparkSession) -> None:
-        if self._db is None:
-            self._db = create_work_database(spark, self.location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._db} LOCATION '{self.location}'")
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({cols}, `{HOUR_COLUMN}` bigint) "
                   f"USING parquet PARTITIONED BY (`{HOUR_COLUMN}`)")
 
+    def unstored(self, df: DataFrame) -> DataFrame:
+        """Records behind the last stored offset of their partition, a condition that Parquet prunes by."""
+        spark = df.sparkSession
+        self._create(spark)
+        # One row per log partition.
+        last = spark.table(self.table).groupBy("partition").agg(F.max("offset")).collect()
+        new = ~F.col("partition").isin([p for p, _ in last])
+        for partition, offset in last:
+            new = new | ((F.col("partition") == partition) & (F.col("offset") > offset))
+        return df.where(new)
+
     def ingest(self, df: DataFrame) -> None:
-        """Append records, one row per log position.
+        """Append the records that aren't stored yet, one row per log position.
 
         Copies are removed first (collapsed inside each map task, so a
         heavily copied record cannot overload one task); the records are
@@ -67,10 +70,8 @@ class RetainedLog:
         task holds a contiguous stretch of time and writes to one or two
         hourly partitions instead of all of them.
         """
-        spark = df.sparkSession
-        self._create(spark)
-        rows = distinct_records(df.select(*[f.name for f in self.schema.fields]))
-        ranged = rows.repartitionByRange(self.ts, *self.position)
+        rows = distinct_records(self.unstored(df).select(*[f.name for f in self.schema.fields]))
+        ranged = rows.repartitionByRange(self.ts, "partition", "offset")
         ranged.withColumn(HOUR_COLUMN, hour_of(self.ts)).write.insertInto(self.table)
 
     def expire(self, as_of: dt.datetime, retention: dt.timedelta) -> None:

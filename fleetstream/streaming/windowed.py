@@ -13,9 +13,10 @@ between micro-batches, so what it drops depends on batch boundaries. The
 job therefore runs in ``foreachBatch``: per batch it skips records already
 processed, finds late records with the sliced per-partition running maximum
 (``fleetstream.operators.lateness``), merges partial counts (or distinct
-values) into the open windows, and writes the closed ones. State is two
-small tables in two alternating slots (partition marks, open windows), so a replayed or
-restarted batch gives the same output.
+values) per window, and writes the closed ones. State is a small table of partition marks in two
+alternating slots, and each batch's own counts, filed by batch and day: a batch writes in proportion to
+its size, not to all windows open, and reads the days of the windows it closes. A replayed or restarted
+batch gives the same output.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetstream.operators.lateness import late_flag, with_watermark
 from fleetstream.operators.windows import with_window
 from fleetstream.streaming import marks as M
-from fleetstream.streaming.state import BatchState
+from fleetstream.streaming.state import BatchState, read_filed, write_load
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -66,34 +67,34 @@ class WindowedAggregate:
     def state(self) -> BatchState:
         return BatchState(self.state_root)
 
-    def _open_schema(self) -> T.StructType:
-        fields = [T.StructField("window_start", T.TimestampType()),
-                  T.StructField("window_end", T.TimestampType())]
-        fields += [T.StructField(g, t) for g, t in zip(self.groups, self.group_types)]
-        if self.distinct:
-            fields.append(T.StructField("_item", self.distinct_type))
-        else:
-            fields.append(T.StructField("_n", T.LongType()))
-        return T.StructType(fields)
+    def _counted(self, spark: SparkSession) -> DataFrame:
+        """What the batches so far have counted, in parts."""
+        keys = [T.StructField(g, t) for g, t in zip(self.groups, self.group_types)]
+        value = (T.StructField("_item", self.distinct_type) if self.distinct
+                 else T.StructField("_n", T.LongType()))
+        return read_filed(spark, f"{self.state_root}/windows", T.StructType([
+            T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+            *keys, value, T.StructField("load", T.LongType()), T.StructField("day", T.LongType())]))
 
     def _keys(self) -> list[str]:
         return ["window_start", "window_end", *self.groups]
 
-    def _merge(self, open_: DataFrame, rows: DataFrame) -> DataFrame:
-        keys = self._keys()
-        if self.distinct:
-            partial = rows.select(*keys, F.col(self.distinct).alias("_item")).distinct()
-            return open_.unionByName(partial).distinct()
-        partial = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        return open_.unionByName(partial).groupBy(*keys).agg(F.sum("_n").alias("_n"))
-
-    def _final(self, closed: DataFrame) -> DataFrame:
-        keys = self._keys()
+    def _partial(self, rows: DataFrame) -> DataFrame:
+        """One batch's count, or distinct values, of each window."""
         if self.distinct:
-            out = closed.groupBy(*keys).agg(F.count("_item").alias(self.value_name))
+            out = rows.select(*self._keys(), F.col(self.distinct).alias("_item")).distinct()
         else:
-            out = closed.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias(self.value_name))
-        return out
+            out = rows.groupBy(*self._keys()).agg(F.count(F.lit(1)).alias("_n"))
+        return out.withColumn("day", _day(F.col("window_end")))
+
+    def _final(self, parts: DataFrame) -> DataFrame:
+        value = F.count_distinct("_item") if self.distinct else F.sum("_n").cast("bigint")
+        return parts.groupBy(*self._keys()).agg(value.alias(self.value_name))
+
+    def _closed_until(self, marks: DataFrame) -> dt.datetime | None:
+        """The time up to which windows are closed, once every partition has been read."""
+        low, read = marks.agg(F.min("max_rowtime"), F.collect_set("partition")).first()
+        return None if low is None or self.partitions - set(read) else low - self.delay
 
     def process(self, batch: DataFrame, batch_id: int, sink: Sink) -> None:
         """Handle one micro-batch of log records; write windows that closed to ``sink``."""
@@ -105,27 +106,18 @@ class WindowedAggregate:
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             marks = state.read(spark, "marks", M.MARKS, batch_id)
-            open_ = state.read(spark, "open", self._open_schema(), batch_id)
             fresh = M.unseen(batch, marks)
             prior = marks.select("partition", F.col("max_rowtime").alias("prior_max"))
             marked = with_window(with_watermark(fresh, self.delay, prior=prior, ts=self.ts),
                                  self.size, ts=self.ts)
             counted = self.prepare(marked.filter(~late_flag()))
-            merged = self._merge(open_, counted).persist(StorageLevel.MEMORY_AND_DISK)
+            write_load(self._partial(counted), f"{self.state_root}/windows", batch_id, ["day"])
             new_marks = M.advance(marks, fresh, ts=self.ts).persist(StorageLevel.MEMORY_AND_DISK)
-            low, read = new_marks.agg(F.min("max_rowtime"), F.collect_set("partition")).first()
-            if low is None or self.partitions - set(read):
-                closed = merged.limit(0)
-                still_open = merged
-            else:
-                closes_at = F.lit(low) - F.make_dt_interval(
-                    secs=F.lit(self.delay / dt.timedelta(seconds=1)))
-                closed = merged.filter(F.col("window_end") <= closes_at)
-                still_open = merged.filter(F.col("window_end") > closes_at)
-            sink(self._final(closed), batch_id)
-            state.write(still_open, "open", batch_id)
+            parts = self._counted(spark).where(F.col("load") <= batch_id)
+            until = self._closed_until(new_marks)
+            due = F.lit(False) if until is None else _up_to(until) & _after(self._closed_until(marks))
+            sink(self._final(parts.where(due)), batch_id)
             state.write(new_marks, "marks", batch_id)
-            merged.unpersist()
             new_marks.unpersist()
         finally:
             if self.cache_input:
@@ -133,14 +125,32 @@ class WindowedAggregate:
 
     def drain(self, spark: SparkSession, sink: Sink, load: int) -> None:
         """End of input: emit every window still open (call once the log is complete)."""
-        version = self.state.latest_version(spark, "open")
+        version = self.state.latest_version(spark, "marks")
         if version is None:
             return
-        open_ = self.state.read(spark, "open", self._open_schema(), version + 1)
-        sink(self._final(open_), load)
+        marks = self.state.read(spark, "marks", M.MARKS, version + 1)
+        sink(self._final(self._counted(spark).where(_after(self._closed_until(marks)))), load)
         self.state.write(spark.range(1), "complete", 0)
 
 
+def _day(time: Column) -> Column:
+    return F.floor(F.unix_micros(time) / 86_400_000_000)
+
+
+def _up_to(time: dt.datetime) -> Column:
+    """Windows that end by ``time``. Its day prunes what is read."""
+    at = F.lit(time).cast("timestamp")
+    return (F.col("day") <= _day(at)) & (F.col("window_end") <= at)
+
+
+def _after(time: dt.datetime | None) -> Column:
+    """Windows that end after ``time``, or all."""
+    if time is None:
+        return F.lit(True)
+    at = F.lit(time).cast("timestamp")
+    return (F.col("day") >= _day(at)) & (F.col("window_end") > at)
+
+
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
                   checkpoint: str, output_mode: str = "append") -> None:
     """Process everything the source holds now, then stop (restartable from ``checkpoint``)."""

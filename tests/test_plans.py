@@ -42,15 +42,22 @@ def _first_exchange_children(tree):
     return children
 
 
+def _counts(spark, data_dir):
+    """What the table job computes before it fills its table."""
+    return usage.log_usage_counts(logs.read_log(spark, data_dir, logs.SENSOR_LOG), usage.TABLE_RULES)
+
+
 def test_usage_job_reads_once_without_python(spark, sf_small, capsys):
-    plan = _plan(usage.usage_stats_table(spark, sf_small), capsys)
+    rows = _tree(_plan(usage.usage_stats_table(spark, sf_small), capsys))
+    assert "Scan ExistingRDD" in rows and "parquet" not in rows
+    plan = _plan(_counts(spark, sf_small), capsys)
     assert len(re.findall(r"Scan parquet", _tree(plan))) == 1
     assert not re.search(r"Python|ArrowEval|MapInArrow|BatchEval", plan)
     assert "PushedFilters" in plan and "ReadSchema: struct<engine_temperature:int,average_rpm:int,rowtime" in plan
 
 
 def test_copies_collapse_before_the_first_exchange(spark, sf_small, capsys):
-    for df in (usage.usage_stats_table(spark, sf_small), usage.readings_per_window(spark, sf_small),
+    for df in (_counts(spark, sf_small), usage.readings_per_window(spark, sf_small),
                sensors.distinct_vehicles_per_window(spark, sf_small),
                sensors.late_readings_audit(spark, sf_small)):
         children = _first_exchange_children(_tree(_plan(df, capsys)))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.plans import descriptions, locations, sensors, usage
+from fleetstream.sinks.retention import RetainedLog
 from fleetstream.sinks.tables import AppendTable
 from tests.conftest import duck_rows, rows_of
+from tests.logfiles import write_chunks
 
 
 def _dir(label):
@@ -117,6 +119,22 @@ def test_retention_removes_the_first_day(spark, sf_small):
     assert kept.count() == expected
 
 
+def test_a_stored_log_takes_in_new_records_only(spark, sf_small, tmp_path):
+    source = os.path.join(sf_small, "sensor_readings.parquet")
+    folder, store = tmp_path / "logs" / "sensor_readings.parquet", str(tmp_path / "store")
+    write_chunks(source, str(folder), 3, last=1)
+    sensors.sensor_log_retention(spark, str(tmp_path / "logs"), store=store)
+    files = {f: f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}
+    write_chunks(source, str(folder), 3, first=2)
+    log = RetainedLog("sensor_log", store, schemas.SENSOR_READINGS)
+    raw = spark.read.parquet(str(folder))
+    new = log.unstored(raw)
+    assert 0 < new.count() < raw.count() / 2
+    got = sensors.sensor_log_retention(spark, str(tmp_path / "logs"), store=store)
+    assert rows_of(got) == duck_rows(sf_small, sensors.SENSOR_LOG_RETENTION_SQL)
+    assert files.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}.items()
+
+
 @pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/New_York"])
 def test_retention_does_not_depend_on_the_local_time_zone(spark, sf_small, monkeypatch, zone):
     log = spark.read.parquet(os.path.join(sf_small, "sensor_readings.parquet")).dropDuplicates(
