@@ -6,13 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetstream.functions.geo import distance_km, usable_fix
 from fleetstream.functions.names import same_name
-from fleetstream.functions.status import DANGER_ABOVE
+from fleetstream.functions.status import DANGER_ABOVE, engine_status
 from fleetstream.functions.usage import HIGH, LOW, NORMAL, TABLE_RULES, usage_category
 from fleetstream.operators.slices import (SLICE_RECORDS, slice_width, with_newest, with_previous,
                                           with_running_total)
+from fleetstream.session import name_for, new_work_dir
+from fleetstream.sinks.tables import LoadPartitionedAppendTable, load_ids
 from fleetstream.sources import logs
 
 LOG_ORDER = ["rowtime", "partition", "offset"]
@@ -99,6 +102,81 @@ def driver_engine_usage(spark: SparkSession, data_dir: str,
         F.count("*").alias("readings"))
 
 
+def engine_status_map(spark: SparkSession, data_dir: str, cells: int = 10,
+                      slice_records: int = SLICE_RECORDS) -> DataFrame:
+    """Readings per engine status and map cell, with ``cells`` cells to a degree.
+
+    A reading's place is where its vehicle was last seen, however long ago. Readings of vehicles not
+    seen before are in a cell of nulls.
+    """
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    readings = logs.distinct_records(raw.select("vehicle_id", "engine_temperature", *LOG_ORDER))
+    width = min(slice_width(log, "vehicle_id", limit=slice_records)
+                for log in (raw, logs.read_log(spark, data_dir, logs.POSITION_LOG)))
+    placed = with_newest(readings.select("vehicle_id", "rowtime", "engine_temperature"),
+                         _fixes(spark, data_dir), "vehicle_id", "rowtime", ["latitude", "longitude"], width)
+    status = engine_status()
+    return placed.groupBy(
+        F.floor(F.col("latitude") * cells).cast("int").alias("cell_latitude"),
+        F.floor(F.col("longitude") * cells).cast("int").alias("cell_longitude")).agg(
+        *(F.count_if(status == s).alias(s.lower()) for s in ("OK", "WARNING", "DANGER")),
+        F.count("*").alias("readings"), F.count_distinct("vehicle_id").alias("vehicles"))
+
+
+def engine_heat_trend(spark: SparkSession, data_dir: str, band: int = 250) -> DataFrame:
+    """How much hotter each vehicle ran, day by day, than the fleet does at the same engine speed.
+
+    The norm is the fleet's median temperature in a band of ``band`` rpm. A vehicle's excess is the
+    median gap of its readings to it. Medians are exact: they count the different temperatures, which
+    are few however many readings there are.
+    """
+    raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
+    readings = logs.distinct_records(raw.where(
+        "engine_temperature IS NOT NULL AND average_rpm IS NOT NULL")).select(
+        "vehicle_id", F.to_date("rowtime").alias("day"), "engine_temperature",
+        F.floor(F.col("average_rpm") / band).alias("band"))
+    norms = readings.groupBy("band").agg(F.median("engine_temperature").alias("norm"))
+    return readings.join(norms, "band").groupBy("vehicle_id", "day").agg(
+        F.count("*").alias("readings"),
+        F.median(F.col("engine_temperature") - F.col("norm")).alias("excess_temperature"))
+
+
+ASSIGNMENT_RECORDS = T.StructType([
+    T.StructField("vehicle_id", T.IntegerType()), T.StructField("rowtime", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("driver", T.StringType()), T.StructField("plate", T.StringType())])
+
+
+def driver_assignments(spark: SparkSession, data_dir: str, target: str | None = None,
+                       slice_records: int = SLICE_RECORDS) -> DataFrame:
+    """Who drove which vehicle when: driver and plate of each vehicle with their validity times.
+
+    An assignment lasts until the driver or plate changes; spellings of one name are one driver. The
+    table at ``target`` keeps the records of every load, so a later load with late or repeated records
+    corrects the history.
+    """
+    where = target or new_work_dir(spark, "driver_assignments")
+    table = LoadPartitionedAppendTable(name_for("driver_assignments", where), where, ASSIGNMENT_RECORDS,
+                                       "vehicle_id", 8)
+    table.create_if_absent(spark)
+    records = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG).where("vehicle_id IS NOT NULL")
+    table.write_load(logs.distinct_records(records).withColumns({
+        "driver": same_name("driver_name"), "plate": same_name("license_plate", upper=True)}),
+        max([-1, *load_ids(spark, table.name)]) + 1)
+    values = F.struct("partition", "offset", "driver", "plate")
+    known = table.read(spark).groupBy("vehicle_id", "rowtime").agg(F.max(values).alias("v")).select(
+        "vehicle_id", "rowtime", "v.driver", "v.plate")
+    width = slice_width(known, "vehicle_id", limit=slice_records)
+    changes = with_previous(known, "vehicle_id", ["rowtime"], ["driver", "plate"], "before", width).where(
+        F.col("before").isNull() | ~F.col("before.driver").eqNullSafe(F.col("driver"))
+        | ~F.col("before.plate").eqNullSafe(F.col("plate"))).drop("before")
+    ends = with_previous(changes, "vehicle_id", ["rowtime"], ["rowtime"], "last", width).select(
+        "vehicle_id", F.col("last.rowtime").alias("valid_from"), F.col("rowtime").alias("valid_to"))
+    return changes.withColumnRenamed("rowtime", "valid_from").join(
+        ends, ["vehicle_id", "valid_from"], "left").select(
+        "vehicle_id", "driver", "plate", "valid_from", "valid_to")
+
+
 def vehicle_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every vehicle in each of the three logs, and when it last reported.
 
@@ -221,3 +299,55 @@ SELECT vehicle_id, count(*) FILTER (log = 'r') AS readings, count(*) FILTER (log
        make_timestamp(epoch_us(max(rowtime) FILTER (log <> 'd'))) AS last_reported
 FROM a WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
 """
+
+ENGINE_STATUS_MAP_SQL = """
+WITH r AS (SELECT DISTINCT vehicle_id, engine_temperature, rowtime, "partition", "offset" FROM sensor_readings),
+p AS (
+  SELECT vehicle_id, rowtime, location.latitude AS lat, location.longitude AS lon, lead(rowtime) OVER (
+           PARTITION BY vehicle_id ORDER BY rowtime, "partition", "offset") AS until
+  FROM (SELECT DISTINCT vehicle_id, location, rowtime, "partition", "offset" FROM vehicle_positions)
+  WHERE location.latitude BETWEEN -90 AND 90 AND location.longitude BETWEEN -180 AND 180
+    AND NOT (location.latitude = 0 AND location.longitude = 0)
+)
+SELECT CAST(floor(lat * 10) AS INT) AS cell_latitude, CAST(floor(lon * 10) AS INT) AS cell_longitude,
+       count(*) FILTER (engine_temperature <= 220) AS ok,
+       count(*) FILTER (engine_temperature > 220 AND engine_temperature <= 240) AS warning,
+       count(*) FILTER (engine_temperature > 240) AS danger, count(*) AS readings,
+       count(DISTINCT r.vehicle_id) AS vehicles
+FROM r LEFT JOIN p ON r.vehicle_id = p.vehicle_id AND p.rowtime <= r.rowtime
+                  AND (p.until IS NULL OR r.rowtime < p.until)
+GROUP BY ALL
+"""
+
+ENGINE_HEAT_TREND_SQL = """
+WITH r AS (
+  SELECT vehicle_id, CAST(rowtime AS DATE) AS day, engine_temperature AS t,
+         median(engine_temperature) OVER (PARTITION BY floor(average_rpm / 250)) AS norm
+  FROM (SELECT DISTINCT * FROM sensor_readings)
+  WHERE engine_temperature IS NOT NULL AND average_rpm IS NOT NULL
+)
+SELECT vehicle_id, day, count(*) AS readings, median(t - norm) AS excess_temperature
+FROM r GROUP BY vehicle_id, day
+"""
+
+_SPELLED_SQL = r"""nullif(nfc_normalize(trim(regexp_replace({}({}),
+  '[\t-\r \x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]+',
+  ' ', 'g'))), '')"""
+
+DRIVER_ASSIGNMENTS_SQL = f"""
+WITH d AS (
+  SELECT vehicle_id, rowtime, {_SPELLED_SQL.format("lower", "driver_name")} AS driver,
+         {_SPELLED_SQL.format("upper", "license_plate")} AS plate
+  FROM vehicle_descriptions WHERE vehicle_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, rowtime ORDER BY "partition" DESC, "offset" DESC) = 1
+),
+c AS (
+  SELECT * FROM d
+  WINDOW w AS (PARTITION BY vehicle_id ORDER BY rowtime)
+  QUALIFY lag(rowtime) OVER w IS NULL OR lag(driver) OVER w IS DISTINCT FROM driver
+       OR lag(plate) OVER w IS DISTINCT FROM plate
+)
+SELECT vehicle_id, driver, plate, make_timestamp(epoch_us(rowtime)) AS valid_from,
+       make_timestamp(epoch_us(lead(rowtime) OVER (PARTITION BY vehicle_id ORDER BY rowtime))) AS valid_to
+FROM c
+"""

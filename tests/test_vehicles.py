@@ -11,11 +11,15 @@ from fleetstream.functions.names import one_spelling
 from fleetstream.plans import vehicles
 from fleetstream.sources import logs
 from tests.conftest import duck_rows, rows_of
+from tests.logfiles import write_chunks
 
 JOBS = {
     vehicles.engine_danger_incidents: vehicles.ENGINE_DANGER_INCIDENTS_SQL,
     vehicles.driver_engine_usage: vehicles.DRIVER_ENGINE_USAGE_SQL,
     vehicles.vehicle_coverage: vehicles.VEHICLE_COVERAGE_SQL,
+    vehicles.engine_status_map: vehicles.ENGINE_STATUS_MAP_SQL,
+    vehicles.engine_heat_trend: vehicles.ENGINE_HEAT_TREND_SQL,
+    vehicles.driver_assignments: vehicles.DRIVER_ASSIGNMENTS_SQL,
 }
 
 
@@ -100,6 +104,15 @@ def test_trips_go_on_over_slice_borders(spark, tmp_path):
     assert longer.count() == 2
 
 
+def test_later_loads_correct_the_assignments(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001/vehicle_descriptions.parquet"
+    target = str(tmp_path / "history")
+    for part in (1, 0):  # the later half of the log comes first
+        write_chunks(source, str(tmp_path / str(part) / "vehicle_descriptions.parquet"), 2, part, part)
+        got = vehicles.driver_assignments(spark, str(tmp_path / str(part)), target, slice_records=5)
+    assert rows_of(got) == duck_rows(f"{data_root}/sf0.001", vehicles.DRIVER_ASSIGNMENTS_SQL)
+
+
 def test_empty_logs_give_no_rows(spark, tmp_path):
     where = _write(spark, tmp_path / "logs")
     for job in (*JOBS, vehicles.vehicle_trips):
