@@ -2,8 +2,8 @@
 
 Each vector is turned by one random rotation and kept as the signs of its coordinates, with its
 length and a correction: the inner product of the turned unit vector with its own code. From these
-the inner product with a query can be estimated, with an error bound that holds for nearly every
-pair. Only vectors whose bound reaches a query's best are compared exactly.
+the inner product with a query can be estimated, with a bound for the error. The best estimates are
+compared exactly first. Of the others, only those follow whose bound reaches what these gave.
 
 Queries and vectors are dealt into blocks of bounded size, and every query block meets every vector
 block in one task. A task passes on each query's best only.
@@ -21,8 +21,12 @@ from fleetstream.llm.batches import gather
 BLOCK_VECTORS = 8_192
 BLOCK_QUERIES = 4_096
 
-#: Width of the error bound in standard deviations; at 4, about 1 pair in 16,000 lies outside.
-BOUND_WIDTH = 4.0
+#: Width of the error bound in standard deviations. At 2, an estimate is too low by more than that for 1
+#: pair in 44, so even the last of the nearest is found with a chance of 0.977.
+BOUND_WIDTH = 2.0
+
+#: Estimates compared exactly first, for each neighbour wanted.
+COMPARED_FIRST = 5
 
 
 def usable(embedding: Column) -> Column:
@@ -70,9 +74,24 @@ def _search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
         some, some_ids = queries[at:at + 128], query_ids[at:at + 128]
         found, error = estimate(some, codes, turn)
         itself = some_ids[:, None] == ids
-        low = np.where(itself, -np.inf, found - error)
-        bar = np.partition(low, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(some), -np.inf)
-        row, col = np.nonzero((found + error >= bar[:, None]) & ~itself)
+        found[itself] = -np.inf
+        bar = np.full(len(some), -np.inf)
+        if len(ids) > COMPARED_FIRST * k:
+            first = np.argpartition(found, -COMPARED_FIRST * k, axis=1)[:, -COMPARED_FIRST * k:]
+            best = np.einsum("qd,qkd->qk", some, vectors[first])
+            bar = np.partition(best, -k, axis=1)[:, -k]
+        chosen = (found + error >= bar[:, None]) & ~itself
+        row, col = [], []
+        for one, query in enumerate(some):
+            near = np.flatnonzero(chosen[one])
+            score = vectors[near] @ query
+            if len(near) > k:
+                # Matrix products round equal vectors differently, so those just below the last stay.
+                slack = 1e-12 * np.linalg.norm(query) * codes[1].max()
+                near = near[score >= np.partition(score, -k)[-k] - slack]
+            row.append(np.full(len(near), one))
+            col.append(near)
+        row, col = np.concatenate(row), np.concatenate(col)
         exact = np.empty(len(row))
         for part in range(0, len(row), 1 << 16):
             cut = slice(part, part + (1 << 16))
@@ -95,18 +114,14 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_
 
     Returns ``query_id``, ``rank`` (from 1), ``id_column`` and ``score``, the inner product in
     double precision; ties go to the smaller id. With fewer than ``k`` other rows, all are
-    returned. Vectors that are null, zero or hold null or non-finite components take no part, nor
-    do those of another length than most. An empty table gives no rows.
+    returned. Vectors that are null, zero or hold null or non-finite components take no part. Vectors
+    of different lengths have no inner product and don't meet. An empty table gives no rows.
     """
     rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(embedding).alias("embedding"),
                      F.coalesce(is_query, F.lit(False)).alias("asks")).where(
         usable(F.col("embedding")))
-    # A few rows at most: one for each length of vector.
-    lengths = rows.groupBy(F.size("embedding").alias("n")).agg(
-        F.count("*").alias("rows"), F.count_if("asks").alias("queries"))
-    most = lengths.orderBy(F.desc("rows"), "n").limit(1).collect()
-    n, count, asked = most[0] if most else (0, 0, 0)
-    rows = rows.where(F.size("embedding") == n)
+    rows = rows.withColumn("size", F.size("embedding"))
+    count, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = -(-count // BLOCK_VECTORS) or 1, -(-asked // BLOCK_QUERIES) or 1
 
     def dealt(side: DataFrame, own: int, other: int, own_name: str, other_name: str) -> DataFrame:
@@ -129,7 +144,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_
                          "id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.float64())})
 
-    found = both.groupBy("block", "query_block").applyInArrow(
+    found = both.groupBy("size", "block", "query_block").applyInArrow(
         run, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -70,6 +70,14 @@ def test_rare_pairs_in_a_large_label_are_found(spark):
     assert len(linked) >= 0.99 * 600
 
 
+def test_copies_tie_by_id_and_lengths_do_not_meet(spark):
+    pick = np.random.default_rng(9)
+    vectors = [v.tolist() for v in pick.standard_normal((40, 16))] * 10 + [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, F.col("vec_id").isin(0, 400), k=5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [40, 80, 120, 160, 200, 402, 401]
+
+
 def test_nearest_neighbours_equal_all_pairs(spark):
     table, df = _vectors(spark)
     ids, rows = _matrix(table)
