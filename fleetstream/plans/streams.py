@@ -81,10 +81,14 @@ def run_readings_per_window(spark: SparkSession, source: str, work: str, size: s
                      drain, max_files)
 
 
-def readings_per_window_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Replay the sensor log as a stream: readings per 10-minute window, 10-second watermark."""
+def readings_per_window_stream(spark: SparkSession, data_dir: str, work: str | None = None,
+                               drain: bool = True) -> DataFrame:
+    """Replay the sensor log as a stream: readings per 10-minute window, 10-second watermark.
+
+    Without ``drain``, windows still open wait for more records and a later run on the same ``work``.
+    """
     return run_readings_per_window(spark, log_glob(data_dir, logs.SENSOR_LOG),
-                                   work or new_work_dir(spark, "readings_per_window_stream"))
+                                   work or new_work_dir(spark, "readings_per_window_stream"), drain=drain)
 
 
 def run_distinct_vehicles_per_window(spark: SparkSession, source: str, work: str,
@@ -98,11 +102,15 @@ def run_distinct_vehicles_per_window(spark: SparkSession, source: str, work: str
 
 
 def distinct_vehicles_per_window_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                                        delay: dt.timedelta = WATERMARK_DELAY) -> DataFrame:
-    """Replay the sensor log as a stream: distinct vehicles per 5-minute window."""
+                                        delay: dt.timedelta = WATERMARK_DELAY,
+                                        drain: bool = True) -> DataFrame:
+    """Replay the sensor log as a stream: distinct vehicles per 5-minute window.
+
+    Without ``drain``, windows still open wait for more records and a later run on the same ``work``.
+    """
     return run_distinct_vehicles_per_window(
         spark, log_glob(data_dir, logs.SENSOR_LOG),
-        work or new_work_dir(spark, "distinct_vehicles_stream"), delay=delay)
+        work or new_work_dir(spark, "distinct_vehicles_stream"), delay=delay, drain=drain)
 
 
 # --- the table job, run continuously ---------------------------------------------------

@@ -51,6 +51,17 @@ def test_table_job_as_a_stream_uses_the_tables_own_delay(spark, sf_small, tmp_pa
     assert rows_of(latest) == rows_of(usage.usage_stats_latest(spark, sf_small))
 
 
+def test_a_window_job_takes_in_records_that_arrive_later(spark, sf_small, tmp_path):
+    source = os.path.join(sf_small, "sensor_readings.parquet")
+    folder, work = str(tmp_path / "sensor_readings.parquet"), str(tmp_path / "job")
+    write_chunks(source, folder, 2, last=0)
+    first = streams.distinct_vehicles_per_window_stream(spark, str(tmp_path), work, drain=False).count()
+    write_chunks(source, folder, 2, first=1)
+    got = streams.distinct_vehicles_per_window_stream(spark, str(tmp_path), work)
+    assert 0 < first < got.count()
+    assert rows_of(got) == duck_rows(sf_small, streams.DISTINCT_VEHICLES_PER_WINDOW_STREAM_SQL)
+
+
 def test_distinct_vehicles_stream_many_batches(spark, odd_dir):
     src = os.path.join(odd_dir, "sensor_readings.parquet")
     folder, work = os.path.join(_scratch(), "log"), os.path.join(_scratch(), "job")
