@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from fleetstream.llm import jaccard, lines, packing, pii, tokencount, toxicity
 from fleetstream.llm.storage import saved, stored
 
-#: Tokens in a training sequence.
-SEQUENCE_TOKENS = 8_192
-
 
 def _measured(documents: DataFrame) -> DataFrame:
     """Bring ``n_chars`` in line with a changed text."""
@@ -49,9 +46,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The sequence and offset of every document, or of each piece of a long one, in tokens."""
-    counted = tokencount.with_token_counts(docs, tokencount.piece_file(), into="_tokens")
-    return packing.pack(counted, F.col("_tokens"), F.col("source"),
-                        packing.same_text(F.col("text")), capacity=SEQUENCE_TOKENS)
+    scores = tokencount.fitted_scores(docs, tokencount.piece_file())
+    counted = tokencount.with_token_counts(docs, scores, into="_tokens")
+    # Near copies are gone by now, but masking may have made texts equal.
+    return packing.pack(counted, F.col("_tokens"), F.col("source"), F.xxhash64("text"))
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import math
 import re
 
 import pytest
@@ -60,12 +61,28 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
     scores = tokencount.piece_scores(tokencount.piece_file())
     whole = Tokenizer(models.Unigram([("<unk>", -99.0), *scores.items()], unk_id=0))
     texts = [None, "", "Hello  there, world", " two words", _prose(1, 300), "indivisible" * 40]
-    got = tokencount.with_token_counts(_documents(spark, texts), tokencount.piece_file())
+    got = tokencount.with_token_counts(_documents(spark, texts), scores)
     for row in got.collect():
         words = re.findall(r" ?\S+|\s", texts[row.doc_id] or "")
         assert row.n_tokens == sum(len(whole.encode(w.replace(" ", "▁")).ids) for w in words)
 
 
+def test_piece_probabilities_follow_the_texts(spark):
+    from collections import Counter
+
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokencount.piece_file()
+    texts = [None, "", "the cat and the dog", "the cat and the dog", "a zebra in the zoo"]
+    counts = Counter(SentencePieceProcessor(model_file=path).encode(texts[3], out_type=str)
+                     + SentencePieceProcessor(model_file=path).encode(texts[4], out_type=str))
+    assert tokencount.fitted_scores(_documents(spark, texts), path) == tokencount.piece_scores(path, counts)
+    empty = _documents(spark, texts).limit(0)
+    scores = tokencount.fitted_scores(empty, path)
+    assert scores == tokencount.piece_scores(path) and abs(sum(map(math.exp, scores.values())) - 1) < 1e-9
+    assert tokencount.with_token_counts(empty, scores).count() == 0
+
+
 def _without_repeats(texts, window):
     split = [(t or "").encode().split() for t in texts]
     seen = {}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -96,12 +95,35 @@ def test_nearest_neighbours_equal_all_pairs(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_sources_are_spread_as_evenly_as_possible():
-    documents = ([(10, "a", None)] * 10 + [(10, "b", None)] * 25 + [(50, None, None)] * 13)
-    placed = packing.pack_shard(documents, 100)
-    held = Counter((bin_, source) for (bin_, _), (_, source, _) in zip(placed, documents))
-    assert max(n for (_, source), n in held.items() if source == "a") == 1
-    assert max(n for (_, source), n in held.items() if source == "b") <= 3
+def test_each_document_goes_into_the_tightest_bin_without_a_conflict():
+    pick = np.random.default_rng(8)
+    for seed in range(20):
+        documents = [(int(pick.integers(0, 60 if seed % 2 else 101)),
+                      [None, "a", "a", "b", "c"][pick.integers(5)],
+                      int(pick.integers(40)) if pick.random() < 0.7 else None) for _ in range(400)]
+        most, bins = packing.source_limits(documents, 100), []
+        for (size, source, cluster), (bin_, offset) in zip(documents, packing.pack_shard(documents, 100)):
+            if not size:
+                assert bin_ is None and offset is None
+                continue
+            rooms = [100 - sum(s for s, _, _ in held) for held in bins]
+            fits = [room for room, held in zip(rooms, bins)
+                    if room >= size and (cluster is None or cluster not in [c for _, _, c in held])
+                    and (source is None or [s for _, s, _ in held].count(source) < most[source])]
+            if bin_ == len(bins):
+                assert not fits
+                bins.append([])
+                rooms.append(100)
+            else:
+                assert rooms[bin_] == min(fits)
+            assert offset == 100 - rooms[bin_]
+            bins[bin_].append((size, source, cluster))
+    assert packing.pack_shard([], 100) == []
+
+
+def test_packing_an_empty_table(spark):
+    df = spark.createDataFrame([], "doc_id long, size long, source string")
+    assert packing.pack(df, F.col("size"), F.col("source"), F.col("doc_id")).count() == 0
 
 
 def test_packed_documents_fit_and_do_not_conflict(spark):
