@@ -5,8 +5,9 @@ prefix depends only on shorter prefixes. Words that begin alike share those scor
 therefore puts the distinct words of its texts in a trie, walks it depth first, computes each
 prefix's score once and keeps the number of pieces at the words' ends.
 
-How likely each piece is comes from the texts themselves: a sample is split by the vocabulary's own
-merge rules, and its pieces are counted.
+How likely each piece is comes from the texts themselves: all of them are split by the vocabulary's own
+merge rules, and their pieces are counted. No piece reaches from one word into the next, so a word that
+is found often is split once and its pieces count as often.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import math
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +40,8 @@ UNKNOWN_PENALTY = 10.0
 #: Word counts that a task remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 
-#: Different texts, about, that the pieces' probabilities are estimated from.
-FIT_TEXTS = 2_000
+#: Bytes of text whose words are counted together before they are split into pieces.
+FIT_BYTES = 16 << 20
 
 #: Weight of the vocabulary's order beside the counted pieces, in pieces.
 ORDER_WEIGHT = 10_000
@@ -66,15 +69,23 @@ def piece_scores(path: str, counts: dict[str, int] | None = None) -> dict[str, f
             for k, piece in enumerate(pieces, 1)}
 
 
-def fitted_scores(df: DataFrame, path: str, text: str = "text",
-                  texts: int = FIT_TEXTS) -> dict[str, float]:
-    """``piece_scores`` with the counts of about ``texts`` different whole texts, picked by hash."""
+def word_counts(texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The different words of whole texts, and how often each occurs.
+
+    A word ends at a single space. Every further space, and one at either end of a text, is written as
+    the vocabulary's mark and stays with its word, so the words' pieces are those of the texts.
+    """
+    texts = pc.replace_substring_regex(texts, "^ | $", _SPACE_MARK)
+    texts = pc.replace_substring(texts, "  ", " " + _SPACE_MARK)
+    texts = pc.replace_substring(texts, _SPACE_MARK + " ", 2 * _SPACE_MARK)
+    words = pc.split_pattern(texts, " ").flatten().value_counts()
+    return words.field("values").to_pylist(), words.field("counts").to_numpy()
+
+
+def fitted_scores(df: DataFrame, path: str, text: str = "text") -> dict[str, float]:
+    """``piece_scores`` with the counts of all different whole texts."""
     with open(path, "rb") as file:
         vocabulary = file.read()
-    rows = df.count()
-    sample = df.select(F.col(text).alias("text")).where("text is not null")
-    if rows > texts:
-        sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < (texts << 30) // rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
@@ -82,15 +93,19 @@ def fitted_scores(df: DataFrame, path: str, text: str = "text",
         model = SentencePieceProcessor(model_proto=vocabulary)
         counts = np.zeros(model.vocab_size(), np.int64)
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                for ids in model.encode(part.to_pylist(), num_threads=1):
-                    counts += np.bincount(np.array(ids, np.int64), minlength=len(counts))
+            for part in text_slices(batch["text"], FIT_BYTES):
+                words, times = word_counts(part)
+                pieces = model.encode(words, num_threads=1)
+                lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+                ids = np.fromiter(chain.from_iterable(pieces), np.int64, lengths.sum())
+                np.add.at(counts, ids, np.repeat(times, lengths))
         found = np.flatnonzero(counts)
         yield pa.record_batch({"piece": pa.array([model.id_to_piece(k) for k in found.tolist()], pa.string()),
                                "n": pa.array(counts[found])})
 
+    texts = df.select(F.col(text).alias("text")).where("text is not null").distinct()
     # At most one row for each piece of the vocabulary.
-    counted = sample.distinct().mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n"))
+    counted = texts.mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n"))
     return piece_scores(path, dict(counted.collect()))
 
 

@@ -11,7 +11,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fleetstream.llm import bytebpe, jaccard, lines, pii, substrings, tokencount, toxicity
+from fleetstream.llm import bytebpe, jaccard, lines, packing, pii, substrings, tokencount, toxicity
 
 ODD_TEXTS = [None, "", " \n\t", "one", "é́\x00  x", "🙂" * 50, "a" * 5_000, "ha" * 300 + " ha"]
 
@@ -83,6 +83,50 @@ def test_piece_probabilities_follow_the_texts(spark):
     assert tokencount.with_token_counts(empty, scores).count() == 0
 
 
+def _scores_of_all(texts):
+    """Piece scores with the pieces of every text counted one text at a time."""
+    from collections import Counter
+
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokencount.piece_file()
+    model, counts = SentencePieceProcessor(model_file=path), Counter()
+    for pieces in model.encode(texts, out_type=int):
+        counts.update(map(model.id_to_piece, pieces))
+    return tokencount.piece_scores(path, counts)
+
+
+def test_piece_probabilities_count_every_text(spark):
+    texts = [f"text {k} of  many,   " + _prose(k, 5, 9_000) + " " * (k % 4) for k in range(4_000)]
+    texts += [t for t in ODD_TEXTS if t] + [" ", "  ", "   in", "a▁ b", "in \n  out"]
+    assert tokencount.fitted_scores(_documents(spark, texts), tokencount.piece_file()) == _scores_of_all(texts)
+
+
+def _scores_used(monkeypatch, job):
+    """The scores that ``job`` counts tokens by; it ends there."""
+    used = []
+
+    def count(df, scores, **more):
+        used.append(scores)
+        raise StopIteration
+
+    monkeypatch.setattr(tokencount, "with_token_counts", count)
+    with pytest.raises(StopIteration):
+        job()
+    return used[0]
+
+
+def _written(spark, folder, texts):
+    _documents(spark, texts, source="a").write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_packing_fits_its_tokens_on_every_document(spark, tmp_path, monkeypatch):
+    texts = [_prose(k, 6, 9_000) for k in range(4_000)]
+    folder = _written(spark, tmp_path, texts)
+    assert _scores_used(monkeypatch, lambda: packing.packed_documents(spark, folder)) == _scores_of_all(texts)
+
+
 def _without_repeats(texts, window):
     split = [(t or "").encode().split() for t in texts]
     seen = {}
