@@ -127,6 +127,13 @@ def test_packing_fits_its_tokens_on_every_document(spark, tmp_path, monkeypatch)
     assert _scores_used(monkeypatch, lambda: packing.packed_documents(spark, folder)) == _scores_of_all(texts)
 
 
+def test_token_counts_are_fitted_on_every_document(spark, tmp_path, monkeypatch):
+    texts = [_prose(k, 6, 9_000) for k in range(4_000)]
+    folder = _written(spark, tmp_path, texts)
+    got = _scores_used(monkeypatch, lambda: tokencount.document_token_counts(spark, folder))
+    assert got == _scores_of_all(texts)
+
+
 def _without_repeats(texts, window):
     split = [(t or "").encode().split() for t in texts]
     seen = {}
