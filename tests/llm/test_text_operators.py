@@ -134,6 +134,15 @@ def test_token_counts_are_fitted_on_every_document(spark, tmp_path, monkeypatch)
     assert got == _scores_of_all(texts)
 
 
+def test_the_pipeline_fits_its_tokens_on_every_document(spark, monkeypatch):
+    import corpus_pipeline
+
+    texts = [_prose(k, 6, 9_000) for k in range(4_000)]
+    docs = _documents(spark, texts, source="a")
+    got = _scores_used(monkeypatch, lambda: corpus_pipeline.pack_sequences(spark, docs, ""))
+    assert got == _scores_of_all(texts)
+
+
 def _without_repeats(texts, window):
     split = [(t or "").encode().split() for t in texts]
     seen = {}
