@@ -68,7 +68,7 @@ def _board(spark: SparkSession, data_dir: str, work: str, max_files: int | None)
     table.create_if_absent(spark)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.where("vehicle_id IS NOT NULL").groupBy("vehicle_id").agg(
+        table.add(logs.spread(batch.where("vehicle_id IS NOT NULL")).groupBy("vehicle_id").agg(
             *map(_newest, BOARD)), batch_id)
 
     paths = {name: log_glob(data_dir, name) for name in BOARD}
@@ -152,7 +152,7 @@ def _sides(records: DataFrame, start: dt.datetime) -> DataFrame:
     """Per vehicle: the newest record of each log, whether any lacks a value, and if any is new."""
     lacks = {logs.POSITION_LOG: F.col("location.latitude").isNull() | F.col("location.longitude").isNull(),
              logs.DESCRIPTION_LOG: F.col("driver_name").isNull() | F.col("license_plate").isNull()}
-    return records.where("vehicle_id IS NOT NULL").groupBy("vehicle_id").agg(
+    return logs.spread(records.where("vehicle_id IS NOT NULL")).groupBy("vehicle_id").agg(
         *map(_newest, _SIDES),
         *(F.max(F.when(F.col("log") == name, null)).alias(f"{name}_null") for name, null in lacks.items()),
         F.bool_or(F.col("rowtime") >= F.lit(start)).alias("recent"))

@@ -97,7 +97,7 @@ def location_detailed_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_positions(positions: DataFrame) -> DataFrame:
     """Per vehicle: ``newest``, its last position in log order, and ``nulls``, if any lacks a value."""
-    return positions.groupBy("vehicle_id").agg(
+    return logs.spread(positions).groupBy("vehicle_id").agg(
         F.max(F.struct("rowtime", "partition", "offset", "location")).alias("newest"),
         F.bool_or(F.col("location").isNull() | F.col("location.latitude").isNull()
                   | F.col("location.longitude").isNull()).alias("nulls"))
@@ -105,7 +105,7 @@ def newest_positions(positions: DataFrame) -> DataFrame:
 
 def newest_descriptions(descriptions: DataFrame) -> DataFrame:
     """Per vehicle: ``newest``, its last description in log order, and ``nulls``, if any lacks a value."""
-    return descriptions.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(
+    return logs.spread(descriptions.filter(F.col("vehicle_id").isNotNull())).groupBy("vehicle_id").agg(
         F.max(F.struct("rowtime", "partition", "offset", "driver_name", "license_plate")).alias("newest"),
         F.bool_or(F.col("driver_name").isNull() | F.col("license_plate").isNull()).alias("nulls"))
 

@@ -9,6 +9,7 @@ record (new offset) and is kept.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstream import schemas
 
@@ -37,6 +38,16 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMAS[name]).parquet(log_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The same rows, dealt out evenly before any task has to hold them.
+
+    A task that reads a file can get many millions of rows. If it sorted or remembered them all, its
+    memory would grow with the files. Behind this shuffle, tasks are as large as adaptive execution
+    makes them. Rows are dealt by their turn in the file, so copies of a record don't meet in one task.
+    """
+    return df.withColumn("_turn", F.monotonically_increasing_id()).repartition("_turn").drop("_turn")
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record, for any projection of log rows that keeps the position.
 

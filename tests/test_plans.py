@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from fleetstream.operators.latest import latest_per_key
 from fleetstream.plans import locations, sensors, usage
 from fleetstream.schemas import SENSOR_TOPIC
 from fleetstream.sources import logs
@@ -64,6 +65,20 @@ def test_copies_collapse_before_the_first_exchange(spark, sf_small, capsys):
         assert children and all(c.startswith("HashAggregate") for c in children), children
 
 
+def test_tasks_that_read_files_do_not_hold_their_rows(spark, sf_small, capsys):
+    log = logs.read_log(spark, sf_small, logs.SENSOR_LOG)
+    for df in (latest_per_key(log, "vehicle_id", ["rowtime", "partition", "offset"], ["average_rpm"]),):
+        children = _first_exchange_children(_tree(_plan(df, capsys)))
+        assert children and not any("Aggregate" in c or "Sort" in c for c in children), children
+
+
+def test_spread_rows_are_the_same_rows(spark):
+    rows = [(1, k // 3, None if k % 5 else k) for k in range(60)]
+    df = spark.createDataFrame(rows, "partition int, offset long, value int")
+    got = logs.spread(df)
+    assert got.columns == df.columns and sorted(map(str, got.collect())) == sorted(map(str, df.collect()))
+
+
 def _window_specs(plan):
     return re.findall(r"windowspecdefinition\(([^,]*)", plan)
 
