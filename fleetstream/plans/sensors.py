@@ -97,10 +97,10 @@ def latest_engine_status_per_vehicle(spark: SparkSession, data_dir: str,
     where = target or new_work_dir(spark, "latest_engine_status")
     table = UpsertTable(name_for("latest_engine_status", where), where,
                         schema, "vehicle_id", order, buckets)
-    # The upsert keeps the newest reading per vehicle, reduced map-side
+    # The upsert keeps the newest reading per vehicle, reduced in each task
     # before its exchange; copies of a reading are identical, so they need
     # no removal first.
-    rows = readings.withColumn("engine_status", status_expr())
+    rows = logs.spread(readings).withColumn("engine_status", status_expr())
     table.upsert(rows, F.struct("rowtime", "partition", "offset"), table.next_load_id(spark))
     return table.snapshot(spark)
 
