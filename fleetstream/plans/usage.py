@@ -151,7 +151,7 @@ def distinct_vehicles_per_usage_window(spark: SparkSession, data_dir: str,
     Shows how many vehicles stand behind the reading counts of the usage
     jobs; ``num_vehicles <= readings`` always.
     """
-    records = categorized_records(logs.read_log(spark, data_dir, logs.SENSOR_LOG),
+    records = categorized_records(logs.spread(logs.read_log(spark, data_dir, logs.SENSOR_LOG)),
                                   rules_named(rules), keep=("rowtime", "vehicle_id"))
     w = tumbling("rowtime", size)
     out = (records.groupBy(w.alias("w"), "usage_category")
