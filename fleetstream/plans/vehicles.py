@@ -91,7 +91,7 @@ def driver_engine_usage(spark: SparkSession, data_dir: str,
     Spellings of one name that differ in case, spacing or Unicode form are one driver.
     """
     raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
-    readings = logs.distinct_records(raw)
+    readings = logs.distinct_records(logs.spread(raw))
     width = slice_width(raw, "vehicle_id", limit=slice_records)
     drivers = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG).select(
         "vehicle_id", same_name("driver_name").alias("driver"), *LOG_ORDER)
@@ -110,7 +110,7 @@ def engine_status_map(spark: SparkSession, data_dir: str, cells: int = 10,
     seen before are in a cell of nulls.
     """
     raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
-    readings = logs.distinct_records(raw.select("vehicle_id", "engine_temperature", *LOG_ORDER))
+    readings = logs.distinct_records(logs.spread(raw).select("vehicle_id", "engine_temperature", *LOG_ORDER))
     width = min(slice_width(log, "vehicle_id", limit=slice_records)
                 for log in (raw, logs.read_log(spark, data_dir, logs.POSITION_LOG)))
     placed = with_newest(readings.select("vehicle_id", "rowtime", "engine_temperature"),
@@ -131,7 +131,7 @@ def engine_heat_trend(spark: SparkSession, data_dir: str, band: int = 250) -> Da
     are few however many readings there are.
     """
     raw = logs.read_log(spark, data_dir, logs.SENSOR_LOG)
-    readings = logs.distinct_records(raw.where(
+    readings = logs.distinct_records(logs.spread(raw).where(
         "engine_temperature IS NOT NULL AND average_rpm IS NOT NULL")).select(
         "vehicle_id", F.to_date("rowtime").alias("day"), "engine_temperature",
         F.floor(F.col("average_rpm") / band).alias("band"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from fleetstream.operators.latest import latest_per_key
-from fleetstream.plans import locations, sensors, usage
+from fleetstream.plans import locations, sensors, usage, vehicles
 from fleetstream.schemas import SENSOR_TOPIC
 from fleetstream.sources import logs
 from fleetstream.sources.frames import SENSOR_READER_SCHEMA, decode_frames
@@ -68,6 +68,7 @@ def test_copies_collapse_before_the_first_exchange(spark, sf_small, capsys):
 def test_tasks_that_read_files_do_not_hold_their_rows(spark, sf_small, capsys):
     log = logs.read_log(spark, sf_small, logs.SENSOR_LOG)
     for df in (usage.distinct_vehicles_per_usage_window(spark, sf_small),
+               vehicles.engine_heat_trend(spark, sf_small),
                latest_per_key(log, "vehicle_id", ["rowtime", "partition", "offset"], ["average_rpm"])):
         children = _first_exchange_children(_tree(_plan(df, capsys)))
         assert children and not any("Aggregate" in c or "Sort" in c for c in children), children
