@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.session import name_for, unique_name
-from fleetstream.sources.logs import distinct_records
+from fleetstream.sources.logs import distinct_records, spread
 
 HOUR_COLUMN = "_hour"
 _MICROS_PER_HOUR = 3_600_000_000
@@ -64,13 +64,13 @@ class RetainedLog:
     def ingest(self, df: DataFrame) -> None:
         """Append the records that aren't stored yet, one row per log position.
 
-        Copies are removed first (collapsed inside each map task, so a
+        Copies are removed first (collapsed inside evenly filled tasks, so a
         heavily copied record cannot overload one task); the records are
         then range-partitioned on (record time, position), so each write
         task holds a contiguous stretch of time and writes to one or two
         hourly partitions instead of all of them.
         """
-        rows = distinct_records(self.unstored(df).select(*[f.name for f in self.schema.fields]))
+        rows = distinct_records(spread(self.unstored(df).select(*[f.name for f in self.schema.fields])))
         ranged = rows.repartitionByRange(self.ts, "partition", "offset")
         ranged.withColumn(HOUR_COLUMN, hour_of(self.ts)).write.insertInto(self.table)
 
