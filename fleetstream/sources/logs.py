@@ -62,7 +62,7 @@ def distinct_records(df: DataFrame) -> DataFrame:
 
 def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor log, one row per record."""
-    return distinct_records(read_log(spark, data_dir, SENSOR_LOG))
+    return distinct_records(spread(read_log(spark, data_dir, SENSOR_LOG)))
 
 
 def vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def test_copies_collapse_before_the_first_exchange(spark, sf_small, capsys):
 
 def test_tasks_that_read_files_do_not_hold_their_rows(spark, sf_small, capsys):
     log = logs.read_log(spark, sf_small, logs.SENSOR_LOG)
-    for df in (usage.distinct_vehicles_per_usage_window(spark, sf_small),
+    for df in (usage.usage_category_per_reading(spark, sf_small),
+               usage.distinct_vehicles_per_usage_window(spark, sf_small),
                vehicles.engine_heat_trend(spark, sf_small),
                latest_per_key(log, "vehicle_id", ["rowtime", "partition", "offset"], ["average_rpm"])):
         children = _first_exchange_children(_tree(_plan(df, capsys)))
