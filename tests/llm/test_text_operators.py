@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,26 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
         assert row.n_tokens == sum(len(whole.encode(w.replace(" ", "▁")).ids) for w in words)
 
 
+def test_words_are_split_together_but_for_long_and_rare_ones(monkeypatch):
+    scores = tokencount.piece_scores(tokencount.piece_file())
+    endings, unknown = tokencount.piece_endings(scores), min(scores.values()) - tokencount.UNKNOWN_PENALTY
+    plain, alone = tokencount.count_pieces, set()
+    monkeypatch.setattr(tokencount, "count_pieces", lambda words, *more: alone.update(words) or plain(words, *more))
+    pick = random.Random(5)
+    signs = ["a", "b", "the", "ing", "é", "ж", "{", "%", "\x00", "🙂", "▁", " ", "  ", "\n", "\u3000", "中", "x" * 70]
+    texts = [None, ""] + ["".join(pick.choices(signs, k=pick.randrange(40))) for _ in range(3_000)]
+    counter = tokencount.PieceCounter(scores)
+    got = counter.texts(pa.array(texts)).tolist()
+    words = [[w.replace(" ", "▁") for w in re.findall(r" ?\S+|\s", (t or "").replace("▁", " "))] for t in texts]
+    # Further spaces are words of their own.
+    found = plain({w for ws in words for w in ws}, endings, unknown)
+    assert got == [sum(found[w] for w in ws) for ws in words]
+    rare = {c for c in signs if len(c) == 1 and counter.trie.letter[ord(c)] > tokencount.TABLE_LETTERS}
+    assert "中" in rare and not rare & set("ab{%é▁")
+    assert alone == {w.replace(" ", "▁") for ws in words for w in ws
+                     if len(w) > tokencount.BLOCK_LETTERS or rare & set(w)}
+
+
 def test_piece_probabilities_follow_the_texts(spark):
     from collections import Counter
 
