@@ -79,13 +79,13 @@ def test_words_are_split_together_but_for_long_and_rare_ones(monkeypatch):
     counter = tokencount.PieceCounter(scores)
     got = counter.texts(pa.array(texts)).tolist()
     words = [[w.replace(" ", "▁") for w in re.findall(r" ?\S+|\s", (t or "").replace("▁", " "))] for t in texts]
-    # Further spaces are words of their own.
     found = plain({w for ws in words for w in ws}, endings, unknown)
     assert got == [sum(found[w] for w in ws) for ws in words]
-    rare = {c for c in signs if len(c) == 1 and counter.trie.letter[ord(c)] > tokencount.TABLE_LETTERS}
+    rare = {c for c in "".join(signs) if counter.trie.letter[ord(c)] > tokencount.TABLE_LETTERS}
     assert "中" in rare and not rare & set("ab{%é▁")
-    assert alone == {w.replace(" ", "▁") for ws in words for w in ws
-                     if len(w) > tokencount.BLOCK_LETTERS or rare & set(w)}
+    hard = {w for ws in words for w in ws if len(w) > tokencount.BLOCK_LETTERS or rare & set(w)}
+    # A text's first word is also split with a mark before it.
+    assert hard and alone <= hard | {"▁" + w for w in hard} and hard <= alone
 
 
 def test_piece_probabilities_follow_the_texts(spark):
