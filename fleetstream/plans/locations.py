@@ -36,7 +36,8 @@ PAIR_ORDER = T.StructType([
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position records with the columns the joins use, one row per record."""
     raw = logs.read_log(spark, data_dir, logs.POSITION_LOG)
-    return logs.distinct_records(raw.select("vehicle_id", "location", "rowtime", "partition", "offset"))
+    return logs.distinct_records(logs.by_place(
+        raw.select("vehicle_id", "location", "rowtime", "partition", "offset")))
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.withColumn("_turn", F.monotonically_increasing_id()).repartition("_turn").drop("_turn")
 
 
+#: Log rows, about, that one task removes copies from.
+PLACE_ROWS = 250_000
+
+
+def by_place(df: DataFrame) -> DataFrame:
+    """The same rows, dealt by their place in the log, so that copies of a record meet in one task.
+
+    Removing copies then takes no further shuffle. There are as many tasks as the rows need, so none has
+    to remember more of them when files or the log grow.
+    """
+    return df.repartition(max(1, -(-df.count() // PLACE_ROWS)), "partition", "offset")
+
+
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record, for any projection of log rows that keeps the position.
 

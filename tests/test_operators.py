@@ -14,6 +14,7 @@ from fleetstream.operators.lateness import with_watermark
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.sample import first_records
 from fleetstream.plans import descriptions, sensors
+from fleetstream.sources import logs
 
 
 def test_number_rows_is_gap_free_and_ordered(spark):
@@ -111,3 +112,14 @@ def test_first_records_widen_past_copies(spark):
     assert len(got) == 25 == len(set(got))
     small = [(r.partition, r.offset) for r in first_records(df, 500).collect()]
     assert len(small) == 60 == len(set(small))
+
+
+def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(logs, "PLACE_ROWS", 100)
+    rows = [(k % 3, k // 3, f"v{k}") for k in range(500)] * 2
+    dealt = logs.by_place(spark.createDataFrame(rows, "partition int, offset long, value string").coalesce(1))
+    tasks = [len(part) for part in dealt.rdd.glom().collect()]
+    assert len(tasks) == 10 and sum(tasks) == 1_000 and max(tasks) < 200
+    once = logs.distinct_records(dealt)
+    assert sorted(map(tuple, once.collect())) == sorted(set(rows))
+    assert "ENSURE_REQUIREMENTS" not in once._jdf.queryExecution().executedPlan().toString()
