@@ -34,16 +34,13 @@ PAIR_ORDER = T.StructType([
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position records with the columns the joins use, one row per record."""
-    raw = logs.read_log(spark, data_dir, logs.POSITION_LOG)
-    return logs.distinct_records(logs.by_place(
-        raw.select("vehicle_id", "location", "rowtime", "partition", "offset")))
+    """The position log, copies included: ``position_pairs`` removes them."""
+    return logs.read_log(spark, data_dir, logs.POSITION_LOG)
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Description records with a vehicle id, one row per record."""
-    raw = logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)
-    return logs.distinct_records(raw.filter(F.col("vehicle_id").isNotNull()))
+    """The description log, copies included: ``position_pairs`` removes them."""
+    return logs.read_log(spark, data_dir, logs.DESCRIPTION_LOG)
 
 
 def detailed_table(spark: SparkSession, location: str | None = None, buckets: int = 5) -> AppendTable:

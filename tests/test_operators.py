@@ -5,16 +5,21 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from fleetstream import schemas
 from fleetstream.functions.status import engine_status
+from fleetstream.operators import joins
 from fleetstream.operators.lateness import with_watermark
 from fleetstream.operators.numbering import number_rows
 from fleetstream.operators.sample import first_records
 from fleetstream.plans import descriptions, sensors
 from fleetstream.sources import logs
+from fleetstream.streaming.pairs import PairJoin
 
 
 def test_number_rows_is_gap_free_and_ordered(spark):
@@ -123,3 +128,25 @@ def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
     once = logs.distinct_records(dealt)
     assert sorted(map(tuple, once.collect())) == sorted(set(rows))
     assert "ENSURE_REQUIREMENTS" not in once._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("followed", [False, True])
+def test_pairs_of_a_busy_vehicle_are_dealt_to_tasks_of_bounded_size(spark, monkeypatch, tmp_path, followed):
+    monkeypatch.setattr(joins, "TASK_PAIRS", 400)
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up positions, drivers and plates. Vehicle 1 has most of the pairs, and every record has a copy.
+    positions = [(1 if k < 900 else k, (1.0, 2.0), t0, t0, 0, k) for k in range(1_000)]
+    drivers = [(v, f"Driver {n}", f"P{v}", t0, 0, 3 * v + n) for v in (1, *range(900, 990)) for n in range(3)]
+    p = spark.createDataFrame(positions * 2, schemas.VEHICLE_POSITIONS)
+    d = spark.createDataFrame(drivers * 2, schemas.VEHICLE_DESCRIPTIONS)
+    if followed:
+        batch = p.withColumn("log", F.lit(logs.POSITION_LOG)).unionByName(
+            d.withColumn("log", F.lit(logs.DESCRIPTION_LOG)), allowMissingColumns=True)
+        pairs = PairJoin(str(tmp_path)).pairs(batch, 0)
+    else:
+        pairs = joins.position_pairs(p, d)
+    got = pairs.select("vehicle_id", "p_offset", "d_offset", F.spark_partition_id()).collect()
+    assert sorted(r[:3] for r in got) == sorted(
+        (p[0], p[5], d[5]) for p in positions for d in drivers if p[0] == d[0])
+    tasks = Counter(r[3] for r in got)
+    assert len(tasks) > 5 and max(tasks.values()) < 800
