@@ -19,16 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream.operators.joins import position_pairs
-from fleetstream.sources.logs import DESCRIPTION_LOG, LOG_SCHEMAS, POSITION_LOG, distinct_records
+from fleetstream.sources.logs import DESCRIPTION_LOG, LOG_SCHEMAS, POSITION_LOG, by_place, distinct_records
 from fleetstream.streaming.sources import of_log
 from fleetstream.streaming.state import read_filed, write_load
 
 #: Folders that each side's vehicles are dealt into.
 FOLDERS = 32
 
-#: Tasks that write one folder, so a busy vehicle isn't left to one of them.
-WRITERS = 4
-
 
 class PairJoin:
     """The stored sides of the join, under ``root``."""
@@ -53,10 +50,10 @@ class PairJoin:
                 (F.col("partition") == p) & F.col("offset").between(low, high)
                 for p, low, high in spans))
             seen = self._stored(spark, log, F.col("load") < batch_id).where(near)
-            fresh = distinct_records(records).join(seen, ["partition", "offset"], "left_anti").select(
+            fresh = distinct_records(by_place(records)).join(seen, ["partition", "offset"], "left_anti").select(
                 *LOG_SCHEMAS[log].fieldNames(), F.pmod(F.hash("vehicle_id"), F.lit(FOLDERS)).alias("folder"))
-            write_load(fresh.repartition("folder", F.pmod("offset", F.lit(WRITERS))),
-                       f"{self.root}/{log}", batch_id, ["folder"])
+            # Several tasks write a folder that is too large for one, such as that of a busy vehicle.
+            write_load(fresh.hint("rebalance", "folder"), f"{self.root}/{log}", batch_id, ["folder"])
         return self._stored(spark, log, F.col("load") == batch_id)
 
     def pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
