@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm import jaccard, tokencount
+from fleetstream.llm.storage import saved
 
 #: Documents that one task packs together.
 SHARD_DOCUMENTS = 20_000
@@ -154,5 +155,6 @@ def packed_documents(spark: SparkSession, data_dir: str,
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
     scores = tokencount.fitted_scores(documents, pieces_path or tokencount.piece_file())
     counted = tokencount.with_token_counts(documents, scores).drop("text")
-    classes = jaccard.near_duplicates(documents).select("doc_id", "class_id").distinct()
+    # Packing counts its rows first, so the classes are kept rather than found twice.
+    classes = jaccard.near_duplicates(documents).select("doc_id", "class_id").distinct().transform(saved)
     return pack(counted.join(classes, "doc_id", "left"), F.col("n_tokens"), F.col("source"), F.col("class_id"))

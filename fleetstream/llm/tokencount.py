@@ -21,6 +21,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ from pyspark.sql import functions as F
 
 from fleetstream.llm.batches import column_step, text_slices
 
+if TYPE_CHECKING:
+    from sentencepiece import SentencePieceProcessor
+
 PIECE_FILE = "piece_bpe_32k.model"
 
 #: Stands for a space in the vocabulary's pieces.
@@ -44,6 +48,9 @@ WORD_BYTES = 16 << 20
 #: Distinct words, as often as each other, that are split by the vocabulary's merge rules at a time.
 JOINED_WORDS = 16
 
+#: Strings of joined words whose pieces a task holds at a time.
+JOINED_BLOCK = 2_048
+
 #: Distinct words that are split into pieces at a time.
 WORD_BLOCK = 16_384
 
@@ -102,6 +109,16 @@ def joined_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     return pc.binary_join(pa.ListArray.from_arrays(ends, words), " ").to_pylist(), times[starts]
 
 
+def add_pieces(counts: np.ndarray, model: SentencePieceProcessor, texts: pa.Array) -> None:
+    """Add to ``counts`` how often each piece of the vocabulary, by its id, occurs in whole texts."""
+    words, times = joined_words(texts)
+    for k in range(0, len(words), JOINED_BLOCK):
+        pieces = model.encode(words[k:k + JOINED_BLOCK], num_threads=1)
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.fromiter(chain.from_iterable(pieces), np.int64, lengths.sum())
+        np.add.at(counts, ids, np.repeat(times[k:k + JOINED_BLOCK], lengths))
+
+
 def fitted_scores(df: DataFrame, path: str, text: str = "text") -> dict[str, float]:
     """``piece_scores`` with the counts of all different whole texts."""
     with open(path, "rb") as file:
@@ -114,11 +131,7 @@ def fitted_scores(df: DataFrame, path: str, text: str = "text") -> dict[str, flo
         counts = np.zeros(model.vocab_size(), np.int64)
         for batch in batches:
             for part in text_slices(batch["text"], WORD_BYTES):
-                words, times = joined_words(part)
-                pieces = model.encode(words, num_threads=1)
-                lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-                ids = np.fromiter(chain.from_iterable(pieces), np.int64, lengths.sum())
-                np.add.at(counts, ids, np.repeat(times, lengths))
+                add_pieces(counts, model, part)
         found = np.flatnonzero(counts)
         yield pa.record_batch({"piece": pa.array([model.id_to_piece(k) for k in found.tolist()], pa.string()),
                                "n": pa.array(counts[found])})

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,23 @@ def test_piece_probabilities_follow_the_texts(spark):
     assert tokencount.with_token_counts(empty, scores).count() == 0
 
 
+def test_pieces_are_counted_a_bounded_number_of_words_at_a_time():
+    from sentencepiece import SentencePieceProcessor
+
+    model, held = SentencePieceProcessor(model_file=tokencount.piece_file()), []
+
+    class Watched:
+        def encode(self, words, **options):
+            held.append(len(words))
+            return model.encode(words, **options)
+
+    texts = [" ".join(f"w{k}x{n}" for n in range(100)) for k in range(1_000)]
+    counts = np.zeros(model.vocab_size(), np.int64)
+    tokencount.add_pieces(counts, Watched(), pa.array(texts))
+    assert len(held) > 1 and max(held) <= tokencount.JOINED_BLOCK
+    assert counts.tolist() == np.bincount(sum(model.encode(texts), []), minlength=len(counts)).tolist()
+
+
 def _scores_of_all(texts):
     """Piece scores with the pieces of every text counted one text at a time."""
     from collections import Counter
