@@ -41,6 +41,9 @@ RECALL = 0.9999
 #: Signatures may understate a similarity by this much (over 4 standard deviations).
 SLACK = 0.15
 
+#: Shingles, of many sets, that get a MinHash value together.
+HASHED_SHINGLES = 32_768
+
 #: Texts of one group compared by one task.
 BLOCK_TEXTS = 1_024
 
@@ -58,19 +61,19 @@ def prefix_length(similarity: float, recall: float, tries: int = TRIES, depth: i
 
 def minhash(sets: list[np.ndarray]) -> np.ndarray:
     """``TRIES * DEPTH`` 16-bit MinHash values for each non-empty set."""
-    factors = np.random.default_rng(5).integers(0, 1 << 32, (2, TRIES * DEPTH, 1), dtype=np.uint32)
+    factors = np.random.default_rng(5).integers(0, 1 << 32, (2, TRIES * DEPTH), dtype=np.uint32)
     factors[0] |= 1
-    out = np.empty((len(sets), TRIES * DEPTH), np.uint16)
-    with np.errstate(over="ignore"):
-        for k, own in enumerate(sets):
-            short = (own >> np.uint64(32)).astype(np.uint32)
-            least = np.full(TRIES * DEPTH, 0xFFFFFFFF, np.uint32)
-            for at in range(0, len(short), 2_048):
-                part = (short[at:at + 2_048] ^ factors[1]) * factors[0]
-                np.minimum(least, part.min(axis=1), out=least)
-            # The least value is small by nature, so its low half tells sets apart.
-            out[k] = (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
-    return out
+    least = np.empty((len(sets), TRIES * DEPTH), np.uint32)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    starts = np.cumsum(sizes) - sizes
+    cuts = np.flatnonzero(np.diff(starts // HASHED_SHINGLES, prepend=-1)).tolist()
+    for low, high in zip(cuts, [*cuts[1:], len(sets)]):
+        short = (np.concatenate(sets[low:high]) >> np.uint64(32)).astype(np.uint32)
+        own = starts[low:high] - starts[low]
+        for k, (factor, mask) in enumerate(factors.T):
+            least[low:high, k] = np.minimum.reduceat((short ^ mask) * factor, own)
+    # The least value is small by nature, so its low half tells sets apart.
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
 
 
 def signatures(df: DataFrame, id_column: str, text: str, words: int) -> DataFrame:
@@ -102,16 +105,14 @@ def _candidate_groups(classes: DataFrame, prefix: int, similarity: float) -> Dat
     tell which texts are likely alike, and only those are joined.
     """
     width = 2 * DEPTH
-    entries = classes.select("id", F.posexplode(F.array(*(
-        F.substring("signature", width * t + 1, 2 * prefix) for t in range(TRIES)))).alias(
-            "trie", "prefix"))
-    buckets = (entries.groupBy("trie", "prefix")
+    entries = classes.select("id", F.explode(F.array(*(
+        F.xxhash64(F.lit(t), F.substring("signature", width * t + 1, 2 * prefix))
+        for t in range(TRIES)))).alias("bucket"))
+    buckets = (entries.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
-               .where("n > 1").groupBy("n", "members")
-               .agg(F.min(F.struct("trie", "prefix")).alias("b")).select("b.trie", "b.prefix"))
-    rows = (entries.join(buckets, ["trie", "prefix"])
-            .select("id", F.xxhash64("trie", "prefix").alias("bucket"))
-            .join(classes.select("id", "signature"), "id"))
+               .where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
+               .select("bucket"))
+    rows = entries.join(buckets, "bucket").join(classes.select("id", "signature"), "id")
 
     def run(table: pa.Table) -> pa.Table:
         found = ([], [])

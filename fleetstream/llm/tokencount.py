@@ -20,6 +20,7 @@ import os
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from typing import TYPE_CHECKING
 
@@ -252,13 +253,29 @@ def _utf8_length(codes: np.ndarray) -> np.ndarray:
 
 
 class PieceCounter:
-    """Counts the pieces of whole texts under the given log-probabilities."""
+    """Counts the pieces of whole texts under the given log-probabilities.
+
+    Its tables are made when first used. A broadcast counter is thus small, and all tasks that a process
+    runs share the tables.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        self.trie, self.endings = PieceTrie(scores), piece_endings(scores)
+        self.scores = scores
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
-        self.space = np.zeros(sys.maxunicode + 1, bool)
-        self.space[[k for k in range(0x3001) if chr(k).isspace()]] = True
+
+    @cached_property
+    def trie(self) -> PieceTrie:
+        return PieceTrie(self.scores)
+
+    @cached_property
+    def endings(self) -> dict[str, float | None]:
+        return piece_endings(self.scores)
+
+    @cached_property
+    def space(self) -> np.ndarray:
+        space = np.zeros(sys.maxunicode + 1, bool)
+        space[[k for k in range(0x3001) if chr(k).isspace()]] = True
+        return space
 
     def texts(self, texts: pa.Array) -> np.ndarray:
         """Pieces of each text; none for null."""
@@ -313,12 +330,11 @@ def with_token_counts(df: DataFrame, scores: dict[str, float], text: str = "text
     A null or empty text has none. White space counts: a space joins the word after it, any
     other white-space character is counted by itself. ``scores`` holds the pieces' log-probabilities.
     """
-    shared = df.sparkSession.sparkContext.broadcast(scores)
+    shared = df.sparkSession.sparkContext.broadcast(PieceCounter(scores))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PieceCounter(shared.value)
         for texts in batches:
-            counts = [counter.texts(part) for part in text_slices(texts, WORD_BYTES)]
+            counts = [shared.value.texts(part) for part in text_slices(texts, WORD_BYTES)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return df.withColumn(into, column_step(run, "bigint", F.col(text)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import pickle
 import random
 import re
 
@@ -13,7 +14,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetstream.llm import bytebpe, jaccard, lines, packing, pii, substrings, tokencount, toxicity
+from fleetstream.llm import (bytebpe, jaccard, lines, packing, pii, shingles, substrings, tokencount,
+                             toxicity)
 
 ODD_TEXTS = [None, "", " \n\t", "one", "é́\x00  x", "🙂" * 50, "a" * 5_000, "ha" * 300 + " ha"]
 
@@ -211,6 +213,29 @@ def test_repeated_passages_go_wherever_they_stand(spark, monkeypatch, limit):
     assert substrings.drop_repeats(df.limit(0)).count() == 0
 
 
+def test_many_texts_are_hashed_together(monkeypatch):
+    texts = [t for t in ODD_TEXTS if t] + [_prose(k, k % 90, 20) for k in range(400)]
+    alone = [shingles.shingle_sets(pa.array([t]), 5)[0] for t in texts]
+    plain, calls = shingles.sequence_hashes, []
+    monkeypatch.setattr(shingles, "sequence_hashes", lambda *a: calls.append(a) or plain(*a))
+    together = shingles.shingle_sets(pa.array(texts), 5)
+    assert [s.tolist() for s in together] == [s.tolist() for s in alone]
+    assert len(calls) <= 1 + sum(len(t.split()) < 5 for t in texts)
+
+    full = [s for s in together if len(s)]
+    values = jaccard.minhash(full)
+    monkeypatch.setattr(jaccard, "HASHED_SHINGLES", 50)  # fewer than the longest text has
+    assert (jaccard.minhash(full) == values).all()
+    assert (np.concatenate([jaccard.minhash([s]) for s in full]) == values).all()
+
+
+def test_a_piece_counter_is_sent_without_its_tables():
+    scores = tokencount.piece_scores(tokencount.piece_file())
+    sent = pickle.dumps(tokencount.PieceCounter(scores))
+    assert len(sent) < 2 * len(pickle.dumps(scores))
+    assert pickle.loads(sent).texts(pa.array(["Hello", None])).tolist()[1] == 0
+
+
 def _jaccard(a, b):
     return len(a & b) / len(a | b)
 
